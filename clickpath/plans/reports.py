@@ -69,7 +69,7 @@ def campaign_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFr
     return daily.withColumn("running_revenue", F.sum("revenue").over(w).cast("decimal(22,2)"))
 
 
-def _ranked_top(df: DataFrame, n: int, order) -> DataFrame:
+def ranked_top(df: DataFrame, n: int, order) -> DataFrame:
     top = df.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -78,7 +78,7 @@ def top_campaigns_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten campaigns with the highest confirmed revenue."""
     per = attributed(spark, data_dir).where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
         confirmed_revenue().alias("revenue"))
-    return _ranked_top(per, 10, [F.col("revenue").desc(), F.col("campaign_id").asc()])
+    return ranked_top(per, 10, [F.col("revenue").desc(), F.col("campaign_id").asc()])
 
 
 def top_channel_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def top_purchases_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most expensive purchases, ranked."""
     p = distinct_purchases(purchases(spark, data_dir)).where(F.col("billing_cost").isNotNull())
     p = p.select("purchase_id", "billing_cost", "purchase_time", "is_confirmed")
-    return _ranked_top(p, 100, [F.col("billing_cost").desc(), F.col("purchase_id").asc()])
+    return ranked_top(p, 100, [F.col("billing_cost").desc(), F.col("purchase_id").asc()])
 
 
 def duplicate_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +307,7 @@ def top_users_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty users with the most clean events and their share of all."""
     ev = clean(spark, data_dir)
     per = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
-    top = _ranked_top(per, 20, [F.col("events").desc(), F.col("user_id").asc()])
+    top = ranked_top(per, 20, [F.col("events").desc(), F.col("user_id").asc()])
     total = per.select(F.sum("events")).scalar()
     return top.select("user_id", "events", (F.col("events") / total).alias("share"), "rank")
 
