@@ -9,7 +9,7 @@ cut off mid-way. Decoding is done with Java regular expressions on the JVM
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.schemas import CHANNELS
@@ -32,38 +32,42 @@ def _unquote(c: Column) -> Column:
 
 def canonical_channel(c: Column) -> Column:
     """Map a channel name to its canonical spelling, ignoring case and outer spaces."""
-    key = F.lower(F.trim(c))
-    out = F.lit(None).cast("string")
-    for name in reversed(CHANNELS):
-        out = F.when(key == F.lit(name.lower()), F.lit(name)).otherwise(out)
-    return out
+    lookup = F.create_map(*[x for name in CHANNELS for x in (F.lit(name.lower()), F.lit(name))])
+    return F.try_element_at(lookup, F.lower(F.trim(c)))
 
 
-def decode(text: Column) -> Column:
-    """Struct(parsed, campaign_id, channel_id, purchase_id) of an attributes text.
+DECODED_FIELDS = ["parsed", "campaign_id", "channel_id", "purchase_id"]
+
+
+def add_decoded(df: DataFrame, text: str = "attributes", prefix: str = "a_") -> DataFrame:
+    """Add ``{prefix}parsed``, ``campaign_id``, ``channel_id`` and ``purchase_id`` decoded from ``text``.
 
     ``parsed`` is null for a null text. When the text is not a whole dict all
     three values are null; missing keys give null; other keys are ignored.
+    Each step is its own projection, so every regular expression runs once
+    per row (a single nested expression would be inlined many times over).
     """
-    parsed = text.rlike(DICT_PATTERN)
-    keys = F.transform(F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 1), _unquote)
-    values = F.regexp_extract_all(text, F.lit(PAIR_PATTERN), 2)
-
-    def value_of(key: str) -> Column:
-        pos = F.array_position(keys, F.lit(key))
-        return F.when(parsed & (pos > 0), _unquote(F.get(values, (pos - 1).cast("int"))))
-
-    campaign_raw = value_of("campaign_id")
-    campaign = F.when(campaign_raw.rlike(r"^\d{1,9}$"), campaign_raw.cast("int"))
-    channel = canonical_channel(value_of("channel_id"))
-    purchase_raw = F.lower(F.trim(value_of("purchase_id")))
-    purchase = F.when(purchase_raw != F.lit(""), purchase_raw)
-    return F.struct(
-        parsed.alias("parsed"),
-        campaign.alias("campaign_id"),
-        channel.alias("channel_id"),
-        purchase.alias("purchase_id"),
+    t = F.col(text)
+    d = (df.withColumn("__parsed", t.rlike(DICT_PATTERN))
+           .withColumn("__keys", F.transform(F.regexp_extract_all(t, F.lit(PAIR_PATTERN), 1), _unquote))
+           .withColumn("__vals", F.regexp_extract_all(t, F.lit(PAIR_PATTERN), 2)))
+    raw = {}
+    for key in ["campaign_id", "channel_id", "purchase_id"]:
+        pos = F.array_position(F.col("__keys"), F.lit(key))
+        raw[key] = f"__raw_{key}"
+        d = d.withColumn(raw[key], F.when(F.col("__parsed") & (pos > 0), F.get(F.col("__vals"), (pos - 1).cast("int"))))
+    for key, col in raw.items():
+        d = d.withColumn(col, _unquote(F.col(col)))
+    purchase = F.lower(F.trim(F.col(raw["purchase_id"])))
+    d = d.select(
+        "*",
+        F.col("__parsed").alias(f"{prefix}parsed"),
+        F.when(F.col(raw["campaign_id"]).rlike(r"^\d{1,9}$"), F.col(raw["campaign_id"]).cast("int"))
+        .alias(f"{prefix}campaign_id"),
+        canonical_channel(F.col(raw["channel_id"])).alias(f"{prefix}channel_id"),
+        F.when(purchase != F.lit(""), purchase).alias(f"{prefix}purchase_id"),
     )
+    return d.drop("__parsed", "__keys", "__vals", *raw.values())
 
 
 def encode(event_type: Column, campaign_id: Column, channel_id: Column, purchase_id: Column) -> Column:

@@ -1,8 +1,10 @@
 """Validation, de-duplication and decoding of raw clickstream deliveries.
 
 Repeated deliveries of an event are exact copies, so every per-row rule gives
-the same answer for all copies; rules are therefore applied before the
-de-duplicating shuffle (narrow, map-side) and duplicates are dropped once.
+the same answer for all copies. Rules and attribute decoding therefore run
+map-side, before the de-duplicating shuffle, which then carries typed columns
+instead of the raw attribute text; the validity filter is applied after the
+de-duplication so the decoding expressions are evaluated once per row.
 """
 
 from __future__ import annotations
@@ -23,32 +25,30 @@ def normalized_type(c: Column) -> Column:
 
 def funnel_rank(event_type: Column) -> Column:
     """1..5 for the funnel steps in order, null otherwise."""
-    out = F.lit(None).cast("int")
-    for i, step in reversed(list(enumerate(FUNNEL, start=1))):
-        out = F.when(event_type == F.lit(step), F.lit(i)).otherwise(out)
-    return out
+    lookup = F.create_map(*[x for i, step in enumerate(FUNNEL, start=1) for x in (F.lit(step), F.lit(i))])
+    return F.try_element_at(lookup, event_type)
 
 
 def classify(raw: DataFrame) -> DataFrame:
-    """Raw events plus ``etype`` (normalized), ``attrs`` (decoded) and ``reason``.
+    """Raw events plus ``etype`` (normalized), decoded ``a_*`` columns and ``reason``.
 
     ``reason`` is null for a valid row, else the first rule it breaks.
     """
-    etype = normalized_type(F.col("event_type"))
-    attrs = attributes.decode(F.col("attributes"))
+    d = attributes.add_decoded(raw.withColumn("etype", normalized_type(F.col("event_type"))))
     t = F.col("event_time")
     reason = (
         F.when(F.col("user_id").isNull(), F.lit("null_user"))
         .when(t.isNull(), F.lit("null_time"))
         .when((t < F.lit(EVENT_TIME_MIN)) | (t >= F.lit(EVENT_TIME_END)), F.lit("time_out_of_range"))
-        .when(~etype.isin(FUNNEL), F.lit("unknown_type"))
-        .when(F.col("attributes").isNotNull() & ~F.coalesce(F.col("attrs.parsed"), F.lit(False)),
+        .when(~F.col("etype").isin(FUNNEL), F.lit("unknown_type"))
+        .when(F.col("attributes").isNotNull() & ~F.coalesce(F.col("a_parsed"), F.lit(False)),
               F.lit("bad_attributes"))
     )
-    return raw.withColumn("etype", etype).withColumn("attrs", attrs).withColumn("reason", reason)
+    return d.withColumn("reason", reason)
 
 
-def _clean_projection(classified: DataFrame) -> DataFrame:
+def typed(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean-table columns (attributes kept only where they belong), ``reason`` and ``keep``."""
     is_open = F.col("etype") == "app_open"
     is_purchase = F.col("etype") == "purchase"
     return classified.select(
@@ -56,52 +56,59 @@ def _clean_projection(classified: DataFrame) -> DataFrame:
         "user_id",
         F.col("etype").alias("event_type"),
         "event_time",
-        F.when(is_open, F.col("attrs.campaign_id")).alias("campaign_id"),
-        F.when(is_open, F.col("attrs.channel_id")).alias("channel_id"),
-        F.when(is_purchase, F.col("attrs.purchase_id")).alias("purchase_id"),
+        F.when(is_open, F.col("a_campaign_id")).alias("campaign_id"),
+        F.when(is_open, F.col("a_channel_id")).alias("channel_id"),
+        F.when(is_purchase, F.col("a_purchase_id")).alias("purchase_id"),
         "batch",
         "received_at",
+        "reason",
+        *keep,
     )
 
 
-def valid_rows(raw: DataFrame) -> DataFrame:
-    """Valid, decoded events; repeated deliveries are still present."""
-    return _clean_projection(classify(raw).where(F.col("reason").isNull()))
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """Drop repeated deliveries.
+
+    Rows sharing an event_id are exact copies, so removing duplicate rows
+    leaves one row per event_id. A whole-row distinct is a hash aggregate on
+    the row with map-side combining; keeping "any row per id" would need a
+    sort-based aggregate over string buffers instead.
+    """
+    return df.dropDuplicates()
 
 
 def dedupe_events(raw: DataFrame) -> DataFrame:
     """One row per event_id (copies are equal, so any copy is the row)."""
-    return raw.dropDuplicates(["event_id"])
+    return drop_repeats(raw)
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
     """The clean typed event table: valid rows, one per event_id."""
-    return valid_rows(raw).dropDuplicates(["event_id"]).select(*CLEAN_EVENT_COLUMNS)
+    t = drop_repeats(typed(classify(raw)))
+    return t.where(F.col("reason").isNull()).select(*CLEAN_EVENT_COLUMNS)
 
 
 def quarantine_bad_events(raw: DataFrame) -> DataFrame:
     """Failing events, one per event_id, with the first rule each breaks."""
-    bad = classify(raw).where(F.col("reason").isNotNull())
-    return bad.dropDuplicates(["event_id"]).select("event_id", "reason", "event_type", "batch")
+    c = drop_repeats(classify(raw).select("event_id", "reason", "event_type", "batch"))
+    return c.where(F.col("reason").isNotNull())
 
 
 def decode_attributes(raw: DataFrame) -> DataFrame:
     """Decoded attributes for every distinct event that has attribute text."""
     rows = raw.where(F.col("attributes").isNotNull()).select("event_id", "attributes")
-    rows = rows.dropDuplicates(["event_id"])
-    return rows.select("event_id", attributes.decode(F.col("attributes")).alias("a")).select(
-        "event_id", "a.parsed", "a.campaign_id", "a.channel_id", "a.purchase_id")
+    rows = attributes.add_decoded(drop_repeats(rows), prefix="")
+    return rows.select("event_id", *attributes.DECODED_FIELDS)
 
 
 def encode_attributes(raw: DataFrame) -> DataFrame:
     """Canonical dict text for every distinct event (null where nothing applies)."""
-    rows = raw.select("event_id", "event_type", "attributes").dropDuplicates(["event_id"])
-    a = attributes.decode(F.col("attributes"))
-    rows = rows.withColumn("a", a)
+    rows = drop_repeats(raw.select("event_id", "event_type", "attributes"))
+    rows = attributes.add_decoded(rows)
     return rows.select(
         "event_id",
-        attributes.encode(F.col("event_type"), F.col("a.campaign_id"), F.col("a.channel_id"),
-                          F.col("a.purchase_id")).alias("attributes_text"),
+        attributes.encode(F.col("event_type"), F.col("a_campaign_id"), F.col("a_channel_id"),
+                          F.col("a_purchase_id")).alias("attributes_text"),
     )
 
 
@@ -114,23 +121,20 @@ def ingest_events(raw: DataFrame, out_dir: str) -> None:
     de-duplication run once; the static overwrite makes a rerun replace the
     whole output, so every event is written exactly once.
     """
-    c = classify(raw).dropDuplicates(["event_id"])
-    is_clean = F.col("reason").isNull()
-    is_open = F.col("etype") == "app_open"
-    is_purchase = F.col("etype") == "purchase"
-    out = c.select(
+    c = classify(raw.withColumn("raw_event_type", F.col("event_type")))
+    t = drop_repeats(typed(c, keep=("raw_event_type",)))
+    ok = F.col("reason").isNull()
+    out = t.select(
         "event_id",
         "user_id",
-        F.when(is_clean, F.col("etype")).otherwise(F.col("event_type")).alias("event_type"),
+        F.when(ok, F.col("event_type")).otherwise(F.col("raw_event_type")).alias("event_type"),
         "event_time",
-        F.when(is_clean & is_open, F.col("attrs.campaign_id")).alias("campaign_id"),
-        F.when(is_clean & is_open, F.col("attrs.channel_id")).alias("channel_id"),
-        F.when(is_clean & is_purchase, F.col("attrs.purchase_id")).alias("purchase_id"),
+        *[F.when(ok, F.col(c)).alias(c) for c in ["campaign_id", "channel_id", "purchase_id"]],
         "batch",
         "received_at",
         "reason",
-        F.when(is_clean, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
-        F.when(is_clean, F.to_date("event_time")).alias("event_date"),
+        F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+        F.when(ok, F.to_date("event_time")).alias("event_date"),
     )
     (out.repartition("outcome", "event_date")
         .write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -118,7 +118,7 @@ def purchase_history(purchases: DataFrame, records: DataFrame) -> DataFrame:
     before it; a record that repeats the current state opens none, so
     comparing with the previous row equals comparing with the current state.
     """
-    base = _base_states(purchases).dropDuplicates(["purchase_id"]).select(
+    base = _base_states(purchases).dropDuplicates().select(
         "purchase_id", *STATE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("valid_from"),
         F.lit(-1).cast("bigint").alias("seq"))
     recs = records.select("purchase_id", *STATE_COLUMNS, F.col("received_at").alias("valid_from"),
@@ -145,7 +145,7 @@ def feed_reconciliation(purchases: DataFrame, records: DataFrame) -> DataFrame:
     """Purchases in both sources with flags for what the latest record changed."""
     latest = records.groupBy("purchase_id").agg(
         F.max_by(F.struct(*STATE_COLUMNS, "feed_id"), F.col("feed_id")).alias("r"))
-    base = _base_states(purchases).dropDuplicates(["purchase_id"])
+    base = _base_states(purchases).dropDuplicates()
     j = base.join(latest, "purchase_id")
     return j.select(
         "purchase_id",

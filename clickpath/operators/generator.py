@@ -142,6 +142,6 @@ def generate_clickstream(purchases: DataFrame, seed: int = 0, unique_ids: bool =
                          (F.col("batch") if "batch" in cols else F.lit(0)).cast("bigint").alias("batch"))
     p = p.where(F.col("purchase_id").isNotNull())
     if not unique_ids:
-        p = p.dropDuplicates(["purchase_id"])
+        p = p.dropDuplicates()
     sessions = assign_campaigns(session_timeline(p, seed), seed)
     return expand_funnel(sessions, seed).select(*GENERATED_EVENT_COLUMNS)

@@ -1,0 +1,16 @@
+"""Partition-count helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer splits than cores.
+
+    A small input file is a single split, so costly per-row work after it
+    would run on one core. Large inputs already have at least as many splits
+    as cores and are returned unchanged (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -46,19 +46,24 @@ def running_by_key(
     values: list[Running],
     inclusive: bool = True,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    dedupe_on: list[str] | None = None,
+    drop_repeats: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add each running value over rows of the same ``key`` ordered by (ts, *order).
 
     ``inclusive`` includes the current row; otherwise only earlier rows count.
-    ``ts`` must be non-null. ``dedupe_on`` drops repeated rows by those columns
-    after the exchange, for inputs whose copies share key and time.
+    ``ts`` must be non-null on rows that pass ``where``. ``drop_repeats``
+    removes duplicate rows after the exchange (copies share key and time, so
+    they meet in one partition and no other shuffle is needed); ``where``
+    then filters the remaining rows.
     """
     b = "__bucket"
     with_b = df.withColumn(b, F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)))
     parts = with_b.repartition(*key, b)
-    if dedupe_on:
-        parts = parts.dropDuplicates(key + [b] + dedupe_on)
+    if drop_repeats:
+        parts = parts.dropDuplicates()
+    if where is not None:
+        parts = parts.where(where)
     for i, v in enumerate(values):
         parts = parts.withColumn(f"__v{i}", v.expr)
 

@@ -18,14 +18,17 @@ from clickpath.operators.scan import DEFAULT_BUCKET_SECONDS, Running, running_by
 SESSION_FIELDS = ["session_id", "start_time", "campaign_id", "channel_id"]
 
 
-def sessionize(valid: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Clean events (copies allowed) with their session's id, start, campaign and channel.
-
-    Events before a user's first app_open belong to no session and are dropped.
-    Repeated deliveries are removed after the (user, bucket) exchange, so the
-    de-duplication needs no shuffle of its own.
+def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Clean events with their session's id, start, campaign and channel.
+
+    ``events`` are typed events, repeated deliveries allowed; when they carry
+    a validation ``reason`` only rows without one are used. Events before a
+    user's first app_open belong to no session and are dropped. Repeats are
+    removed after the (user, bucket) exchange, so the de-duplication needs no
+    shuffle of its own.
     """
-    ev = valid.withColumn("rank", funnel_rank(F.col("event_type")))
+    ev = events.withColumn("rank", funnel_rank(F.col("event_type")))
+    valid = F.col("reason").isNull() if "reason" in events.columns else None
     open_info = F.when(
         F.col("event_type") == "app_open",
         F.struct(
@@ -37,7 +40,7 @@ def sessionize(valid: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -
     )
     out = running_by_key(ev, ["user_id"], "event_time", ["rank", "event_id"],
                          [Running("session", open_info)], bucket_seconds=bucket_seconds,
-                         dedupe_on=["event_id"])
+                         drop_repeats=True, where=valid)
     out = out.where(F.col("session").isNotNull())
     return out.select(
         "event_id", "user_id", "event_type", "event_time", "rank", "purchase_id", "batch",
@@ -56,8 +59,12 @@ def sessions_from_events(sessionized: DataFrame) -> DataFrame:
 
 
 def distinct_purchases(purchases: DataFrame) -> DataFrame:
-    """Purchases with repeated deliveries once (copies agree in every column)."""
-    return purchases.dropDuplicates(["purchase_id"])
+    """Purchases with repeated deliveries once.
+
+    Rows sharing a purchase_id are exact copies, so a whole-row distinct (a
+    hash aggregate) leaves one row per purchase_id.
+    """
+    return purchases.dropDuplicates()
 
 
 def purchase_links(sessionized: DataFrame) -> DataFrame:

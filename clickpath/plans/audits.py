@@ -17,7 +17,7 @@ from clickpath.plans.oracle_sql import with_clean, with_sessions
 
 def _purchase_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     p = purchases(spark, data_dir).select(norm_id(F.col("purchase_id")).alias("pid"), "batch")
-    return p.dropDuplicates(["pid"])
+    return p.dropDuplicates()
 
 
 def _purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:

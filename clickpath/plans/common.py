@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators import cleaning, sessions
+from clickpath.operators.partitioning import spread
 from clickpath.schemas import MONEY_SUM
 from clickpath.sources.tables import read_table
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "app_events")
+    # Decoding attribute text is the costliest per-row step; give it every core.
+    return spread(read_table(spark, data_dir, "app_events"))
 
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +25,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessionized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.sessionize(cleaning.valid_rows(raw_events(spark, data_dir)))
+    return sessions.sessionize(cleaning.typed(cleaning.classify(raw_events(spark, data_dir))))
 
 
 def session_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ for every micro-batch:
    present in the batch;
 2. appends the new clean rows to ``clean/`` (partitioned by event date) and
    the failing rows to ``quarantine/`` with their reason;
-3. writes per-batch partial aggregates of the new clean rows: app opens per
-   hour, campaign and channel; opens and purchases per hour; activity
-   fragments per user and gap-sized time bucket; hourly counts under a
-   one-hour watermark with the rows it drops.
+3. writes per-batch partial aggregates of the new clean rows, all from one
+   grouping-sets aggregation into one ``rollups`` table: app opens per hour,
+   campaign and channel; opens and purchases per hour; activity fragments per
+   user and gap-sized time bucket; hourly counts under a one-hour watermark
+   with the rows it drops; the latest event time (the watermark's progress).
 
 Readers add the partial aggregates up, so late rows update their hour or
 session whenever they arrive, and nothing is kept in streaming state.
@@ -39,8 +40,7 @@ LATENESS = timedelta(hours=1)
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders of one clickstream ingestion below ``root``: clean, quarantine,
-    opens, hourly, fragments, watermarked and progress."""
+    """Folders of one clickstream ingestion below ``root``: clean, quarantine and rollups."""
 
     root: str
 
@@ -55,24 +55,27 @@ def event_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
 
 
 def _watermark_before(spark: SparkSession, out: Layout, batch_id: int):
-    prog = read_table(spark, out.path("progress"), before=batch_id)
+    """Latest event time loaded by earlier batches (one value, from the progress rows)."""
+    prog = read_table(spark, out.path("rollups"), before=batch_id)
     if prog is None:
         return None
-    return prog.agg(F.max("max_event_time")).first()[0]
+    return prog.where(F.col("grain") == "progress").agg(F.max("last_time")).first()[0]
 
 
 def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layout,
                   gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS) -> None:
     """Load one micro-batch; safe to run again for the same batch id."""
-    c = cleaning.classify(raw).dropDuplicates(["event_id"]).persist()
+    c = cleaning.typed(cleaning.classify(raw.withColumn("raw_event_type", F.col("event_type"))),
+                       keep=("raw_event_type",)).dropDuplicates().persist()
     try:
-        bad = c.where(F.col("reason").isNotNull()).select("event_id", "reason", "event_type", "batch")
+        bad = c.where(F.col("reason").isNotNull()).select(
+            "event_id", "reason", F.col("raw_event_type").alias("event_type"), "batch")
         prev_bad = read_table(spark, out.path("quarantine"), before=batch_id)
         if prev_bad is not None:
             bad = bad.join(prev_bad.select("event_id"), "event_id", "left_anti")
         write_batch(bad, out.path("quarantine"), batch_id)
 
-        good = cleaning._clean_projection(c.where(F.col("reason").isNull())) \
+        good = c.where(F.col("reason").isNull()).select(*CLEAN_EVENT_COLUMNS) \
             .withColumn("event_date", F.to_date("event_time"))
         prev = read_table(spark, out.path("clean"), before=batch_id)
         if prev is not None:
@@ -92,25 +95,45 @@ def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layou
         c.unpersist()
 
 
+# Grains of the per-batch rollup table, one grouping set each.
+GRAINS = {
+    "opens": ["hour", "campaign_id", "channel_id"],
+    "hourly": ["hour"],
+    "fragments": ["user_id", "bucket"],
+    "watermarked": ["hour", "event_type"],
+    "progress": [],
+}
+_ROLLUP_COLUMNS = ["hour", "campaign_id", "channel_id", "user_id", "bucket", "event_type"]
+
+
 def _write_aggregates(spark, new: DataFrame, batch_id: int, out: Layout, gap: timedelta,
                       lateness: timedelta) -> None:
-    opens = new.where(F.col("event_type") == "app_open")
-    write_batch(opens.groupBy("hour", "campaign_id", "channel_id").agg(F.count(F.lit(1)).alias("opens")),
-                out.path("opens"), batch_id)
-    write_batch(new.groupBy("hour").agg(
-        F.count_if(F.col("event_type") == "app_open").alias("opens"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchases")), out.path("hourly"), batch_id)
-    bucket = F.floor(epoch_seconds("event_time") / F.lit(int(gap.total_seconds())))
-    write_batch(new.groupBy("user_id", bucket.alias("bucket")).agg(
-        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchases")), out.path("fragments"), batch_id)
+    """All partial aggregates of the batch's new rows in one grouping-sets pass and one write."""
     wm = _watermark_before(spark, out, batch_id)
     late = F.lit(False) if wm is None else F.col("event_time") < F.lit(wm - lateness)
-    write_batch(new.groupBy("hour", "event_type").agg(
-        F.count_if(~late).alias("events"), F.count_if(late).alias("dropped")), out.path("watermarked"), batch_id)
-    write_batch(new.agg(F.max("event_time").alias("max_event_time")).where(F.col("max_event_time").isNotNull()),
-                out.path("progress"), batch_id)
+    rows = new.withColumn("bucket", F.floor(epoch_seconds("event_time") / F.lit(int(gap.total_seconds())))) \
+        .withColumn("late", late)
+    sets = [[F.col(c) for c in cols] for cols in GRAINS.values()]
+    g = rows.groupingSets(sets, *[F.col(c) for c in _ROLLUP_COLUMNS]).agg(
+        F.grouping_id().alias("gid"),
+        F.count_if(F.col("event_type") == "app_open").alias("opens"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("late")).alias("dropped"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+    )
+    # grouping_id sets bit (n - 1 - i) for each column i left out of the set.
+    n = len(_ROLLUP_COLUMNS)
+    grain = F.lit(None).cast("string")
+    for name, cols in GRAINS.items():
+        gid = sum(1 << (n - 1 - i) for i, c in enumerate(_ROLLUP_COLUMNS) if c not in cols)
+        grain = F.when(F.col("gid") == gid, F.lit(name)).otherwise(grain)
+    write_batch(g.withColumn("grain", grain).drop("gid"), out.path("rollups"), batch_id, ["grain"])
+
+
+def _rollup(spark: SparkSession, out_root: str, grain: str) -> DataFrame:
+    return spark.read.parquet(Layout(out_root).path("rollups")).where(F.col("grain") == grain)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint_dir: str,
@@ -136,8 +159,9 @@ def quarantine_table(spark: SparkSession, out_root: str) -> DataFrame:
 
 def campaign_opens(spark: SparkSession, out_root: str) -> DataFrame:
     """Hourly app opens per campaign and channel over everything loaded so far."""
-    d = spark.read.parquet(Layout(out_root).path("opens"))
+    d = _rollup(spark, out_root, "opens")
     g = d.groupBy("hour", "campaign_id", "channel_id").agg(F.sum("opens").cast("bigint").alias("opens"))
+    g = g.where(F.col("opens") > 0)
     return g.select(F.col("hour").alias("window_start"),
                     (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                     "campaign_id", "channel_id", "opens")
@@ -145,7 +169,7 @@ def campaign_opens(spark: SparkSession, out_root: str) -> DataFrame:
 
 def conversion_monitor(spark: SparkSession, out_root: str) -> DataFrame:
     """Opens, purchases and conversion per hour holding an open or a purchase."""
-    d = spark.read.parquet(Layout(out_root).path("hourly"))
+    d = _rollup(spark, out_root, "hourly")
     g = d.groupBy("hour").agg(F.sum("opens").cast("bigint").alias("opens"),
                               F.sum("purchases").cast("bigint").alias("purchases"))
     g = g.where((F.col("opens") > 0) | (F.col("purchases") > 0))
@@ -154,9 +178,10 @@ def conversion_monitor(spark: SparkSession, out_root: str) -> DataFrame:
 
 def watermarked_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Hourly event counts kept under the lateness limit, and the late rows dropped."""
-    d = spark.read.parquet(Layout(out_root).path("watermarked"))
-    return d.groupBy("hour", "event_type").agg(F.sum("events").cast("bigint").alias("events"),
-                                               F.sum("dropped").cast("bigint").alias("dropped"))
+    d = _rollup(spark, out_root, "watermarked")
+    return d.groupBy("hour", "event_type").agg(
+        (F.sum("events") - F.sum("dropped")).cast("bigint").alias("events"),
+        F.sum("dropped").cast("bigint").alias("dropped"))
 
 
 def activity_sessions(spark: SparkSession, out_root: str, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -168,7 +193,7 @@ def activity_sessions(spark: SparkSession, out_root: str, gap: timedelta = SESSI
     after the previous fragment's last event. Both passes are skew-safe
     running scans over the user's fragments.
     """
-    return stitch_fragments(spark.read.parquet(Layout(out_root).path("fragments")), gap)
+    return stitch_fragments(_rollup(spark, out_root, "fragments"), gap)
 
 
 def stitch_fragments(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

@@ -20,7 +20,7 @@ RAW_COLUMNS = [f.name for f in APP_EVENTS.fields]
 
 
 def dedupe_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out_dir: str) -> None:
-    rows = raw.dropDuplicates(["event_id"]).withColumn("received_date", F.to_date("received_at"))
+    rows = raw.dropDuplicates().withColumn("received_date", F.to_date("received_at"))
     prev = read_table(spark, out_dir, before=batch_id)
     if prev is not None:
         rows = rows.join(prev.select("received_date", "event_id"), ["received_date", "event_id"], "left_anti")
