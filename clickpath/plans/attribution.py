@@ -13,29 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators.scan import Running, running_by_key
-from clickpath.operators.sessions import attribute_purchases as attribute_op
-from clickpath.plans.common import all_sessions, attributed, purchases, sessionized
+from clickpath.plans.common import all_sessions, attributed
 from clickpath.plans.oracle_sql import with_sessions
-from clickpath.runtime import fresh_dir
 from clickpath.schemas import CHANNELS
 
-ATTRIBUTED_COLUMNS = ["purchase_id", "purchase_time", "billing_cost", "is_confirmed", "session_id",
-                      "campaign_id", "channel_id"]
-
-
-def write_attribution(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the attribution projection as a parquet table and return it read back.
+def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with the session, campaign and channel that led to it.
 
-    Reports that follow read this table instead of re-deriving sessions.
+    The projection is written as a table (below the checkpoint folder) that
+    the revenue and touch reports of the same session then read.
     """
-    attribute_op(sessionized(spark, data_dir), purchases(spark, data_dir)).write.mode("overwrite") \
-        .parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*ATTRIBUTED_COLUMNS)
-
-
-def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with the session, campaign and channel that led to it."""
-    return write_attribution(spark, data_dir, fresh_dir(spark, "attribute_purchases"))
+    return attributed(spark, data_dir)
 
 
 def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

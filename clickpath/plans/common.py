@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from clickpath.operators import cleaning, sessions
 from clickpath.operators.partitioning import spread
-from clickpath.schemas import MONEY_SUM
-from clickpath.sources.tables import read_table
+from clickpath.schemas import MONEY_SUM, SESSION_COLUMNS
+from clickpath.plans import store
+from clickpath.sources.tables import read_table, table_path
+
+ATTRIBUTED_COLUMNS = ["purchase_id", "purchase_time", "billing_cost", "is_confirmed", "session_id",
+                      "campaign_id", "channel_id"]
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +25,24 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_events(raw_events(spark, data_dir))
+    """The clean event table, written once per input (see ``store``)."""
+    return store.materialized(spark, "clean_events", [table_path(data_dir, "app_events")],
+                              lambda: cleaning.clean_events(raw_events(spark, data_dir)))
 
 
 def sessionized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.sessionize(cleaning.typed(cleaning.classify(raw_events(spark, data_dir))))
+    """Clean events with their session columns, written once per input (see ``store``)."""
+    return store.materialized(spark, "sessionized_events", [table_path(data_dir, "app_events")],
+                              lambda: sessions.sessionize(clean(spark, data_dir)))
 
 
 def session_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per session with its counts and the first time of each step."""
-    ev = sessionized(spark, data_dir)
+    """One row per session with its counts and the first time of each step, written once per input."""
+    return store.materialized(spark, "session_steps", [table_path(data_dir, "app_events")],
+                              lambda: _session_steps(sessionized(spark, data_dir)))
+
 
+def _session_steps(ev: DataFrame) -> DataFrame:
     def first(step: str) -> Column:
         return F.min(F.when(F.col("event_type") == step, F.col("event_time")))
 
@@ -48,12 +59,18 @@ def session_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.sessions_from_events(sessionized(spark, data_dir))
+    """One row per session (the rebuilt session table)."""
+    return session_steps(spark, data_dir).select(*SESSION_COLUMNS)
 
 
 def attributed(spark: SparkSession, data_dir: str, keep_session_user: bool = False) -> DataFrame:
-    return sessions.attribute_purchases(sessionized(spark, data_dir), purchases(spark, data_dir),
-                                        keep_session_user=keep_session_user)
+    """The attribution projection (plus the session's user and start), written once per input."""
+    table = store.materialized(
+        spark, "attributed_purchases", [table_path(data_dir, "app_events"), table_path(data_dir, "user_purchases")],
+        lambda: sessions.attribute_purchases(sessionized(spark, data_dir), purchases(spark, data_dir),
+                                             keep_session_user=True))
+    cols = ATTRIBUTED_COLUMNS + (["user_id", "start_time"] if keep_session_user else [])
+    return table.select(*cols)
 
 
 def money_sum(c: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators import generator
+from clickpath.operators.partitioning import spread
 from clickpath.operators.sessions import distinct_purchases
 from clickpath.plans.common import purchases
 from clickpath.schemas import CHANNELS
@@ -58,9 +59,11 @@ def clickstream_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app clickstream generated for the shared orders table.
 
     Order keys are unique, so the de-duplicating shuffle is skipped and the
-    whole job is one narrow stage from the parquet scan to the output.
+    whole job is one narrow stage from the parquet scan to the output (plus a
+    round-robin spread when the scan has fewer splits than cores).
     """
-    p = orders_as_purchases(read_table(spark, data_dir, "orders"))
+    # Five keyed MD5 draws per event: spread a small scan over every core first.
+    p = orders_as_purchases(spread(read_table(spark, data_dir, "orders")))
     return generator.generate_clickstream(p, seed=SEED, unique_ids=True)
 
 

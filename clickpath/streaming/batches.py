@@ -17,11 +17,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
-    """Replace this batch's partitions of the table at ``path`` with ``df``."""
-    cols = list(partition_cols or []) + [BATCH_COL]
-    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*cols).parquet(path))
+    """Replace this batch's partitions of the table at ``path`` with ``df``.
+
+    Rows are hash-partitioned on the partition columns first, so each
+    partition of the batch is written by one task as one file instead of one
+    small file per task.
+    """
+    parts = list(partition_cols or [])
+    out = df.repartition(*parts) if parts else df.coalesce(1)
+    (out.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts, BATCH_COL).parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

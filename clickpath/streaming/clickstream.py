@@ -4,11 +4,11 @@ One streaming query reads arriving app_events files (in arrival order) and,
 for every micro-batch:
 
 1. validates and decodes the rows, drops repeats inside the batch and, by an
-   anti-join on (event date, event id), those already loaded by earlier
-   batches; copies share their event date, so the join prunes to the dates
-   present in the batch;
-2. appends the new clean rows to ``clean/`` (partitioned by event date) and
-   the failing rows to ``quarantine/`` with their reason;
+   anti-join on (date, event id), those already loaded by earlier batches;
+   copies share their date, so the join prunes to the dates in the batch;
+2. writes the new rows to ``events/``: clean rows under ``outcome=clean``
+   partitioned by event date, failing rows under ``outcome=quarantine`` with
+   their reason;
 3. writes per-batch partial aggregates of the new clean rows, all from one
    grouping-sets aggregation into one ``rollups`` table: app opens per hour,
    campaign and channel; opens and purchases per hour; activity fragments per
@@ -32,7 +32,7 @@ from clickpath.functions.times import epoch_seconds, hour_start
 from clickpath.operators import cleaning
 from clickpath.operators.scan import Running, running_by_key
 from clickpath.schemas import APP_EVENTS, CLEAN_EVENT_COLUMNS
-from clickpath.streaming.batches import BATCH_COL, read_table, write_batch
+from clickpath.streaming.batches import read_table, write_batch
 
 SESSION_GAP = timedelta(minutes=30)
 LATENESS = timedelta(hours=1)
@@ -40,7 +40,7 @@ LATENESS = timedelta(hours=1)
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders of one clickstream ingestion below ``root``: clean, quarantine and rollups."""
+    """Folders of one clickstream ingestion below ``root``: events and rollups."""
 
     root: str
 
@@ -64,35 +64,34 @@ def _watermark_before(spark: SparkSession, out: Layout, batch_id: int):
 
 def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layout,
                   gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS) -> None:
-    """Load one micro-batch; safe to run again for the same batch id."""
+    """Load one micro-batch; safe to run again for the same batch id.
+
+    Clean and quarantined rows go to one ``events`` table partitioned by
+    outcome and date (the event date, or the arrival date for rows without a
+    usable time). Copies share that date, so the anti-join against earlier
+    batches reads only the dates present in this batch.
+    """
     c = cleaning.typed(cleaning.classify(raw.withColumn("raw_event_type", F.col("event_type"))),
-                       keep=("raw_event_type",)).dropDuplicates().persist()
+                       keep=("raw_event_type",)).dropDuplicates()
+    ok = F.col("reason").isNull()
+    rows = c.select(
+        "event_id", "user_id",
+        F.when(ok, F.col("event_type")).otherwise(F.col("raw_event_type")).alias("event_type"),
+        "event_time", "campaign_id", "channel_id", "purchase_id", "batch", "received_at", "reason",
+        F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
+        F.coalesce(F.when(ok, F.to_date("event_time")), F.to_date("received_at")).alias("part_date"),
+    )
+    prev = read_table(spark, out.path("events"), before=batch_id)
+    if prev is not None:
+        rows = rows.join(prev.select("part_date", "event_id"), ["part_date", "event_id"], "left_anti")
+    rows = rows.persist()
     try:
-        bad = c.where(F.col("reason").isNotNull()).select(
-            "event_id", "reason", F.col("raw_event_type").alias("event_type"), "batch")
-        prev_bad = read_table(spark, out.path("quarantine"), before=batch_id)
-        if prev_bad is not None:
-            bad = bad.join(prev_bad.select("event_id"), "event_id", "left_anti")
-        write_batch(bad, out.path("quarantine"), batch_id)
-
-        good = c.where(F.col("reason").isNull()).select(*CLEAN_EVENT_COLUMNS) \
-            .withColumn("event_date", F.to_date("event_time"))
-        prev = read_table(spark, out.path("clean"), before=batch_id)
-        if prev is not None:
-            good = good.join(prev.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
-        write_batch(good, out.path("clean"), batch_id, ["event_date"])
-
-        table = read_table(spark, out.path("clean"))
-        if table is None:
-            return
-        new = table.where(F.col(BATCH_COL) == batch_id).select(*CLEAN_EVENT_COLUMNS)
-        new = new.withColumn("hour", hour_start(F.col("event_time"))).persist()
-        try:
-            _write_aggregates(spark, new, batch_id, out, gap, lateness)
-        finally:
-            new.unpersist()
+        write_batch(rows, out.path("events"), batch_id, ["outcome", "part_date"])
+        new = rows.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS) \
+            .withColumn("hour", hour_start(F.col("event_time")))
+        _write_aggregates(spark, new, batch_id, out, gap, lateness)
     finally:
-        c.unpersist()
+        rows.unpersist()
 
 
 # Grains of the per-batch rollup table, one grouping set each.
@@ -150,11 +149,15 @@ def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint
 # ------------------------------------------------------------------ views ----
 
 def clean_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(Layout(out_root).path("clean")).select(*CLEAN_EVENT_COLUMNS)
+    """The clean event table (partitioned by event date) loaded so far."""
+    ev = spark.read.parquet(Layout(out_root).path("events"))
+    return ev.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(Layout(out_root).path("quarantine")).drop(BATCH_COL)
+    """Failing events loaded so far, with their reason."""
+    ev = spark.read.parquet(Layout(out_root).path("events"))
+    return ev.where(F.col("outcome") == "quarantine").select("event_id", "reason", "event_type", "batch")
 
 
 def campaign_opens(spark: SparkSession, out_root: str) -> DataFrame:
