@@ -31,7 +31,7 @@ DEFAULT_BUCKET_SECONDS = 600
 
 @dataclass(frozen=True)
 class Running:
-    """One running value: ``kind`` is 'last' (last non-null) or 'sum'."""
+    """One running value: ``kind`` is 'last' (last non-null), 'first' (first non-null) or 'sum'."""
 
     name: str
     expr: Column
@@ -73,6 +73,8 @@ def running_by_key(
         c = F.col(f"__v{i}")
         if v.kind == "last":
             aggs.append(F.max_by(c, F.when(c.isNotNull(), ordering)).alias(f"__s{i}"))
+        elif v.kind == "first":
+            aggs.append(F.min_by(c, F.when(c.isNotNull(), ordering)).alias(f"__s{i}"))
         else:
             aggs.append(F.sum(c).alias(f"__s{i}"))
     summary = parts.groupBy(*key, b).agg(*aggs)
@@ -81,7 +83,12 @@ def running_by_key(
     carry_cols = []
     for i, v in enumerate(values):
         s = F.col(f"__s{i}")
-        carried = F.last(s, ignorenulls=True).over(before) if v.kind == "last" else F.sum(s).over(before)
+        if v.kind == "last":
+            carried = F.last(s, ignorenulls=True).over(before)
+        elif v.kind == "first":
+            carried = F.first(s, ignorenulls=True).over(before)
+        else:
+            carried = F.sum(s).over(before)
         carry_cols.append(carried.alias(f"__c{i}"))
     carry = summary.select(*key, b, *carry_cols)
 
@@ -92,6 +99,8 @@ def running_by_key(
         c, carried = F.col(f"__v{i}"), F.col(f"__c{i}")
         if v.kind == "last":
             res = F.coalesce(F.last(c, ignorenulls=True).over(local), carried)
+        elif v.kind == "first":
+            res = F.coalesce(carried, F.first(c, ignorenulls=True).over(local))
         else:
             res = F.coalesce(F.sum(c).over(local), F.lit(0)) + F.coalesce(carried, F.lit(0))
         out = out.withColumn(v.name, res)

@@ -29,18 +29,17 @@ def attribute_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attributed purchase credited to the user's first session.
 
-    The first session up to a purchase's session is the user's first session
-    overall, since the purchase's own session qualifies: a per-user min_by,
-    aggregated map-side, joined back on the user.
+    The first session up to a purchase's session is a running "first" value
+    along the user's sessions (skew-safe scan), read at the purchase's own
+    session and joined back on the unique session id.
     """
-    a = attributed(spark, data_dir, keep_session_user=True).select("purchase_id", "user_id")
-    s = all_sessions(spark, data_dir)
-    first = s.groupBy("user_id").agg(
-        F.min_by(F.struct("session_id", "campaign_id", "channel_id"), F.struct("start_time", "session_id"))
-        .alias("f"))
-    return a.join(first, "user_id").select(
-        "purchase_id", F.col("f.session_id").alias("touch_session_id"),
-        F.col("f.campaign_id").alias("campaign_id"), F.col("f.channel_id").alias("channel_id"))
+    a = attributed(spark, data_dir).select("purchase_id", "session_id")
+    s = all_sessions(spark, data_dir).select("session_id", "user_id", "start_time", "campaign_id", "channel_id")
+    touch = F.struct(F.col("session_id").alias("id"), "campaign_id", "channel_id")
+    s = running_by_key(s, ["user_id"], "start_time", ["session_id"], [Running("first", touch, "first")])
+    return a.join(s.select("session_id", "first"), "session_id").select(
+        "purchase_id", F.col("first.id").alias("touch_session_id"),
+        F.col("first.campaign_id").alias("campaign_id"), F.col("first.channel_id").alias("channel_id"))
 
 
 def _by_user_start(s: DataFrame) -> DataFrame:
@@ -109,12 +108,11 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str, max_paths: in
                        inclusive=False)
     steps = s.select(F.coalesce(F.col("prev.state"), F.lit("(start)")).alias("src"),
                      F.col("state").alias("dst"), "conv", "user_id", "start_time", "session_id")
-    # The path ends after each converting session and after a user's last session.
-    last = running_by_key(s.select("user_id", "start_time", "session_id", "state", "conv"),
-                          ["user_id"], "start_time", ["session_id"],
-                          [Running("seen", F.lit(1), "sum")])
-    n_user = s.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    ends = last.join(n_user, "user_id").where(F.col("conv") | (F.col("seen") == F.col("n"))).select(
+    # The path ends after each converting session and after a user's last session;
+    # the last session is a per-user max_by (partially aggregated), joined on its id.
+    last = s.groupBy("user_id").agg(F.max_by("session_id", F.struct("start_time", "session_id")).alias("session_id"))
+    last = last.select("session_id", F.lit(True).alias("is_last"))
+    ends = s.join(last, "session_id", "left").where(F.col("conv") | F.col("is_last")).select(
         F.col("state").alias("src"),
         F.when(F.col("conv"), F.lit("(conversion)")).otherwise(F.lit("(null)")).alias("dst"))
     edges = steps.select("src", "dst").unionByName(ends)

@@ -38,3 +38,13 @@ def test_forecast(spark, sf01):
     assert len(rows) == 14 * len(channels) and len(channels) >= 5
     assert all(r.forecast_revenue >= 0 for r in rows)
     assert min(r.day for r in rows).isoformat() > "2020-12-31"
+
+
+def test_markov_credits_confirmed_revenue(spark, sf01):
+    from clickpath.plans import attribution
+    m = attribution.markov_channel_attribution(spark, sf01).collect()
+    a = attribution.attribute_purchases(spark, sf01).where("is_confirmed")
+    total = float(a.agg(F.sum("billing_cost")).first()[0])
+    assert abs(sum(r.credited for r in m) - total) < 0.01 * total
+    assert all(0 <= r.removal_effect <= 1 for r in m)
+    assert {r.channel_id for r in m} >= {"Google Ads", "Yandex Ads", "Facebook Ads", "Twitter Ads", "VK Ads"}
