@@ -20,15 +20,13 @@ STATE_COLUMNS = ["purchase_time", "billing_cost", "is_confirmed"]
 def normalize_purchases(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Typed purchase records, one per feed row.
 
-    With ``strict`` a non-null time text that is not a real time fails the job
-    (the query raises), as a whole-batch loader would; otherwise unreadable
-    values become null and the row is kept.
+    With ``strict`` the load is all or nothing: one non-null time text that is
+    not a real time makes the whole result empty (the count of such rows is a
+    scalar subquery, evaluated once). Otherwise unreadable values become null
+    and every row is kept.
     """
     t = ff.parse_time(F.col("purchase_time"))
-    if strict:
-        t = F.when(F.col("purchase_time").isNull() | t.isNotNull(), t).otherwise(
-            F.raise_error(F.concat(F.lit("malformed purchase_time: "), F.col("purchase_time"))))
-    return raw.select(
+    out = raw.select(
         "feed_id",
         ff.norm_id(F.col("purchase_id")).alias("purchase_id"),
         t.alias("purchase_time"),
@@ -36,6 +34,10 @@ def normalize_purchases(raw: DataFrame, strict: bool = True) -> DataFrame:
         ff.parse_flag(F.col("is_confirmed")).alias("is_confirmed"),
         "received_at",
     )
+    if strict:
+        malformed = raw.where(F.col("purchase_time").isNotNull() & t.isNull()).select(F.count(F.lit(1))).scalar()
+        out = out.where(malformed == 0)
+    return out
 
 
 def classify_feed(raw: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_purchases(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
-    """Typed purchases from the text feed; strict mode fails on a malformed time."""
+    """Typed purchases from the text feed; in strict mode a malformed time empties the result."""
     return feed_op.normalize_purchases(_feed(spark, data_dir), strict=strict)
 
 
@@ -103,6 +103,13 @@ NORMALIZE_PURCHASES_LENIENT_SQL = f"""WITH {_PARSED.strip()}
 SELECT feed_id, pid AS purchase_id, ptime AS purchase_time, pcost AS billing_cost, pflag AS is_confirmed,
        received_at FROM parsed"""
 
+NORMALIZE_PURCHASES_SQL = f"""WITH {_PARSED.strip()}
+SELECT feed_id, pid AS purchase_id, ptime AS purchase_time, pcost AS billing_cost, pflag AS is_confirmed,
+       received_at FROM parsed
+WHERE NOT EXISTS (SELECT 1 FROM purchase_feed f WHERE f.purchase_time IS NOT NULL AND NOT coalesce(
+  regexp_matches(trim(f.purchase_time), {_q(TIME_PATTERN)})
+  AND try_strptime(trim(f.purchase_time), '%Y-%m-%d %H:%M:%S') IS NOT NULL, false))"""
+
 INGEST_PURCHASE_FEED_SQL = f"WITH {_PARSED.strip()}\nSELECT * FROM recs"
 
 UPSERT_PURCHASES_SQL = f"WITH {_PARSED.strip()}\nSELECT * FROM merged"

@@ -295,6 +295,34 @@ def campaign_channel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.groupBy("campaign_id").agg(*aggs)
 
 
+def _week_start(ts_col: str):
+    d = F.to_date(ts_col)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
+
+
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each first-session week (Monday start) still starting sessions k weeks later.
+
+    Sessions are first reduced to distinct (user, week) pairs, so the window
+    that finds a user's first week holds at most one row per calendar week.
+    """
+    uw = all_sessions(spark, data_dir).select("user_id", _week_start("start_time").alias("week")).distinct()
+    uw = uw.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    uw = uw.withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
+    g = uw.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("users"))
+    size = g.where(F.col("week_offset") == 0).select("cohort_week", F.col("users").alias("cohort_users"))
+    return g.join(size, "cohort_week").withColumn("retention", F.col("users") / F.col("cohort_users"))
+
+
+def conversion_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, purchase sessions and conversion per channel and hour of day of session start."""
+    s = all_sessions(spark, data_dir)
+    g = s.groupBy("channel_id", F.hour("start_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("purchase_events") >= 1).alias("purchase_sessions"))
+    return g.withColumn("conversion_rate", F.col("purchase_sessions") / F.col("sessions"))
+
+
 # ----------------------------------------------------------------- events ----
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,6 +498,20 @@ SELECT a.session_id, any_value(a.user_id) AS user_id, count(*)::BIGINT AS invers
 FROM sev a JOIN sev b ON a.session_id = b.session_id AND a.rank < b.rank AND b.event_time < a.event_time
 GROUP BY a.session_id""")
 
+WEEKLY_USER_RETENTION_SQL = with_sessions("""
+, uw AS (SELECT DISTINCT user_id, date_trunc('week', start_time)::DATE AS week FROM sessions),
+c AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY 1),
+g AS (SELECT c.cohort_week, (date_diff('day', c.cohort_week, uw.week) // 7)::INTEGER AS week_offset,
+             count(*)::BIGINT AS users
+      FROM uw JOIN c USING (user_id) GROUP BY 1, 2)
+SELECT g.cohort_week, g.week_offset, g.users, s.users AS cohort_users, g.users::DOUBLE / s.users AS retention
+FROM g JOIN g s ON s.cohort_week = g.cohort_week AND s.week_offset = 0""")
+
+CONVERSION_BY_HOUR_OF_DAY_SQL = with_sessions("""SELECT channel_id, hour(start_time) AS hour_of_day,
+       count(*)::BIGINT AS sessions, count(*) FILTER (WHERE purchase_events >= 1)::BIGINT AS purchase_sessions,
+       (count(*) FILTER (WHERE purchase_events >= 1))::DOUBLE / count(*) AS conversion_rate
+FROM sessions GROUP BY 1, 2""")
+
 CAMPAIGN_CHANNEL_MATRIX_SQL = with_sessions("""SELECT campaign_id,
   count(*) FILTER (WHERE channel_id = 'Google Ads')::BIGINT AS google_ads,
   count(*) FILTER (WHERE channel_id = 'Yandex Ads')::BIGINT AS yandex_ads,

@@ -19,6 +19,7 @@ CASES = {
     "top_campaigns_current_state": (feed.top_campaigns_current_state, feed.TOP_CAMPAIGNS_CURRENT_STATE_SQL),
     "normalize_lenient": (lambda s, d: feed.normalize_purchases(s, d, strict=False),
                           feed.NORMALIZE_PURCHASES_LENIENT_SQL),
+    "normalize_purchases": (feed.normalize_purchases, feed.NORMALIZE_PURCHASES_SQL),
 }
 
 
@@ -30,7 +31,7 @@ def test_matches_sql(spark, name, folder):
     assert_same(job(spark, d), d, sql)
 
 
-def test_strict_normalize_fails_on_bad_time(spark):
+def test_strict_normalize_loads_nothing_on_bad_time(spark):
     # Made-up feed rows for the test.
     rows = [(1, "P1", "2020-10-15 12:00:00", "$120.50", "True", None),
             (2, "p2", "2020-12-31 23:59:00", "$10.00", "False", None),
@@ -42,8 +43,7 @@ def test_strict_normalize_fails_on_bad_time(spark):
     assert [str(r.billing_cost) for r in ok] == ["120.50", "10.00", "1000.00"]
     assert [r.is_confirmed for r in ok] == [True, False, True]
     bad = spark.createDataFrame(rows + [(4, "p4", "2020-02-30 10:00:00", "1.00", "true", None)], schema)
-    with pytest.raises(Exception):
-        feed_op.normalize_purchases(bad).collect()
+    assert feed_op.normalize_purchases(bad).count() == 0
     lenient = feed_op.normalize_purchases(bad, strict=False).where("feed_id = 4").first()
     assert lenient.purchase_time is None and str(lenient.billing_cost) == "1.00"
 
