@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.times import hour_start, seconds_between
 from clickpath.operators.scan import Running, running_by_key
 from clickpath.plans.common import (all_sessions, attributed, clean, confirmed_revenue, money_sum,
-                                    purchases, raw_events, session_steps)
+                                    purchases, raw_events, session_steps, sessionized)
 from clickpath.operators.sessions import distinct_purchases
 from clickpath.plans.oracle_sql import with_clean, with_sessions
 from clickpath.schemas import CHANNELS, MONEY
@@ -272,8 +272,6 @@ def out_of_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     inversions it closes are the events of each lower rank a with a later
     time, i.e. (events of rank a in the session) - (those up to its time).
     """
-    from clickpath.plans.common import sessionized
-
     ev = sessionized(spark, data_dir).select("session_id", "user_id", "event_time", "rank")
     by_session = Window.partitionBy("session_id")
     upto = by_session.orderBy("event_time").rangeBetween(Window.unboundedPreceding, 0)
