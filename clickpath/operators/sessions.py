@@ -18,14 +18,15 @@ from clickpath.operators.scan import DEFAULT_BUCKET_SECONDS, Running, running_by
 SESSION_FIELDS = ["session_id", "start_time", "campaign_id", "channel_id"]
 
 
-def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+               drop_repeats: bool = True) -> DataFrame:
     """Clean events with their session's id, start, campaign and channel.
 
-    ``events`` are typed events, repeated deliveries allowed; when they carry
-    a validation ``reason`` only rows without one are used. Events before a
-    user's first app_open belong to no session and are dropped. Repeats are
-    removed after the (user, bucket) exchange, so the de-duplication needs no
-    shuffle of its own.
+    ``events`` are typed events; when they carry a validation ``reason`` only
+    rows without one are used. Events before a user's first app_open belong
+    to no session and are dropped. With ``drop_repeats`` repeated deliveries
+    are removed after the (user, bucket) exchange, so the de-duplication needs
+    no shuffle of its own; pass False for an already de-duplicated table.
     """
     ev = events.withColumn("rank", funnel_rank(F.col("event_type")))
     valid = F.col("reason").isNull() if "reason" in events.columns else None
@@ -40,7 +41,7 @@ def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     )
     out = running_by_key(ev, ["user_id"], "event_time", ["rank", "event_id"],
                          [Running("session", open_info)], bucket_seconds=bucket_seconds,
-                         drop_repeats=True, where=valid)
+                         drop_repeats=drop_repeats, where=valid)
     out = out.where(F.col("session").isNotNull())
     return out.select(
         "event_id", "user_id", "event_type", "event_time", "rank", "purchase_id", "batch",

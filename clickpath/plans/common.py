@@ -33,7 +33,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessionized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events with their session columns, written once per input (see ``store``)."""
     return store.materialized(spark, "sessionized_events", [table_path(data_dir, "app_events")],
-                              lambda: sessions.sessionize(clean(spark, data_dir)))
+                              lambda: sessions.sessionize(clean(spark, data_dir), drop_repeats=False))
 
 
 def session_steps(spark: SparkSession, data_dir: str) -> DataFrame:
