@@ -25,6 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.conf.get(_CHECKPOINT_KEY)
         except Exception:
             root = None
+    if not root:
+        # A folder set with SparkContext.setCheckpointDir (a unique sub-folder of it).
+        root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
