@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.operators.joins import broadcast_if_small
+from clickpath.sources import versions
 
 DEFAULT_ROWS = 10000
 
@@ -52,19 +53,23 @@ def holds(folder: str, path: str) -> bool:
     return p == f or p.startswith(f + "/")
 
 
-def write_chunks(lines: DataFrame, chunks: DataFrame, dst: str, src: str | None = None) -> None:
-    """Write each chunk as ``dst/file_id=F/chunk=C/part-*.txt``: header line, then its lines.
+def write_chunks(lines: DataFrame, chunks: DataFrame, dst: str, src: str | None = None) -> str:
+    """Write each chunk as ``<version>/file_id=F/chunk=C/part-*.txt``: header line, then its lines.
 
-    The destination is replaced (no stale chunks survive); a destination that
-    holds the source is refused.
+    Each run writes a new version of ``dst`` (see ``sources.versions``), which
+    replaces what readers see, so no stale chunk of an earlier run is visible;
+    nothing is deleted. A destination that holds the source is refused.
+    Returns the version folder.
     """
     if src is not None and holds(dst, src):
         raise ValueError(f"destination {dst} holds the source {src}")
+    out_dir = versions.new_version(dst)
     keys = chunks.select("file_id", "chunk").distinct()
     header_lines = lines.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("text"))
     heads = keys.join(broadcast_if_small(header_lines), "file_id").select(
         "file_id", "chunk", F.lit(1).cast("bigint").alias("ord"), "text")
     body = chunks.select("file_id", "chunk", F.col("line_no").alias("ord"), F.col("line").alias("text"))
     out = heads.unionByName(body).repartition("file_id", "chunk").sortWithinPartitions("file_id", "chunk", "ord")
-    out.select("file_id", "chunk", "text").write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .option("lineSep", "\n").partitionBy("file_id", "chunk").text(dst)
+    out.select("file_id", "chunk", "text").write.mode("errorifexists") \
+        .option("lineSep", "\n").partitionBy("file_id", "chunk").text(out_dir)
+    return out_dir

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions import attributes
 from clickpath.schemas import CLEAN_EVENT_COLUMNS, EVENT_TIME_END, EVENT_TIME_MIN, FUNNEL
+from clickpath.sources import versions
 
 # Rules in the order they are checked; the first broken rule is the reason.
 RULES = ["null_user", "null_time", "time_out_of_range", "unknown_type", "bad_attributes"]
@@ -112,15 +113,17 @@ def encode_attributes(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_events(raw: DataFrame, out_dir: str) -> None:
+def ingest_events(raw: DataFrame, out_dir: str) -> str:
     """Write clean rows and quarantined rows in one pass over the input.
 
-    Layout: ``out_dir/outcome=clean/event_date=.../`` holds the clean event
-    table and ``out_dir/outcome=quarantine/`` the failing rows with their
-    reason. A single job writes both, so the scan, validation and
-    de-duplication run once; the static overwrite makes a rerun replace the
-    whole output, so every event is written exactly once.
+    Layout of the new version folder (see ``sources.versions``):
+    ``outcome=clean/event_date=.../`` holds the clean event table and
+    ``outcome=quarantine/`` the failing rows with their reason. A single job
+    writes both, so the scan, validation and de-duplication run once. A rerun
+    writes a new version that replaces what readers see, so every event is
+    read exactly once. Returns the version folder.
     """
+    out_dir = versions.new_version(out_dir)
     c = classify(raw.withColumn("raw_event_type", F.col("event_type")))
     t = drop_repeats(typed(c, keep=("raw_event_type",)))
     ok = F.col("reason").isNull()
@@ -137,16 +140,18 @@ def ingest_events(raw: DataFrame, out_dir: str) -> None:
         F.when(ok, F.to_date("event_time")).alias("event_date"),
     )
     (out.repartition("outcome", "event_date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "static")
-        .partitionBy("outcome", "event_date").parquet(out_dir))
+        .write.mode("errorifexists").partitionBy("outcome", "event_date").parquet(out_dir))
+    return out_dir
 
 
 def read_clean_table(spark, out_dir: str) -> DataFrame:
-    """The clean event table written by ``ingest_events``."""
+    """The clean event table written by ``ingest_events`` (newest version of ``out_dir``)."""
+    out_dir = versions.resolve(spark, out_dir)
     return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=clean") \
         .select(*CLEAN_EVENT_COLUMNS)
 
 
 def read_quarantine_table(spark, out_dir: str) -> DataFrame:
+    out_dir = versions.resolve(spark, out_dir)
     return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=quarantine") \
         .select("event_id", "reason", "event_type", "batch")

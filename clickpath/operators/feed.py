@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions import feed as ff
+from clickpath.sources import versions
 
 FEED_RECORD_COLUMNS = ["feed_id", "purchase_id", "purchase_time", "billing_cost", "is_confirmed", "received_at"]
+RECORD_SCHEMA = ("feed_id bigint, purchase_id string, purchase_time timestamp_ntz, billing_cost decimal(12,2), "
+                 "is_confirmed boolean, received_at timestamp_ntz")
 STATE_COLUMNS = ["purchase_time", "billing_cost", "is_confirmed"]
 
 
@@ -63,13 +66,15 @@ def valid_feed(raw: DataFrame) -> DataFrame:
     return classify_feed(raw).where(F.col("failed_column").isNull()).select(*FEED_RECORD_COLUMNS)
 
 
-def ingest_feed(raw: DataFrame, out_dir: str) -> None:
-    """Write valid records and the quarantine in one pass.
+def ingest_feed(raw: DataFrame, out_dir: str) -> str:
+    """Write valid records and the quarantine in one pass, as a new version of ``out_dir``.
 
-    ``out_dir/outcome=valid`` holds typed records, ``out_dir/outcome=quarantine``
-    the feed id, raw text and first failing column; every feed row lands in
-    exactly one. The static overwrite makes a rerun reproduce the same output.
+    ``outcome=valid`` holds typed records, ``outcome=quarantine`` the feed id,
+    raw text and first failing column; every feed row lands in exactly one. A
+    rerun writes a new version with the same content, which readers then use
+    (see ``sources.versions``). Returns the version folder.
     """
+    out_dir = versions.new_version(out_dir)
     c = classify_feed(raw)
     valid = F.col("failed_column").isNull()
     out = c.select(
@@ -77,14 +82,17 @@ def ingest_feed(raw: DataFrame, out_dir: str) -> None:
         "raw_purchase_id", "raw_purchase_time", "raw_billing_cost", "raw_is_confirmed", "failed_column",
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(out_dir)
+    out.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return out_dir
 
 
 def read_valid_records(spark, out_dir: str) -> DataFrame:
+    out_dir = versions.resolve(spark, out_dir)
     return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=valid").select(*FEED_RECORD_COLUMNS)
 
 
 def read_feed_quarantine(spark, out_dir: str) -> DataFrame:
+    out_dir = versions.resolve(spark, out_dir)
     return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=quarantine").select(
         "feed_id", "raw_purchase_id", "raw_purchase_time", "raw_billing_cost", "raw_is_confirmed", "failed_column")
 

@@ -11,6 +11,7 @@ from clickpath.plans.common import attributed, purchases
 from clickpath.plans.oracle_sql import with_sessions
 from clickpath.plans.reports import ranked_top
 from clickpath.runtime import fresh_dir
+from clickpath.sources import versions
 from clickpath.sources.tables import read_table
 
 
@@ -31,10 +32,14 @@ def ingest_purchase_feed(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def upsert_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the purchase table merged with the valid feed, and return it."""
-    out_dir = out_dir or fresh_dir(spark, "purchases_merged")
+    """Write the purchase table merged with the valid feed as a new version, and return it.
+
+    The new version replaces the old rows for readers of the table folder
+    (see ``sources.versions``).
+    """
+    out_dir = versions.new_version(out_dir or fresh_dir(spark, "purchases_merged"))
     merged = feed_op.upsert_purchases(purchases(spark, data_dir), feed_op.valid_feed(_feed(spark, data_dir)))
-    merged.write.mode("overwrite").parquet(out_dir)
+    merged.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

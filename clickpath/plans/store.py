@@ -48,7 +48,7 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build: Calla
     if spark.catalog.tableExists(view):
         return spark.table(view)
     path = fresh_dir(spark, name)
-    build().write.mode("overwrite").parquet(path)
+    build().write.mode("errorifexists").parquet(path)
     df = spark.read.parquet(path)
     df.createOrReplaceTempView(view)
     return df

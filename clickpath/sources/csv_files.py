@@ -1,7 +1,7 @@
 """Sharded, headered gzip CSV: the published layout of the purchase and event tables.
 
-One folder per table, one ``batch=N`` sub-folder per shard holding one gzip
-file. Comma separated, CRLF line ends, minimal quoting with doubled quotes,
+One folder per table holding versions (``v=...``, see ``versions``), one
+``batch=N`` sub-folder per shard holding one gzip file. Comma separated, CRLF line ends, minimal quoting with doubled quotes,
 a header in every file, times as ``yyyy-MM-dd HH:mm:ss`` and booleans as
 ``True``/``False``; a null is an empty field.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath.schemas import MONEY, TIME_FORMAT
+from clickpath.sources import versions
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -49,11 +50,12 @@ def text_bool(c: Column) -> Column:
 
 
 def write_shards(df: DataFrame, root: str, name: str, shard_col: str = "batch") -> str:
-    """Replace ``root/name`` with one headered gzip CSV per value of ``shard_col``.
+    """Publish a new version of table ``root/name``: one headered gzip CSV per ``shard_col`` value.
 
     Boolean columns are rendered as True/False and times with whole seconds;
-    other columns keep their text form. Sibling folders of ``root`` are not
-    touched. Returns the table folder.
+    other columns keep their text form. The version replaces what readers of
+    the table see (see ``versions``); nothing is deleted and sibling folders
+    are not touched. Returns the version folder.
     """
     cols = []
     for f in df.schema.fields:
@@ -63,15 +65,20 @@ def write_shards(df: DataFrame, root: str, name: str, shard_col: str = "batch")
             cols.append(bool_text(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    path = f"{root.rstrip('/')}/{name}"
+    path = versions.new_version(f"{root.rstrip('/')}/{name}")
     (df.select(*cols).repartition(shard_col)
-       .write.mode("overwrite").option("partitionOverwriteMode", "static").options(**WRITE_OPTIONS)
+       .write.mode("errorifexists").options(**WRITE_OPTIONS)
        .partitionBy(shard_col).csv(path))
     return path
 
 
 def read_shards(spark: SparkSession, path: str, columns: list[str], shard_col: str = "batch") -> DataFrame:
-    """All shards of a table folder as text columns plus the shard number (bigint)."""
+    """All shards of one published version as text columns plus the shard number (bigint).
+
+    ``path`` is a version folder, or a table folder whose newest completed
+    version is read.
+    """
+    path = versions.resolve(spark, path)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
                           + [T.StructField(shard_col, T.LongType())])
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

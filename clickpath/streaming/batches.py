@@ -1,44 +1,76 @@
-"""Idempotent micro-batch writes: one partition set per batch id."""
+"""Exactly-once micro-batch writes without deleting anything.
+
+Each attempt at writing micro-batch N goes to its own folder
+``<table>/batch_id=N/attempt=<id>/`` (Spark marks a finished write with
+``_SUCCESS``). Readers take, for every batch id, the first finished attempt
+by name. A batch replayed after a restart reads the same input offsets and
+the same earlier batches, so any finished attempt holds the same rows; an
+attempt cut off by a crash has no marker and is ignored.
+"""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
-    """Replace this batch's partitions of the table at ``path`` with ``df``.
+    """Write this attempt of batch ``batch_id`` to its own folder of the table at ``path``.
 
     Rows are hash-partitioned on the partition columns first, so each
-    partition of the batch is written by one task as one file instead of one
-    small file per task.
+    partition of the batch is written by one task as one file.
     """
     parts = list(partition_cols or [])
     out = df.repartition(*parts) if parts else df.coalesce(1)
-    (out.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts, BATCH_COL).parquet(path))
+    target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}"
+    out.write.mode("errorifexists").partitionBy(*parts).parquet(target)
+
+
+def finished_batches(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """One finished attempt folder per batch id (the first by name), in batch order."""
+    jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    chosen = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith(f"{BATCH_COL}=")):
+            continue
+        bid = int(name.split("=", 1)[1])
+        if before is not None and bid >= before:
+            continue
+        attempts = sorted(a.getPath().getName() for a in fs.listStatus(st.getPath())
+                          if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if attempts:
+            chosen.append((bid, f"{path.rstrip('/')}/{name}/{attempts[0]}"))
+    return [c for _, c in sorted(chosen)]
 
 
 def read_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The table at ``path`` (optionally only batches before ``before``), or None if absent."""
-    if not path_exists(spark, path):
+    """The table at ``path`` (optionally only batches before ``before``), or None if it has no rows yet."""
+    folders = finished_batches(spark, path, before)
+    if not folders:
         return None
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.option("basePath", path).parquet(*folders)
     except AnalysisException:
-        # A folder without data files yet (only empty batches were written).
+        # Only empty batches were written so far.
         return None
-    if before is not None:
-        df = df.where(F.col(BATCH_COL) < before)
-    return df
+    return df.drop(ATTEMPT_COL).withColumn(BATCH_COL, F.col(BATCH_COL).cast("bigint"))

@@ -131,8 +131,15 @@ def _write_aggregates(spark, new: DataFrame, batch_id: int, out: Layout, gap: ti
     write_batch(g.withColumn("grain", grain).drop("gid"), out.path("rollups"), batch_id, ["grain"])
 
 
+def _table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    table = read_table(spark, Layout(out_root).path(name))
+    if table is None:
+        raise FileNotFoundError(f"nothing loaded yet under {out_root}")
+    return table
+
+
 def _rollup(spark: SparkSession, out_root: str, grain: str) -> DataFrame:
-    return spark.read.parquet(Layout(out_root).path("rollups")).where(F.col("grain") == grain)
+    return _table(spark, out_root, "rollups").where(F.col("grain") == grain)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint_dir: str,
@@ -150,13 +157,13 @@ def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint
 
 def clean_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The clean event table (partitioned by event date) loaded so far."""
-    ev = spark.read.parquet(Layout(out_root).path("events"))
+    ev = _table(spark, out_root, "events")
     return ev.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, out_root: str) -> DataFrame:
     """Failing events loaded so far, with their reason."""
-    ev = spark.read.parquet(Layout(out_root).path("events"))
+    ev = _table(spark, out_root, "events")
     return ev.where(F.col("outcome") == "quarantine").select("event_id", "reason", "event_type", "batch")
 
 

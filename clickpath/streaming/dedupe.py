@@ -35,4 +35,7 @@ def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
 
 
 def deduped_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(*RAW_COLUMNS)
+    table = read_table(spark, out_dir)
+    if table is None:
+        raise FileNotFoundError(f"nothing emitted yet under {out_dir}")
+    return table.select(*RAW_COLUMNS)

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickpath.operators import feed as feed_op
 from clickpath.schemas import PURCHASE_FEED
-from clickpath.streaming.batches import BATCH_COL, write_batch
+from clickpath.sources import versions
+from clickpath.streaming.batches import BATCH_COL, read_table, write_batch
 
 
 def feed_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -45,11 +46,14 @@ def start_upsert(spark: SparkSession, source_dir: str, out_root: str, checkpoint
 
 def current_purchases(spark: SparkSession, base: DataFrame, out_root: str) -> DataFrame:
     """The purchase table with every loaded feed record applied."""
-    records = spark.read.parquet(f"{out_root}/records").drop(BATCH_COL)
-    return feed_op.upsert_purchases(base, records)
+    records = read_table(spark, f"{out_root}/records")
+    if records is None:
+        return feed_op.upsert_purchases(base, base.sparkSession.createDataFrame([], feed_op.RECORD_SCHEMA))
+    return feed_op.upsert_purchases(base, records.drop(BATCH_COL))
 
 
 def compact(spark: SparkSession, base: DataFrame, out_root: str, snapshot_dir: str) -> DataFrame:
-    """Write the merged state as a new snapshot and return it read back."""
-    current_purchases(spark, base, out_root).write.mode("overwrite").parquet(snapshot_dir)
-    return spark.read.parquet(snapshot_dir)
+    """Write the merged state as a new snapshot version of ``snapshot_dir`` and return it."""
+    path = versions.new_version(snapshot_dir)
+    current_purchases(spark, base, out_root).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickpath.operators import chunking
 from clickpath.plans import csv_jobs
-from clickpath.sources import csv_text
+from clickpath.sources import csv_text, versions
 from compare import assert_same
 
 CASES = {
@@ -50,16 +50,17 @@ def test_written_chunks(spark, tmp_path):
     lines = _lines(spark, 25000, header="a/b,c&d").repartition(8)
     dst = str(tmp_path / "chunks")
     chunks = chunking.assign_chunks(lines)
-    chunking.write_chunks(lines, chunks, dst)
-    # A smaller rerun leaves no stale chunk behind.
+    first = chunking.write_chunks(lines, chunks, dst)
+    # A smaller rerun replaces what readers see: its version holds no stale chunk.
     small = _lines(spark, 100, header="a/b,c&d")
-    chunking.write_chunks(small, chunking.assign_chunks(small), dst)
-    files = sorted(glob.glob(os.path.join(dst, "file_id=7", "chunk=*", "part-*")))
-    assert len(files) == 1
-    chunking.write_chunks(lines, chunks, dst)
+    second = chunking.write_chunks(small, chunking.assign_chunks(small), dst)
+    assert versions.latest_version(spark, dst) == second
+    assert len(glob.glob(os.path.join(second, "file_id=7", "chunk=*", "part-*"))) == 1
+    assert len(glob.glob(os.path.join(first, "file_id=7", "chunk=*", "part-*"))) == 3
+    third = chunking.write_chunks(lines, chunks, dst)
     seen = []
     for c in range(3):
-        [f] = glob.glob(os.path.join(dst, "file_id=7", f"chunk={c}", "part-*"))
+        [f] = glob.glob(os.path.join(third, "file_id=7", f"chunk={c}", "part-*"))
         text = open(f).read().split("\n")[:-1]
         assert text[0] == "a/b,c&d"
         seen.extend(text[1:])
@@ -82,23 +83,27 @@ def test_header_only_and_blank(spark):
 
 
 def test_shards_layout(spark, sf01, tmp_path):
+    from clickpath.sources import csv_files
     root = str(tmp_path / "out")
     os.makedirs(os.path.join(root, "other_table"))
     open(os.path.join(root, "other_table", "keep.txt"), "w").write("x")
     back = csv_jobs.write_csv_shards(spark, sf01, root=root)
     src = spark.read.parquet(os.path.join(sf01, "user_purchases.parquet"))
     assert back.count() == src.count()
+    version = versions.latest_version(spark, os.path.join(root, "user_purchases"))
     batches = {r.batch for r in src.select("batch").distinct().collect()}
     for b in batches:
-        files = glob.glob(os.path.join(root, "user_purchases", f"batch={b}", "*.csv.gz"))
+        files = glob.glob(os.path.join(version, f"batch={b}", "*.csv.gz"))
         assert len(files) == 1
         raw = gzip.open(files[0], "rb").read()
         assert raw.startswith(b"purchase_id,purchase_time,billing_cost,is_confirmed\r\n")
         assert b"\r\n" in raw and b"True" in raw
-    # A rerun over fewer batches leaves no stale shard; the sibling stays.
-    from clickpath.sources import csv_files
-    csv_files.write_purchase_shards(src.where(F.col("batch") == min(batches)), root)
-    assert len(glob.glob(os.path.join(root, "user_purchases", "batch=*"))) == 1
+    # A rerun over fewer batches leaves no stale shard in what readers see; the sibling stays.
+    table = os.path.join(root, "user_purchases")
+    newest = csv_files.write_purchase_shards(src.where(F.col("batch") == min(batches)), root)
+    assert versions.latest_version(spark, table) == newest
+    assert len(glob.glob(os.path.join(newest, "batch=*"))) == 1
+    assert csv_files.read_purchase_shards(spark, table).select("batch").distinct().count() == 1
     assert os.path.exists(os.path.join(root, "other_table", "keep.txt"))
 
 
