@@ -30,7 +30,10 @@ def generate_purchases(spark: SparkSession, size: int = 10000, batch_size: int =
     """
     start = end - dt.timedelta(days=days)
     span = days * 86400
-    rows = spark.range(size)
+    # One range slice per batch when the sizes align: each task then holds exactly one batch,
+    # so writers of one file per batch need no shuffle.
+    slices = size // batch_size if size % batch_size == 0 and size >= batch_size else None
+    rows = spark.range(0, size, 1, slices)
     secs = draw(seed, "time", 0, span - 1, "id")
     return rows.select(
         uid(seed, "purchase_id", "id").alias("purchase_id"),

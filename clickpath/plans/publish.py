@@ -18,7 +18,9 @@ def publish_dataset(spark: SparkSession, root: str, batches: int = 50, batch_siz
     without caching them.
     """
     p = generator.generate_purchases(spark, size=batches * batch_size, batch_size=batch_size, seed=seed)
-    purchases_dir = csv_files.write_purchase_shards(p, root)
+    # Generation puts each batch in its own task and the session expansion is narrow,
+    # so both writes go straight from the generating tasks to their batch files.
+    purchases_dir = csv_files.write_purchase_shards(p, root, clustered=True)
     events = generator.generate_clickstream(p, seed=seed, unique_ids=True)
-    events_dir = export_clickstream(events, root)
+    events_dir = export_clickstream(events, root, clustered=True)
     return purchases_dir, events_dir

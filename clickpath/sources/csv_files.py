@@ -49,13 +49,15 @@ def text_bool(c: Column) -> Column:
     return F.when(c == "True", F.lit(True)).when(c == "False", F.lit(False))
 
 
-def write_shards(df: DataFrame, root: str, name: str, shard_col: str = "batch") -> str:
+def write_shards(df: DataFrame, root: str, name: str, shard_col: str = "batch", clustered: bool = False) -> str:
     """Publish a new version of table ``root/name``: one headered gzip CSV per ``shard_col`` value.
 
     Boolean columns are rendered as True/False and times with whole seconds;
     other columns keep their text form. The version replaces what readers of
     the table see (see ``versions``); nothing is deleted and sibling folders
-    are not touched. Returns the version folder.
+    are not touched. ``clustered`` states that every shard's rows already sit
+    in a single partition, which skips the shuffle that gathers them.
+    Returns the version folder.
     """
     cols = []
     for f in df.schema.fields:
@@ -66,8 +68,9 @@ def write_shards(df: DataFrame, root: str, name: str, shard_col: str = "batch")
         else:
             cols.append(F.col(f.name))
     path = versions.new_version(f"{root.rstrip('/')}/{name}")
-    (df.select(*cols).repartition(shard_col)
-       .write.mode("errorifexists").options(**WRITE_OPTIONS)
+    out = df.select(*cols)
+    out = out if clustered else out.repartition(shard_col)
+    (out.write.mode("errorifexists").options(**WRITE_OPTIONS)
        .partitionBy(shard_col).csv(path))
     return path
 
@@ -84,9 +87,10 @@ def read_shards(spark: SparkSession, path: str, columns: list[str], shard_col: s
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
 
 
-def write_purchase_shards(purchases: DataFrame, root: str, name: str = "user_purchases") -> str:
+def write_purchase_shards(purchases: DataFrame, root: str, name: str = "user_purchases",
+                          clustered: bool = False) -> str:
     return write_shards(purchases.select("purchase_id", "purchase_time", "billing_cost", "is_confirmed", "batch"),
-                        root, name)
+                        root, name, clustered=clustered)
 
 
 def read_purchase_shards(spark: SparkSession, path: str) -> DataFrame:
