@@ -139,7 +139,10 @@ def ingest_events(raw: DataFrame, out_dir: str) -> str:
         F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
         F.when(ok, F.to_date("event_time")).alias("event_date"),
     )
-    (out.repartition("outcome", "event_date")
+    # Range partitioning on (outcome, date, id): balanced tasks that each cover a contiguous
+    # slice of one or two dates, so a day's rows are spread over many tasks and files
+    # (hash partitioning on the date alone would give each day a single task).
+    (out.repartitionByRange("outcome", "event_date", "event_id")
         .write.mode("errorifexists").partitionBy("outcome", "event_date").parquet(out_dir))
     return out_dir
 

@@ -53,15 +53,16 @@ def running_by_key(
 
     ``inclusive`` includes the current row; otherwise only earlier rows count.
     ``ts`` must be non-null on rows that pass ``where``. ``drop_repeats``
-    removes duplicate rows after the exchange (copies share key and time, so
-    they meet in one partition and no other shuffle is needed); ``where``
-    then filters the remaining rows.
+    removes duplicate rows first (a hash aggregate that combines copies
+    map-side); ``where`` filters rows after the exchange.
     """
     b = "__bucket"
+    if drop_repeats:
+        # Before the exchange: map-side partial aggregation collapses copies in each task,
+        # so even an event delivered a huge number of times never floods one partition.
+        df = df.dropDuplicates()
     with_b = df.withColumn(b, F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)))
     parts = with_b.repartition(*key, b)
-    if drop_repeats:
-        parts = parts.dropDuplicates()
     if where is not None:
         parts = parts.where(where)
     for i, v in enumerate(values):

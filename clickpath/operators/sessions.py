@@ -25,8 +25,8 @@ def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     ``events`` are typed events; when they carry a validation ``reason`` only
     rows without one are used. Events before a user's first app_open belong
     to no session and are dropped. With ``drop_repeats`` repeated deliveries
-    are removed after the (user, bucket) exchange, so the de-duplication needs
-    no shuffle of its own; pass False for an already de-duplicated table.
+    are removed first (combined map-side); pass False for an already
+    de-duplicated table such as the clean event table.
     """
     ev = events.withColumn("rank", funnel_rank(F.col("event_type")))
     valid = F.col("reason").isNull() if "reason" in events.columns else None

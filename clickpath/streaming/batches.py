@@ -34,11 +34,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
     """Write this attempt of batch ``batch_id`` to its own folder of the table at ``path``.
 
-    Rows are hash-partitioned on the partition columns first, so each
-    partition of the batch is written by one task as one file.
+    Rows are range-partitioned on the partition columns plus a row hash: tasks
+    get balanced contiguous slices, so a date holding most of a batch is
+    written by several tasks while the file count stays near the task count.
     """
     parts = list(partition_cols or [])
-    out = df.repartition(*parts) if parts else df.coalesce(1)
+    if parts:
+        h = "__row_hash"
+        out = df.withColumn(h, F.xxhash64(*[F.col(c) for c in df.columns])) \
+            .repartitionByRange(*parts, h).drop(h)
+    else:
+        out = df
     target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}"
     out.write.mode("errorifexists").partitionBy(*parts).parquet(target)
 
