@@ -31,12 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> str:
     """Write this attempt of batch ``batch_id`` to its own folder of the table at ``path``.
 
     Rows are range-partitioned on the partition columns plus a row hash: tasks
     get balanced contiguous slices, so a date holding most of a batch is
     written by several tasks while the file count stays near the task count.
+    Returns the attempt folder, so later steps of the batch can read exactly
+    what was written.
     """
     parts = list(partition_cols or [])
     if parts:
@@ -47,6 +49,29 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[st
         out = df
     target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}"
     out.write.mode("errorifexists").partitionBy(*parts).parquet(target)
+    return target
+
+
+# Most partition values a micro-batch may name for its static pruning filter.
+MAX_PRUNE_VALUES = 10_000
+
+
+def prune_to_batch(earlier: DataFrame, batch: DataFrame, column: str,
+                   limit: int = MAX_PRUNE_VALUES) -> DataFrame:
+    """Rows of ``earlier`` in the partitions that ``batch`` touches.
+
+    ``column`` is a partition column of ``earlier`` (a calendar date). Spark
+    does not prune a join's scan by a side without a filter, so the batch's
+    distinct values (a handful of dates; at most ``limit + 1`` rows reach the
+    driver) become a literal ``IN`` filter that the scan applies to its folder
+    listing: a batch reads only the history of its own dates, however long
+    the table grows. A batch spread over more than ``limit`` values keeps the
+    whole table as the join side.
+    """
+    values = [r[0] for r in batch.select(column).distinct().limit(limit + 1).collect()]
+    if len(values) > limit:
+        return earlier
+    return earlier.where(F.col(column).isin(values))
 
 
 def finished_batches(spark: SparkSession, path: str, before: int | None = None) -> list[str]:

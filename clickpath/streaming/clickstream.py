@@ -5,7 +5,8 @@ for every micro-batch:
 
 1. validates and decodes the rows, drops repeats inside the batch and, by an
    anti-join on (date, event id), those already loaded by earlier batches;
-   copies share their date, so the join prunes to the dates in the batch;
+   copies share their date, so the earlier rows are read only from the date
+   folders the batch touches (a static partition filter);
 2. writes the new rows to ``events/``: clean rows under ``outcome=clean``
    partitioned by event date, failing rows under ``outcome=quarantine`` with
    their reason;
@@ -32,7 +33,7 @@ from clickpath.functions.times import epoch_seconds, hour_start
 from clickpath.operators import cleaning
 from clickpath.operators.scan import Running, running_by_key
 from clickpath.schemas import APP_EVENTS, CLEAN_EVENT_COLUMNS
-from clickpath.streaming.batches import read_table, write_batch
+from clickpath.streaming.batches import prune_to_batch, read_table, write_batch
 
 SESSION_GAP = timedelta(minutes=30)
 LATENESS = timedelta(hours=1)
@@ -80,18 +81,21 @@ def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layou
         "event_time", "campaign_id", "channel_id", "purchase_id", "batch", "received_at", "reason",
         F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
         F.coalesce(F.when(ok, F.to_date("event_time")), F.to_date("received_at")).alias("part_date"),
-    )
-    prev = read_table(spark, out.path("events"), before=batch_id)
-    if prev is not None:
-        rows = rows.join(prev.select("part_date", "event_id"), ["part_date", "event_id"], "left_anti")
-    rows = rows.persist()
+    ).persist()
     try:
-        write_batch(rows, out.path("events"), batch_id, ["outcome", "part_date"])
-        new = rows.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS) \
-            .withColumn("hour", hour_start(F.col("event_time")))
-        _write_aggregates(spark, new, batch_id, out, gap, lateness)
+        new = rows
+        prev = read_table(spark, out.path("events"), before=batch_id)
+        if prev is not None:
+            prev = prune_to_batch(prev.select("part_date", "event_id"), rows, "part_date")
+            new = rows.join(prev, ["part_date", "event_id"], "left_anti")
+        written = write_batch(new, out.path("events"), batch_id, ["outcome", "part_date"])
     finally:
         rows.unpersist()
+    # Aggregate what this attempt wrote: the batch's lineage ends at its own files.
+    loaded = spark.read.schema(new.schema).parquet(written)
+    clean = loaded.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS) \
+        .withColumn("hour", hour_start(F.col("event_time")))
+    _write_aggregates(spark, clean, batch_id, out, gap, lateness)
 
 
 # Grains of the per-batch rollup table, one grouping set each.

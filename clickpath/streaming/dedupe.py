@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpath.schemas import APP_EVENTS
-from clickpath.streaming.batches import read_table, write_batch
+from clickpath.streaming.batches import prune_to_batch, read_table, write_batch
 from clickpath.streaming.clickstream import event_stream
 
 RAW_COLUMNS = [f.name for f in APP_EVENTS.fields]
 
 
 def dedupe_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out_dir: str) -> None:
-    rows = raw.dropDuplicates().withColumn("received_date", F.to_date("received_at"))
-    prev = read_table(spark, out_dir, before=batch_id)
-    if prev is not None:
-        rows = rows.join(prev.select("received_date", "event_id"), ["received_date", "event_id"], "left_anti")
-    write_batch(rows, out_dir, batch_id, ["received_date"])
+    rows = raw.dropDuplicates().withColumn("received_date", F.to_date("received_at")).persist()
+    try:
+        new = rows
+        prev = read_table(spark, out_dir, before=batch_id)
+        if prev is not None:
+            prev = prune_to_batch(prev.select("received_date", "event_id"), rows, "received_date")
+            new = rows.join(prev, ["received_date", "event_id"], "left_anti")
+        write_batch(new, out_dir, batch_id, ["received_date"])
+    finally:
+        rows.unpersist()
 
 
 def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

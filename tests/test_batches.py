@@ -1,11 +1,12 @@
-"""Micro-batch attempts: replays are read once, unfinished attempts are ignored."""
+"""Micro-batch attempts: replays are read once, unfinished attempts are ignored; history pruning."""
 
 from __future__ import annotations
 
 import glob
 import os
+import re
 
-from clickpath.streaming.batches import finished_batches, read_table, write_batch
+from clickpath.streaming.batches import finished_batches, prune_to_batch, read_table, write_batch
 
 
 def test_replayed_and_cut_off_attempts(spark, tmp_path):
@@ -25,3 +26,17 @@ def test_replayed_and_cut_off_attempts(spark, tmp_path):
     assert got == list(range(8))
     assert sorted(r.id for r in read_table(spark, table, before=1).collect()) == list(range(5))
     assert read_table(spark, str(tmp_path / "missing")) is None
+
+
+def test_prune_to_batch_reads_only_the_batch_dates(spark, tmp_path):
+    table = str(tmp_path / "t")
+    earlier = spark.range(30).selectExpr("id", "date_add(DATE'2021-01-01', CAST(id % 10 AS INT)) AS d")
+    write_batch(earlier, table, 0, ["d"])
+    batch = spark.createDataFrame([(1, "2021-01-03"), (2, "2021-01-03"), (3, "2021-01-07")],
+                                  "id long, d string").selectExpr("id", "CAST(d AS DATE) AS d")
+    pruned = prune_to_batch(read_table(spark, table), batch, "d")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\bd#\d+ IN \(", plan), plan
+    assert sorted(r.id for r in pruned.collect()) == [2, 6, 12, 16, 22, 26]
+    # More distinct values than the limit: the whole table stays the join side.
+    assert pruned.count() < prune_to_batch(read_table(spark, table), earlier, "d", limit=3).count()
