@@ -6,11 +6,14 @@ import glob
 import gzip
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clickpath.plans.csv_jobs import read_clickstream_export
-from clickpath.plans.publish import publish_dataset
+from clickpath.plans.publish import PUBLISH_PURCHASES_SQL, publish_dataset, publish_purchases
 from clickpath.sources.csv_files import read_purchase_shards
+from compare import assert_same
 
 
 def test_publish_pairs_shards(spark, tmp_path):
@@ -27,3 +30,14 @@ def test_publish_pairs_shards(spark, tmp_path):
         p.select("purchase_id", F.col("batch").alias("pbatch")), "purchase_id")
     assert linked.count() == 2000
     assert linked.where(F.col("batch") != F.col("pbatch")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publish_purchase_table_matches_sql(spark, tmp_path, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = publish_purchases(spark, data_dir, str(tmp_path))
+    assert_same(got, data_dir, PUBLISH_PURCHASES_SQL)
+    batches = {r.batch for r in got.collect()}
+    for b in batches:
+        assert len(glob.glob(os.path.join(str(tmp_path), "user_purchases", "*", f"batch={b}", "*.csv.gz"))) == 1
+        assert len(glob.glob(os.path.join(str(tmp_path), "mobile_app_clickstream", "*", f"batch={b}", "*.csv.gz"))) == 1
