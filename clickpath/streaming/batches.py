@@ -1,11 +1,19 @@
 """Exactly-once micro-batch writes without deleting anything.
 
-Each attempt at writing micro-batch N goes to its own folder
-``<table>/batch_id=N/attempt=<id>/`` (Spark marks a finished write with
-``_SUCCESS``). Readers take, for every batch id, the first finished attempt
-by name. A batch replayed after a restart reads the same input offsets and
-the same earlier batches, so any finished attempt holds the same rows; an
-attempt cut off by a crash has no marker and is ignored.
+Two layouts, both keeping every attempt and reading one finished attempt per
+batch. A batch replayed after a restart reads the same input offsets and the
+same earlier batches, so any finished attempt holds the same rows; an attempt
+cut off by a crash has no marker and is ignored.
+
+- Batch-first (``write_batch`` / ``read_table``): each attempt at writing
+  micro-batch N goes to its own folder ``<table>/batch_id=N/attempt=<id>/``,
+  marked finished by Spark's ``_SUCCESS``. For small per-batch outputs that
+  are always read whole.
+- Date-first (``write_dated`` / ``read_dated``): rows go to
+  ``<table>/<date>=d/.../batch_id=N/attempt=<id>/`` and a finished attempt
+  leaves an empty marker file ``<table>/_committed/<N>-<id>``. A micro-batch
+  that needs the history of its own dates lists only those date folders and
+  one marker folder, so its cost does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -15,6 +23,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
@@ -52,26 +61,83 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[st
     return target
 
 
-# Most partition values a micro-batch may name for its static pruning filter.
-MAX_PRUNE_VALUES = 10_000
+# Most dates a micro-batch may name for reading only their history.
+MAX_BATCH_DATES = 10_000
+COMMITTED = "_committed"
 
 
-def prune_to_batch(earlier: DataFrame, batch: DataFrame, column: str,
-                   limit: int = MAX_PRUNE_VALUES) -> DataFrame:
-    """Rows of ``earlier`` in the partitions that ``batch`` touches.
+def batch_dates(batch: DataFrame, column: str, limit: int = MAX_BATCH_DATES) -> list | None:
+    """The distinct values of ``column`` in ``batch``, or None for more than ``limit``.
 
-    ``column`` is a partition column of ``earlier`` (a calendar date). Spark
-    does not prune a join's scan by a side without a filter, so the batch's
-    distinct values (a handful of dates; at most ``limit + 1`` rows reach the
-    driver) become a literal ``IN`` filter that the scan applies to its folder
-    listing: a batch reads only the history of its own dates, however long
-    the table grows. A batch spread over more than ``limit`` values keeps the
-    whole table as the join side.
+    Spark does not prune a join's scan by a side without a filter, so a
+    micro-batch names its dates itself: a handful of calendar days, and at
+    most ``limit + 1`` rows ever reach the driver.
     """
     values = [r[0] for r in batch.select(column).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        return earlier
-    return earlier.where(F.col(column).isin(values))
+    return None if len(values) > limit else sorted(values)
+
+
+def write_dated(df: DataFrame, path: str, batch_id: int, date_col: str,
+                partition_cols: list[str] | None = None) -> str:
+    """Append this attempt of batch ``batch_id`` to the date-first table at ``path``.
+
+    Rows are range-partitioned on the partition columns plus a row hash, so a
+    date holding most of a batch is written by several tasks. The marker is
+    written after Spark has committed the files. Returns the attempt id.
+    """
+    parts = [date_col, *(partition_cols or [])]
+    attempt = f"a{uuid.uuid4().hex}"
+    h = "__row_hash"
+    out = (df.withColumn(h, F.xxhash64(*[F.col(c) for c in df.columns]))
+           .repartitionByRange(*parts, h).drop(h)
+           .withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+           .withColumn(ATTEMPT_COL, F.lit(attempt)))
+    out.write.mode("append").partitionBy(*parts, BATCH_COL, ATTEMPT_COL).parquet(path)
+    spark = df.sparkSession
+    jvm, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}/{batch_id:020d}-{attempt}")
+    fs.create(p, False).close()
+    return attempt
+
+
+def committed_attempts(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """One finished attempt per batch id (the first by name), from one folder listing."""
+    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}")
+    if not fs.exists(p):
+        return []
+    first: dict[int, str] = {}
+    for st in fs.listStatus(p):
+        bid_text, attempt = st.getPath().getName().split("-", 1)
+        bid = int(bid_text)
+        if before is not None and bid >= before:
+            continue
+        if bid not in first or attempt < first[bid]:
+            first[bid] = attempt
+    return [first[b] for b in sorted(first)]
+
+
+def read_dated(spark: SparkSession, path: str, schema: T.StructType, date_col: str,
+               dates: list | None = None, before: int | None = None,
+               attempts: list[str] | None = None) -> DataFrame | None:
+    """Rows of the date-first table at ``path``, or None when there are none yet.
+
+    ``schema`` holds the written columns, partition columns included.
+    ``dates`` restricts the read (and its folder listing) to those date
+    folders; ``before`` to batches before that id; ``attempts`` to the given
+    attempts instead of the committed ones.
+    """
+    chosen = attempts if attempts is not None else committed_attempts(spark, path, before)
+    if not chosen or dates == []:
+        return None
+    root = path.rstrip("/")
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType()),
+                                               T.StructField(ATTEMPT_COL, T.StringType())])
+    source = root if dates is None else f"{root}/{date_col}={{{','.join(str(d) for d in dates)}}}"
+    try:
+        df = spark.read.schema(full).option("basePath", root).parquet(source)
+    except AnalysisException:
+        # None of the dates has a folder yet.
+        return None
+    return df.where(F.col(ATTEMPT_COL).isin(chosen)).drop(ATTEMPT_COL)
 
 
 def finished_batches(spark: SparkSession, path: str, before: int | None = None) -> list[str]:

@@ -5,11 +5,11 @@ for every micro-batch:
 
 1. validates and decodes the rows, drops repeats inside the batch and, by an
    anti-join on (date, event id), those already loaded by earlier batches;
-   copies share their date, so the earlier rows are read only from the date
-   folders the batch touches (a static partition filter);
-2. writes the new rows to ``events/``: clean rows under ``outcome=clean``
-   partitioned by event date, failing rows under ``outcome=quarantine`` with
-   their reason;
+   copies share their date, so the earlier rows are listed and read only from
+   the date folders the batch touches;
+2. appends the new rows to the date-first ``events/`` table: clean rows
+   under ``outcome=clean`` by event date, failing rows under
+   ``outcome=quarantine`` with their reason;
 3. writes per-batch partial aggregates of the new clean rows, all from one
    grouping-sets aggregation into one ``rollups`` table: app opens per hour,
    campaign and channel; opens and purchases per hour; activity fragments per
@@ -27,13 +27,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpath.functions.times import epoch_seconds, hour_start
 from clickpath.operators import cleaning
 from clickpath.operators.scan import Running, running_by_key
 from clickpath.schemas import APP_EVENTS, CLEAN_EVENT_COLUMNS
-from clickpath.streaming.batches import prune_to_batch, read_table, write_batch
+from clickpath.streaming.batches import batch_dates, read_dated, read_table, write_batch, write_dated
 
 SESSION_GAP = timedelta(minutes=30)
 LATENESS = timedelta(hours=1)
@@ -63,39 +64,49 @@ def _watermark_before(spark: SparkSession, out: Layout, batch_id: int):
     return prog.where(F.col("grain") == "progress").agg(F.max("last_time")).first()[0]
 
 
-def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layout,
-                  gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS) -> None:
-    """Load one micro-batch; safe to run again for the same batch id.
-
-    Clean and quarantined rows go to one ``events`` table partitioned by
-    outcome and date (the event date, or the arrival date for rows without a
-    usable time). Copies share that date, so the anti-join against earlier
-    batches reads only the dates present in this batch.
-    """
+def _loaded_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows validated and decoded, repeats inside the batch removed, with outcome and date."""
     c = cleaning.typed(cleaning.classify(raw.withColumn("raw_event_type", F.col("event_type"))),
                        keep=("raw_event_type",)).dropDuplicates()
     ok = F.col("reason").isNull()
-    rows = c.select(
+    return c.select(
         "event_id", "user_id",
         F.when(ok, F.col("event_type")).otherwise(F.col("raw_event_type")).alias("event_type"),
         "event_time", "campaign_id", "channel_id", "purchase_id", "batch", "received_at", "reason",
         F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
         F.coalesce(F.when(ok, F.to_date("event_time")), F.to_date("received_at")).alias("part_date"),
-    ).persist()
+    )
+
+
+def events_schema(spark: SparkSession) -> T.StructType:
+    """Columns of the events table (partition columns included)."""
+    return _loaded_rows(spark.createDataFrame([], APP_EVENTS)).schema
+
+
+def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layout,
+                  gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS) -> None:
+    """Load one micro-batch; safe to run again for the same batch id.
+
+    Clean and quarantined rows go to one date-first ``events`` table
+    partitioned by date (the event date, or the arrival date for rows without
+    a usable time) and outcome. Copies share that date, so the anti-join
+    against earlier batches lists and reads only the folders of the dates
+    present in this batch.
+    """
+    rows = _loaded_rows(raw).persist()
+    new = rows
     try:
-        new = rows
-        prev = read_table(spark, out.path("events"), before=batch_id)
+        dates = batch_dates(rows, "part_date")
+        prev = read_dated(spark, out.path("events"), rows.schema, "part_date", dates=dates, before=batch_id)
         if prev is not None:
-            prev = prune_to_batch(prev.select("part_date", "event_id"), rows, "part_date")
-            new = rows.join(prev, ["part_date", "event_id"], "left_anti")
-        written = write_batch(new, out.path("events"), batch_id, ["outcome", "part_date"])
+            new = rows.join(prev.select("part_date", "event_id"), ["part_date", "event_id"], "left_anti").persist()
+        write_dated(new, out.path("events"), batch_id, "part_date", ["outcome"])
+        clean = new.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS) \
+            .withColumn("hour", hour_start(F.col("event_time")))
+        _write_aggregates(spark, clean, batch_id, out, gap, lateness)
     finally:
+        new.unpersist()
         rows.unpersist()
-    # Aggregate what this attempt wrote: the batch's lineage ends at its own files.
-    loaded = spark.read.schema(new.schema).parquet(written)
-    clean = loaded.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS) \
-        .withColumn("hour", hour_start(F.col("event_time")))
-    _write_aggregates(spark, clean, batch_id, out, gap, lateness)
 
 
 # Grains of the per-batch rollup table, one grouping set each.
@@ -159,15 +170,22 @@ def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint
 
 # ------------------------------------------------------------------ views ----
 
+def _events(spark: SparkSession, out_root: str) -> DataFrame:
+    ev = read_dated(spark, Layout(out_root).path("events"), events_schema(spark), "part_date")
+    if ev is None:
+        raise FileNotFoundError(f"nothing loaded yet under {out_root}")
+    return ev
+
+
 def clean_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The clean event table (partitioned by event date) loaded so far."""
-    ev = _table(spark, out_root, "events")
+    ev = _events(spark, out_root)
     return ev.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, out_root: str) -> DataFrame:
     """Failing events loaded so far, with their reason."""
-    ev = _table(spark, out_root, "events")
+    ev = _events(spark, out_root)
     return ev.where(F.col("outcome") == "quarantine").select("event_id", "reason", "event_type", "batch")
 
 

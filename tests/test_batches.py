@@ -1,12 +1,15 @@
-"""Micro-batch attempts: replays are read once, unfinished attempts are ignored; history pruning."""
+"""Micro-batch attempts: replays are read once, unfinished attempts are ignored; date-first reads."""
 
 from __future__ import annotations
 
 import glob
 import os
-import re
+from datetime import date
 
-from clickpath.streaming.batches import finished_batches, prune_to_batch, read_table, write_batch
+from pyspark.sql import types as T
+
+from clickpath.streaming.batches import (batch_dates, committed_attempts, finished_batches, read_dated, read_table,
+                                         write_batch, write_dated)
 
 
 def test_replayed_and_cut_off_attempts(spark, tmp_path):
@@ -28,15 +31,30 @@ def test_replayed_and_cut_off_attempts(spark, tmp_path):
     assert read_table(spark, str(tmp_path / "missing")) is None
 
 
-def test_prune_to_batch_reads_only_the_batch_dates(spark, tmp_path):
+def test_date_first_table(spark, tmp_path):
     table = str(tmp_path / "t")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("d", T.DateType())])
     earlier = spark.range(30).selectExpr("id", "date_add(DATE'2021-01-01', CAST(id % 10 AS INT)) AS d")
-    write_batch(earlier, table, 0, ["d"])
+    first = write_dated(earlier, table, 0, "d")
+    write_dated(earlier, table, 0, "d")  # the same batch replayed after a restart
+    later = spark.range(30, 33).selectExpr("id", "DATE'2021-01-03' AS d")
+    write_dated(later, table, 1, "d")
+    # An attempt cut off before its marker: files but no commit.
+    spark.range(100, 103).selectExpr("id", "DATE'2021-01-03' AS d", "2L AS batch_id", "'a0' AS attempt") \
+        .write.mode("append").partitionBy("d", "batch_id", "attempt").parquet(table)
+    assert len(committed_attempts(spark, table)) == 2
+    assert sorted(r.id for r in read_dated(spark, table, schema, "d").collect()) == list(range(33))
+    assert sorted(r.id for r in read_dated(spark, table, schema, "d", before=1).collect()) == list(range(30))
+    # Only the named dates are listed and read.
     batch = spark.createDataFrame([(1, "2021-01-03"), (2, "2021-01-03"), (3, "2021-01-07")],
                                   "id long, d string").selectExpr("id", "CAST(d AS DATE) AS d")
-    pruned = prune_to_batch(read_table(spark, table), batch, "d")
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*\bd#\d+ IN \(", plan), plan
-    assert sorted(r.id for r in pruned.collect()) == [2, 6, 12, 16, 22, 26]
-    # More distinct values than the limit: the whole table stays the join side.
-    assert pruned.count() < prune_to_batch(read_table(spark, table), earlier, "d", limit=3).count()
+    dates = batch_dates(batch, "d")
+    assert [str(d) for d in dates] == ["2021-01-03", "2021-01-07"]
+    got = read_dated(spark, table, schema, "d", dates=dates)
+    assert sorted(r.id for r in got.collect()) == [2, 6, 12, 16, 22, 26, 30, 31, 32]
+    assert {str(r.d) for r in got.collect()} == {"2021-01-03", "2021-01-07"}
+    assert "2021-01-04" not in " ".join(got.inputFiles())
+    assert sorted(r.id for r in read_dated(spark, table, schema, "d", attempts=[first]).collect()) == list(range(30))
+    assert read_dated(spark, table, schema, "d", dates=[date(2030, 1, 1)]) is None
+    assert read_dated(spark, str(tmp_path / "missing"), schema, "d") is None
+    assert batch_dates(earlier, "d", limit=3) is None
