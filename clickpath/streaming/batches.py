@@ -99,6 +99,31 @@ def write_dated(df: DataFrame, path: str, batch_id: int, date_col: str,
     return attempt
 
 
+def write_mark(spark: SparkSession, folder: str, batch_id: int, value: int | None) -> None:
+    """Record one integer for batch ``batch_id`` as an empty file named after it.
+
+    The value rides in the file name, so finding the latest batch's value is
+    a single folder listing. Replayed attempts of a batch record the same value.
+    """
+    name = f"{batch_id:020d}-a{uuid.uuid4().hex}-{'none' if value is None else value}"
+    _, p, fs = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    fs.create(p, False).close()
+
+
+def latest_mark(spark: SparkSession, folder: str, before: int) -> int | None:
+    """The value recorded by the latest batch before ``before`` (None if none was)."""
+    _, p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    best = None
+    for st in fs.listStatus(p):
+        bid_text, attempt, value = st.getPath().getName().split("-", 2)
+        key = (int(bid_text), attempt)
+        if key[0] < before and (best is None or key[0] > best[0][0] or (key[0] == best[0][0] and attempt < best[0][1])):
+            best = (key, value)
+    return None if best is None or best[1] == "none" else int(best[1])
+
+
 def committed_attempts(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
     """One finished attempt per batch id (the first by name), from one folder listing."""
     _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}")

@@ -14,7 +14,9 @@ for every micro-batch:
    grouping-sets aggregation into one ``rollups`` table: app opens per hour,
    campaign and channel; opens and purchases per hour; activity fragments per
    user and gap-sized time bucket; hourly counts under a one-hour watermark
-   with the rows it drops; the latest event time (the watermark's progress).
+   with the rows it drops;
+4. records the latest event time loaded so far (the watermark's progress) in
+   a marker named after the batch, so the next batch finds it in one listing.
 
 Readers add the partial aggregates up, so late rows update their hour or
 session whenever they arrive, and nothing is kept in streaming state.
@@ -23,7 +25,7 @@ session whenever they arrive, and nothing is kept in streaming state.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,8 @@ from clickpath.functions.times import epoch_seconds, hour_start
 from clickpath.operators import cleaning
 from clickpath.operators.scan import Running, running_by_key
 from clickpath.schemas import APP_EVENTS, CLEAN_EVENT_COLUMNS
-from clickpath.streaming.batches import batch_dates, read_dated, read_table, write_batch, write_dated
+from clickpath.streaming.batches import (batch_dates, latest_mark, read_dated, read_table, write_batch, write_dated,
+                                         write_mark)
 
 SESSION_GAP = timedelta(minutes=30)
 LATENESS = timedelta(hours=1)
@@ -56,12 +59,18 @@ def event_stream(spark: SparkSession, source_dir: str, files_per_trigger: int =
             .parquet(source_dir))
 
 
-def _watermark_before(spark: SparkSession, out: Layout, batch_id: int):
-    """Latest event time loaded by earlier batches (one value, from the progress rows)."""
-    prog = read_table(spark, out.path("rollups"), before=batch_id)
-    if prog is None:
-        return None
-    return prog.where(F.col("grain") == "progress").agg(F.max("last_time")).first()[0]
+EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
+
+
+def _watermark_before(spark: SparkSession, out: Layout, batch_id: int) -> datetime | None:
+    """Latest event time loaded by earlier batches.
+
+    Every batch records the running maximum, so this is the latest batch's
+    record: one folder listing, however many batches came before.
+    """
+    micros = latest_mark(spark, out.path("_watermarks"), batch_id)
+    return None if micros is None else EPOCH + micros * MICROSECOND
 
 
 def _loaded_rows(raw: DataFrame) -> DataFrame:
@@ -115,7 +124,6 @@ GRAINS = {
     "hourly": ["hour"],
     "fragments": ["user_id", "bucket"],
     "watermarked": ["hour", "event_type"],
-    "progress": [],
 }
 _ROLLUP_COLUMNS = ["hour", "campaign_id", "channel_id", "user_id", "bucket", "event_type"]
 
@@ -144,6 +152,9 @@ def _write_aggregates(spark, new: DataFrame, batch_id: int, out: Layout, gap: ti
         gid = sum(1 << (n - 1 - i) for i, c in enumerate(_ROLLUP_COLUMNS) if c not in cols)
         grain = F.when(F.col("gid") == gid, F.lit(name)).otherwise(grain)
     write_batch(g.withColumn("grain", grain).drop("gid"), out.path("rollups"), batch_id, ["grain"])
+    top = new.agg(F.max("event_time")).first()[0]
+    latest = max([t for t in (wm, top) if t is not None], default=None)
+    write_mark(spark, out.path("_watermarks"), batch_id, None if latest is None else (latest - EPOCH) // MICROSECOND)
 
 
 def _table(spark: SparkSession, out_root: str, name: str) -> DataFrame:

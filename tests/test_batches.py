@@ -8,8 +8,8 @@ from datetime import date
 
 from pyspark.sql import types as T
 
-from clickpath.streaming.batches import (batch_dates, committed_attempts, finished_batches, read_dated, read_table,
-                                         write_batch, write_dated)
+from clickpath.streaming.batches import (batch_dates, committed_attempts, finished_batches, latest_mark, read_dated,
+                                         read_table, write_batch, write_dated, write_mark)
 
 
 def test_replayed_and_cut_off_attempts(spark, tmp_path):
@@ -58,3 +58,15 @@ def test_date_first_table(spark, tmp_path):
     assert read_dated(spark, table, schema, "d", dates=[date(2030, 1, 1)]) is None
     assert read_dated(spark, str(tmp_path / "missing"), schema, "d") is None
     assert batch_dates(earlier, "d", limit=3) is None
+
+
+def test_latest_mark(spark, tmp_path):
+    folder = str(tmp_path / "marks")
+    assert latest_mark(spark, folder, 5) is None
+    write_mark(spark, folder, 0, None)
+    write_mark(spark, folder, 1, 1500)
+    write_mark(spark, folder, 1, 1500)  # a replayed batch records the same value
+    write_mark(spark, folder, 2, 2500)
+    assert latest_mark(spark, folder, 1) is None
+    assert latest_mark(spark, folder, 2) == 1500
+    assert latest_mark(spark, folder, 3) == 2500
