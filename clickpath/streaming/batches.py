@@ -94,7 +94,7 @@ def write_dated(df: DataFrame, path: str, batch_id: int, date_col: str,
            .withColumn(ATTEMPT_COL, F.lit(attempt)))
     out.write.mode("append").partitionBy(*parts, BATCH_COL, ATTEMPT_COL).parquet(path)
     spark = df.sparkSession
-    jvm, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}/{batch_id:020d}-{attempt}")
+    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}/{batch_id:020d}-{attempt}")
     fs.create(p, False).close()
     return attempt
 
@@ -115,13 +115,16 @@ def latest_mark(spark: SparkSession, folder: str, before: int) -> int | None:
     _, p, fs = _fs(spark, folder)
     if not fs.exists(p):
         return None
-    best = None
+    marks = []
     for st in fs.listStatus(p):
         bid_text, attempt, value = st.getPath().getName().split("-", 2)
-        key = (int(bid_text), attempt)
-        if key[0] < before and (best is None or key[0] > best[0][0] or (key[0] == best[0][0] and attempt < best[0][1])):
-            best = (key, value)
-    return None if best is None or best[1] == "none" else int(best[1])
+        if int(bid_text) < before:
+            marks.append((-int(bid_text), attempt, value))
+    if not marks:
+        return None
+    # The latest batch first, then its first attempt by name.
+    value = min(marks)[2]
+    return None if value == "none" else int(value)
 
 
 def committed_attempts(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
