@@ -70,3 +70,21 @@ def test_latest_mark(spark, tmp_path):
     assert latest_mark(spark, folder, 1) is None
     assert latest_mark(spark, folder, 2) == 1500
     assert latest_mark(spark, folder, 3) == 2500
+
+
+def test_hot_date_is_written_by_several_tasks(spark, tmp_path):
+    table = str(tmp_path / "t")
+    # Nine rows in ten share one date: the range split on (date, row hash) still spreads that date.
+    rows = spark.range(200_000).selectExpr(
+        "id", "CASE WHEN id % 10 = 0 THEN DATE'2021-01-02' ELSE DATE'2021-01-01' END AS d")
+    # Small test data would otherwise be merged into one partition by adaptive execution.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        write_dated(rows, table, 0, "d")
+    finally:
+        spark.conf.unset(key)
+    hot = glob.glob(os.path.join(table, "d=2021-01-01", "batch_id=0", "attempt=*", "*.parquet"))
+    assert len(hot) >= 4
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("d", T.DateType())])
+    assert read_dated(spark, table, schema, "d").count() == 200_000
