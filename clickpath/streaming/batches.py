@@ -5,13 +5,15 @@ batch. A batch replayed after a restart reads the same input offsets and the
 same earlier batches, so any finished attempt holds the same rows; an attempt
 cut off by a crash has no marker and is ignored.
 
+Either way a finished attempt leaves an empty marker file
+``<table>/_committed/<N>-<id>``, written after Spark has committed the files,
+so the finished attempts of all batches are known from one folder listing.
+
 - Batch-first (``write_batch`` / ``read_table``): each attempt at writing
-  micro-batch N goes to its own folder ``<table>/batch_id=N/attempt=<id>/``,
-  marked finished by Spark's ``_SUCCESS``. For small per-batch outputs that
-  are always read whole.
+  micro-batch N goes to its own folder ``<table>/batch_id=N/attempt=<id>/``.
+  For per-batch outputs that are always read whole.
 - Date-first (``write_dated`` / ``read_dated``): rows go to
-  ``<table>/<date>=d/.../batch_id=N/attempt=<id>/`` and a finished attempt
-  leaves an empty marker file ``<table>/_committed/<N>-<id>``. A micro-batch
+  ``<table>/<date>=d/.../batch_id=N/attempt=<id>/``. A micro-batch
   that needs the history of its own dates lists only those date folders and
   one marker folder, so its cost does not grow with the number of batches.
 """
@@ -27,6 +29,8 @@ from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
+# Folder of empty marker files <batch id>-<attempt>, one per finished attempt.
+COMMITTED = "_committed"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,14 +60,37 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[st
             .repartitionByRange(*parts, h).drop(h)
     else:
         out = df
-    target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}"
+    attempt = uuid.uuid4().hex
+    target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}"
     out.write.mode("errorifexists").partitionBy(*parts).parquet(target)
+    _commit(df.sparkSession, path, batch_id, attempt)
     return target
 
 
+def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    """Mark an attempt finished; called only after Spark has committed its files."""
+    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}/{batch_id:020d}-{attempt}")
+    fs.create(p, False).close()
+
+
+def _first_attempts(spark: SparkSession, path: str, before: int | None) -> dict[int, str]:
+    """Batch id -> its first finished attempt by name, from one listing of the markers."""
+    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}")
+    if not fs.exists(p):
+        return {}
+    first: dict[int, str] = {}
+    for st in fs.listStatus(p):
+        bid_text, attempt = st.getPath().getName().split("-", 1)
+        bid = int(bid_text)
+        if before is not None and bid >= before:
+            continue
+        if bid not in first or attempt < first[bid]:
+            first[bid] = attempt
+    return first
+
+
 # Most dates a micro-batch may name for reading only their history.
 MAX_BATCH_DATES = 10_000
-COMMITTED = "_committed"
 
 
 def batch_dates(batch: DataFrame, column: str, limit: int = MAX_BATCH_DATES) -> list | None:
@@ -93,9 +120,7 @@ def write_dated(df: DataFrame, path: str, batch_id: int, date_col: str,
            .withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
            .withColumn(ATTEMPT_COL, F.lit(attempt)))
     out.write.mode("append").partitionBy(*parts, BATCH_COL, ATTEMPT_COL).parquet(path)
-    spark = df.sparkSession
-    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}/{batch_id:020d}-{attempt}")
-    fs.create(p, False).close()
+    _commit(df.sparkSession, path, batch_id, attempt)
     return attempt
 
 
@@ -128,18 +153,8 @@ def latest_mark(spark: SparkSession, folder: str, before: int) -> int | None:
 
 
 def committed_attempts(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
-    """One finished attempt per batch id (the first by name), from one folder listing."""
-    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}")
-    if not fs.exists(p):
-        return []
-    first: dict[int, str] = {}
-    for st in fs.listStatus(p):
-        bid_text, attempt = st.getPath().getName().split("-", 1)
-        bid = int(bid_text)
-        if before is not None and bid >= before:
-            continue
-        if bid not in first or attempt < first[bid]:
-            first[bid] = attempt
+    """One finished attempt per batch id (the first by name), in batch order."""
+    first = _first_attempts(spark, path, before)
     return [first[b] for b in sorted(first)]
 
 
@@ -169,23 +184,13 @@ def read_dated(spark: SparkSession, path: str, schema: T.StructType, date_col: s
 
 
 def finished_batches(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
-    """One finished attempt folder per batch id (the first by name), in batch order."""
-    jvm, p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    chosen = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not (st.isDirectory() and name.startswith(f"{BATCH_COL}=")):
-            continue
-        bid = int(name.split("=", 1)[1])
-        if before is not None and bid >= before:
-            continue
-        attempts = sorted(a.getPath().getName() for a in fs.listStatus(st.getPath())
-                          if a.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
-        if attempts:
-            chosen.append((bid, f"{path.rstrip('/')}/{name}/{attempts[0]}"))
-    return [c for _, c in sorted(chosen)]
+    """One finished attempt folder per batch id (the first by name), in batch order.
+
+    The folders come from the marker listing alone; no batch folder is listed.
+    """
+    first = _first_attempts(spark, path, before)
+    root = path.rstrip("/")
+    return [f"{root}/{BATCH_COL}={b}/{ATTEMPT_COL}={first[b]}" for b in sorted(first)]
 
 
 def read_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

@@ -19,7 +19,7 @@ def test_replayed_and_cut_off_attempts(spark, tmp_path):
     write_batch(df0, table, 0, ["part"])
     write_batch(df0, table, 0, ["part"])  # the same batch replayed after a restart
     write_batch(df1, table, 1, ["part"])
-    # An attempt cut off before it finished: data files but no _SUCCESS marker.
+    # An attempt cut off before it finished: data files but no commit marker.
     cut = os.path.join(table, "batch_id=2", "attempt=0000")
     spark.range(100, 103).selectExpr("id", "0 AS part").write.partitionBy("part").parquet(cut)
     os.remove(os.path.join(cut, "_SUCCESS"))
