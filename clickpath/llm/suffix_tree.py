@@ -21,9 +21,9 @@ import math
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -32,14 +32,14 @@ from pyspark.sql import functions as F
 from clickpath.llm.tables import map_rows, written
 
 DEPTH = 3
-LEAST_SHARE = 5e-7
+LEAST_SHARE = 2e-6
 LEAST_COUNT = 2  # a sequence seen once says nothing about what follows it
 TEST_PENALTY = 3.0
 PRIOR = 1.0
-BLOCK_ROWS = 5000
+TOKENS_AT_ONCE = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _TEXT_END = np.uint64(xxhash.xxh64_intdigest(b" "))  # no word is a space
-_BLOCK = "block long, doc_ids array<long>, lengths array<int>, codes binary, words array<string>, counts array<long>"
+_BLOCK = "block long, doc_ids array<long>, lengths array<int>, codes binary, words array<long>, counts array<int>"
 
 
 def _blocks(docs: DataFrame, folds: int, held: int) -> DataFrame:
@@ -50,22 +50,20 @@ def _blocks(docs: DataFrame, folds: int, held: int) -> DataFrame:
     schema = to_arrow_schema(_parse_datatype_string(_BLOCK))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, BLOCK_ROWS):
-                ids, texts = (c.slice(start, BLOCK_ROWS).to_pylist() for c in whole.columns)
-                known: dict[bytes, int] = {}
-                counts, codes = np.zeros(1 << 16, np.int64), []
-                for doc, text in zip(ids, texts):
-                    words = (text or "").encode().lower().split()
-                    codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
-                    if len(known) > len(counts):
-                        counts = np.concatenate([counts, np.zeros(2 * len(known) - len(counts), np.int64)])
-                    if not is_held(doc, folds, held):
-                        np.add.at(counts, codes[-1], 1)
-                packed = zlib.compress(np.concatenate(codes).tobytes(), 1)
-                row = [[uuid.uuid4().int >> 65], [ids], [[len(c) for c in codes]], [packed],
-                       [[w.decode() for w in known]], [counts[:len(known)]]]
-                yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
+        for batch in batches:
+            known: dict[bytes, int] = {}
+            counts, codes, ids = np.zeros(1 << 16, np.int32), [], batch.column(0).to_pylist()
+            for doc, text in zip(ids, batch.column(1)):
+                words = (text.as_py() or "").encode().lower().split()
+                codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
+                if len(known) > len(counts):
+                    counts = np.concatenate([counts, np.zeros(2 * len(known) - len(counts), np.int32)])
+                if not is_held(doc, folds, held):
+                    np.add.at(counts, codes[-1], 1)
+            packed = zlib.compress(np.concatenate(codes).tobytes(), 1)
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)).view(np.int64)
+            row = [[uuid.uuid4().int >> 65], [ids], [[len(c) for c in codes]], [packed], [hashes], [counts[:len(known)]]]
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
 
     return docs.mapInArrow(run, _BLOCK)
 
@@ -83,22 +81,25 @@ def _sequences(hashes: np.ndarray, lengths: list[int], most: int) -> list[np.nda
     place = np.concatenate([np.arange(n) for n in lengths]) if lengths else np.zeros(0, int)
     levels = [hashes]
     for size in range(2, most + 1):
-        longer = hashes.copy()
-        longer[1:] += levels[-1][:-1] * _STEP
-        longer ^= longer >> np.uint64(31)
+        longer = _extended(np.concatenate([np.zeros(1, np.uint64), levels[-1][:-1]]), hashes)
         longer[place < size - 1] = 0
         levels.append(longer)
     return levels
 
 
-def _tokens(codes: bytes, lengths: list[int], values: np.ndarray, end) -> np.ndarray:
-    """Each token's value, with ``end`` after every text."""
-    code = np.frombuffer(zlib.decompress(codes), np.int32)
-    return np.insert(values[code], np.cumsum(lengths), end) if lengths else values[code]
+def _texts(lengths: list[int], codes: bytes) -> Iterator[tuple[slice, list[int], np.ndarray]]:
+    """A block's texts, about ``TOKENS_AT_ONCE`` tokens at a time: which, their lengths and word numbers."""
+    code, ends = np.frombuffer(zlib.decompress(codes), np.int32), np.cumsum([0, *lengths])
+    first = 0
+    while first < len(lengths):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + TOKENS_AT_ONCE)) - 1)
+        yield slice(first, last), lengths[first:last], code[ends[first]:ends[last]]
+        first = last
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def _tokens(code: np.ndarray, lengths: list[int], values: np.ndarray, end) -> np.ndarray:
+    """Each token's value, with ``end`` after every text."""
+    return np.insert(values[code], np.cumsum(lengths), end)
 
 
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,59 +110,73 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, sorted_keys[at] == keys
 
 
+def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of the sequence ``context`` with ``word`` after it."""
+    longer = context * _STEP + word
+    return longer ^ (longer >> np.uint64(31))
+
+
 def _longer_sequences(blocks: DataFrame, size: int, frequent: np.ndarray, folds: int, held: int) -> DataFrame:
-    """(sequence, context, shorter, n) of training sequences of ``size`` words.
+    """(parts, n) of training sequences of ``size`` words whose both parts are in ``frequent``.
 
-    ``context`` lacks the last word and ``shorter`` the first; both must be in
-    ``frequent``, since a sequence cannot be more frequent than its parts.
+    A sequence cannot be more frequent than its parts: itself without the last
+    word, and without the first. ``parts`` holds their positions in ``frequent``,
+    that of the former in the upper 32 bits.
     """
     shared = blocks.sparkSession.sparkContext.broadcast(frequent)
 
     def count(cols: dict) -> dict:
-        parts = []
+        found = []
         for ids, lengths, codes, words in zip(*cols.values()):
-            ends = [n + 1 for n in lengths]
-            levels = _sequences(_tokens(codes, lengths, _hashes(words), _TEXT_END), ends, size)
-            train = np.repeat([not is_held(i, folds, held) for i in ids], ends)
-            context = np.concatenate([np.zeros(1, np.uint64), levels[-2][:-1]])
-            good = train & (levels[-1] != 0)
-            for part in (context, levels[-2]):
-                good[good] = _find(shared.value, part[good])[1]
-            keys, first, n = np.unique(levels[-1][good], return_index=True, return_counts=True)
-            parts.append((keys, context[good][first], levels[-2][good][first], n))
-        joined = [np.concatenate(x) for x in zip(*parts)]
-        return dict(zip(("sequence", "context", "shorter", "n"), [x.view(np.int64) for x in joined]))
-
-    found = map_rows(blocks.select("doc_ids", "lengths", "codes", "words"), count,
-                     "sequence long, context long, shorter long, n long", batch=1)
-    return found.groupBy("sequence", "context", "shorter").agg(F.sum("n").alias("n"))
-
-
-def grow_level(found: pd.DataFrame, below: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[tuple, tuple]:
-    """Test the contexts of one level.
-
-    ``found`` has the level's frequent sequences and ``below`` the sorted hashes,
-    counts and probabilities (of the last word after the others) of the level
-    below. Returns the same for this level, and what the tree keeps: sorted
-    contexts with the log10 factor for words without an entry, and sorted
-    sequences with their log10 probability.
+            hashes = np.array(words, np.int64).view(np.uint64)
+            for which, some, code in _texts(lengths, codes):
+                ends = [n + 1 for n in some]
+                at, good = _find(shared.value, _sequences(_tokens(code, some, hashes, _TEXT_END), ends, size - 1)[-1])
+                starts = np.cumsum(ends)[:-1]
+                train = np.repeat([not is_held(i, folds, held) for i in ids[which]], ends)
+                good &= train
+                pair = good[1:] & good[:-1]
+                pair[starts - 1] = False  # the next text begins
+                found.append(np.unique((at[:-1][pair].astype(np.int64) << 32) | at[1:][pair], return_counts=True))
+        keys, n = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+        keys, inverse = np.unique(keys, return_inverse=True)
+        return {"parts": keys, "n": np.bincount(inverse, n, len(keys)).astype(np.int64)}
+
+    found = map_rows(blocks.select("doc_ids", "lengths", "codes", "words"), count, "parts long, n int", batch=1)
+    return found.groupBy("parts").agg(F.sum("n").alias("n"))
+
+
+class Level(NamedTuple):
+    """Frequent sequences of one length, sorted by hash."""
+
+    sequence: np.ndarray
+    last: np.ndarray  # hash of the last word
+    n: np.ndarray
+    share: np.ndarray  # probability of the last word after the others
+
+
+def grow_level(parts: np.ndarray, n: np.ndarray, below: Level) -> tuple[Level, tuple[np.ndarray, ...]]:
+    """Test the contexts of one level, from its frequent sequences and the level below.
+
+    Returns the level, and what the tree keeps of it: sorted contexts with the
+    log10 factor for words without an entry, and sorted sequences with their
+    log10 probability.
     """
-    found = found.assign(**{c: found[c].to_numpy(np.int64).view(np.uint64) for c in ("sequence", "context", "shorter")})
-    found = found.sort_values("context", ignore_index=True)
-    n = found["n"].to_numpy(float)
-    contexts, start, inverse = np.unique(found["context"].to_numpy(), return_index=True, return_inverse=True)
-    total = below[1][_find(below[0], contexts)[0]].astype(float)
-    before = below[2][_find(below[0], found["shorter"].to_numpy())[0]]
-    sums = lambda x: np.add.reduceat(x, start) if len(x) else x
+    order = np.argsort(parts)
+    context, shorter, n = parts[order] >> 32, parts[order] & 0xFFFFFFFF, n[order].astype(float)
+    contexts, start, inverse = np.unique(context, return_index=True, return_inverse=True)
+    total, before = below.n[contexts].astype(float), below.share[shorter]
+    sums = lambda x: np.add.reduceat(x, start)
     left, left_before = np.maximum(total - sums(n), 0), np.maximum(1 - sums(before), 1e-12)
     gain = sums(n * np.log(n / total[inverse] / before)) + left * np.log(np.maximum(left / total, 1e-300) / left_before)
     keep = gain > TEST_PENALTY * sums(np.ones(len(n))) + np.log(total + 1)
     mixed = (n + PRIOR * before) / (total[inverse] + PRIOR)
-    factor = np.maximum(1 - sums(mixed), 1e-12) / left_before
-    order = np.argsort(found["sequence"].to_numpy())
-    level = found["sequence"].to_numpy()[order], found["n"].to_numpy()[order], np.where(keep[inverse], mixed, before)[order]
-    entries = order[keep[inverse][order]]
-    return level, (contexts[keep], np.log10(factor[keep]), found["sequence"].to_numpy()[entries], np.log10(mixed[entries]))
+    factor = np.log10(np.maximum(1 - sums(mixed), 1e-12) / left_before)
+    sequence, kept = _extended(below.sequence[context], below.last[shorter]), keep[inverse]
+    by_hash, named = np.argsort(sequence), np.argsort(below.sequence[contexts[keep]])
+    level = Level(*(x[by_hash] for x in (sequence, below.last[shorter], n, np.where(kept, mixed, before))))
+    entries = by_hash[kept[by_hash]]
+    return level, (below.sequence[contexts[keep]][named], factor[keep][named], sequence[entries], np.log10(mixed[entries]))
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folds: int = 7, held: int = 2,
@@ -193,15 +208,15 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     least = max(LEAST_COUNT, least_share * total)
 
     frequent = known.where(F.col("n") >= least).toPandas()  # at most 1 / least_share rows, like all levels
-    sequences = np.append(_hashes(frequent["word"].tolist()), _TEXT_END)
+    sequences = np.append(frequent["word"].to_numpy(np.int64).view(np.uint64), _TEXT_END)
     n = np.append(frequent["n"].to_numpy(np.int64), max(trained, 1))
-    order = np.argsort(sequences)
-    level, tree = (sequences[order], n[order], (1 - unseen) * n[order] / max(total, 1)), []
+    order, tree = np.argsort(sequences), []
+    level = Level(sequences[order], sequences[order], n[order], (1 - unseen) * n[order] / max(total, 1))
     for size in range(2, depth + 2):
-        found = _longer_sequences(blocks, size, level[0], folds, held).where(F.col("n") >= least).toPandas()
+        found = _longer_sequences(blocks, size, level.sequence, folds, held).where(F.col("n") >= least).toPandas()
         if found.empty:
             break
-        level, kept = grow_level(found, level)
+        level, kept = grow_level(found["parts"].to_numpy(), found["n"].to_numpy(), level)
         tree.append(kept)
     shared = spark.sparkContext.broadcast(tree)
 
@@ -214,21 +229,23 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     def total_up(cols: dict) -> dict:
         out = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}
         for _, lengths, codes, words, n in zip(*cols.values()):
-            ends = [k + 1 for k in lengths]
-            seen = _tokens(codes, lengths, np.array(n or [], np.float64), trained)
-            score = np.log10(np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen))
-            levels = _sequences(_tokens(codes, lengths, _hashes(words), _TEXT_END), ends, len(shared.value) + 1)
-            for size, (contexts, factor, sequences, value) in enumerate(shared.value, start=1):
-                context = np.concatenate([np.zeros(1, np.uint64), levels[size - 1][:-1]])
-                at, kept = _find(contexts, context)
-                kept &= levels[size] != 0
-                score[kept] += factor[at[kept]]
-                at, known = _find(sequences, levels[size][kept])
-                score[np.flatnonzero(kept)[known]] = value[at[known]]
-            first = np.cumsum([0, *ends[:-1]])
-            for name, values in (("n_tokens", np.ones(len(seen), np.int64)), ("n_known", (seen > 0).astype(np.int64)),
-                                 ("base_score", np.log10(seen + 1) - unit), ("score", score)):
-                out[name].append(np.add.reduceat(values, first))
+            hashes, n, sums = np.array(words, np.int64).view(np.uint64), np.array(n or [], np.float64), []
+            for _, some, code in _texts(lengths, codes):
+                ends = [k + 1 for k in some]
+                seen = _tokens(code, some, n, trained)
+                score = np.log10(np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen))
+                levels = _sequences(_tokens(code, some, hashes, _TEXT_END), ends, len(shared.value) + 1)
+                for size, (contexts, factor, sequences, value) in enumerate(shared.value, start=1):
+                    at, kept = _find(contexts, np.concatenate([np.zeros(1, np.uint64), levels[size - 1][:-1]]))
+                    kept &= levels[size] != 0
+                    score[kept] += factor[at[kept]]
+                    at, known = _find(sequences, levels[size][kept])
+                    score[np.flatnonzero(kept)[known]] = value[at[known]]
+                first = np.cumsum([0, *ends[:-1]])
+                sums.append([np.add.reduceat(x, first) for x in (
+                    np.ones(len(seen), np.int64), (seen > 0).astype(np.int64), np.log10(seen + 1) - unit, score)])
+            for name, parts in zip(out, zip(*sums)):
+                out[name].append(np.concatenate(parts))
         return {"doc_id": cols["doc_ids"], **out}
 
     rows = map_rows(joined, total_up, "doc_id array<long>, n_tokens array<long>, n_known array<long>, "
