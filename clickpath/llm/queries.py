@@ -59,7 +59,7 @@ def encode_corpus(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mixed corpus takes."""
-    mixed = mixing.mix_sources(read(spark, data_dir, "documents"))
+    mixed = mixing.mix_sources(read(spark, data_dir, "documents"), texts=False)
     taken = F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0))
     return mixed.groupBy(F.col("doc.doc_id").alias("doc_id"), "row", "size", "source_size", "target").agg(
         taken.alias("taken")).select("doc_id", "size", "source_size", "target", "taken")
