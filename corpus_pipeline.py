@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mixed corpus: a row for each piece of a document in a slot, under the document's id."""
     pieces = mixing.mix_sources(docs).where("slot is not null")
     changed = {"text": F.col("piece"), "n_chars": F.length("piece").cast("long")}
-    return pieces.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    return pieces.select(*[(changed[c] if c in changed else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
