@@ -62,7 +62,7 @@ def add_decoded(df: DataFrame, text: str = "attributes", prefix: str = "a_") ->
     d = d.select(
         "*",
         F.col("__parsed").alias(f"{prefix}parsed"),
-        F.when(F.col(raw["campaign_id"]).rlike(r"^\d{1,9}$"), F.col(raw["campaign_id"]).cast("int"))
+        F.when(F.col(raw["campaign_id"]).rlike(r"^\d+$"), F.col(raw["campaign_id"]).try_cast("int"))
         .alias(f"{prefix}campaign_id"),
         canonical_channel(F.col(raw["channel_id"])).alias(f"{prefix}channel_id"),
         F.when(purchase != F.lit(""), purchase).alias(f"{prefix}purchase_id"),

@@ -10,12 +10,9 @@ the input.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators.joins import broadcast_if_small
 from clickpath.sources import versions
 
 DEFAULT_ROWS = 10000
@@ -41,15 +38,16 @@ def chunk_manifest(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _norm(path: str) -> str:
-    if "://" in path:
-        return path.rstrip("/")
-    return os.path.abspath(path).rstrip("/")
+def _resolved(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, with scheme, as its file system states it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
 
 
-def holds(folder: str, path: str) -> bool:
-    """True when ``path`` is ``folder`` or lies below it."""
-    f, p = _norm(folder), _norm(path)
+def holds(spark: SparkSession, folder: str, path: str) -> bool:
+    """True when ``path`` is ``folder`` or lies below it, however the two are written."""
+    f, p = _resolved(spark, folder), _resolved(spark, path)
     return p == f or p.startswith(f + "/")
 
 
@@ -61,12 +59,12 @@ def write_chunks(lines: DataFrame, chunks: DataFrame, dst: str, src: str | None
     nothing is deleted. A destination that holds the source is refused.
     Returns the version folder.
     """
-    if src is not None and holds(dst, src):
+    if src is not None and holds(lines.sparkSession, dst, src):
         raise ValueError(f"destination {dst} holds the source {src}")
     out_dir = versions.new_version(dst)
     keys = chunks.select("file_id", "chunk").distinct()
     header_lines = lines.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("text"))
-    heads = keys.join(broadcast_if_small(header_lines), "file_id").select(
+    heads = keys.join(header_lines, "file_id").select(
         "file_id", "chunk", F.lit(1).cast("bigint").alias("ord"), "text")
     body = chunks.select("file_id", "chunk", F.col("line_no").alias("ord"), F.col("line").alias("text"))
     out = heads.unionByName(body).repartition("file_id", "chunk").sortWithinPartitions("file_id", "chunk", "ord")

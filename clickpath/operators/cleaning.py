@@ -147,14 +147,20 @@ def ingest_events(raw: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
+# Both outcomes of a load; declared, so that an outcome without rows reads as an empty table.
+LOADED_SCHEMA = ("event_id string, user_id string, event_type string, event_time timestamp_ntz, campaign_id int, "
+                 "channel_id string, purchase_id string, batch bigint, received_at timestamp_ntz, reason string, "
+                 "outcome string, event_date date")
+
+
 def read_clean_table(spark, out_dir: str) -> DataFrame:
     """The clean event table written by ``ingest_events`` (newest version of ``out_dir``)."""
     out_dir = versions.resolve(spark, out_dir)
-    return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=clean") \
+    return spark.read.schema(LOADED_SCHEMA).parquet(out_dir).where("outcome = 'clean'") \
         .select(*CLEAN_EVENT_COLUMNS)
 
 
 def read_quarantine_table(spark, out_dir: str) -> DataFrame:
     out_dir = versions.resolve(spark, out_dir)
-    return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=quarantine") \
+    return spark.read.schema(LOADED_SCHEMA).parquet(out_dir).where("outcome = 'quarantine'") \
         .select("event_id", "reason", "event_type", "batch")

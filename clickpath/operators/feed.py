@@ -17,16 +17,18 @@ from clickpath.sources import versions
 FEED_RECORD_COLUMNS = ["feed_id", "purchase_id", "purchase_time", "billing_cost", "is_confirmed", "received_at"]
 RECORD_SCHEMA = ("feed_id bigint, purchase_id string, purchase_time timestamp_ntz, billing_cost decimal(12,2), "
                  "is_confirmed boolean, received_at timestamp_ntz")
+# Both outcomes of a load; declared, so that an outcome without rows reads as an empty table.
+LOADED_SCHEMA = (RECORD_SCHEMA + ", raw_purchase_id string, raw_purchase_time string, raw_billing_cost string, "
+                 "raw_is_confirmed string, failed_column string, outcome string")
 STATE_COLUMNS = ["purchase_time", "billing_cost", "is_confirmed"]
 
 
-def normalize_purchases(raw: DataFrame, strict: bool = True) -> DataFrame:
+def normalize_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Typed purchase records, one per feed row.
 
-    With ``strict`` the load is all or nothing: one non-null time text that is
-    not a real time makes the whole result empty (the count of such rows is a
-    scalar subquery, evaluated once). Otherwise unreadable values become null
-    and every row is kept.
+    Values that cannot be read become null and every row is kept. With ``strict``
+    the load is all or nothing: a non-null time text that is not a real time
+    raises a ValueError before anything is returned.
     """
     t = ff.parse_time(F.col("purchase_time"))
     out = raw.select(
@@ -38,8 +40,9 @@ def normalize_purchases(raw: DataFrame, strict: bool = True) -> DataFrame:
         "received_at",
     )
     if strict:
-        malformed = raw.where(F.col("purchase_time").isNotNull() & t.isNull()).select(F.count(F.lit(1))).scalar()
-        out = out.where(malformed == 0)
+        bad = raw.where(F.col("purchase_time").isNotNull() & t.isNull()).select("feed_id", "purchase_time").first()
+        if bad is not None:
+            raise ValueError(f"feed row {bad['feed_id']} has no real purchase time: {bad['purchase_time']!r}")
     return out
 
 
@@ -88,12 +91,12 @@ def ingest_feed(raw: DataFrame, out_dir: str) -> str:
 
 def read_valid_records(spark, out_dir: str) -> DataFrame:
     out_dir = versions.resolve(spark, out_dir)
-    return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=valid").select(*FEED_RECORD_COLUMNS)
+    return spark.read.schema(LOADED_SCHEMA).parquet(out_dir).where("outcome = 'valid'").select(*FEED_RECORD_COLUMNS)
 
 
 def read_feed_quarantine(spark, out_dir: str) -> DataFrame:
     out_dir = versions.resolve(spark, out_dir)
-    return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=quarantine").select(
+    return spark.read.schema(LOADED_SCHEMA).parquet(out_dir).where("outcome = 'quarantine'").select(
         "feed_id", "raw_purchase_id", "raw_purchase_time", "raw_billing_cost", "raw_is_confirmed", "failed_column")
 
 

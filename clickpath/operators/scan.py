@@ -7,8 +7,8 @@ fraction of the whole table. Instead each key is cut into time buckets:
 
 1. rows are hash-partitioned on (key, bucket); the running value inside a
    bucket is an ordinary window over that small partition;
-2. a per-(key, bucket) summary (one row per bucket, pre-aggregated map-side)
-   carries the value across buckets with a window over the key. Its rows per
+2. a per-(key, bucket) summary (one row per bucket, aggregated map-side from the
+   rows before they are shuffled) carries the value across buckets with a window over the key. Its rows per
    key are bounded by the key's time span divided by the bucket width, not by
    the key's row count;
 3. the carried value is joined back on (key, bucket), which the rows are
@@ -53,20 +53,18 @@ def running_by_key(
 
     ``inclusive`` includes the current row; otherwise only earlier rows count.
     ``ts`` must be non-null on rows that pass ``where``. ``drop_repeats``
-    removes duplicate rows first (a hash aggregate that combines copies
-    map-side); ``where`` filters rows after the exchange.
+    removes duplicate rows, which meet in their bucket; ``where`` filters rows first.
     """
     b = "__bucket"
+    rows = df if where is None else df.where(where)
+    rows = rows.withColumn(b, F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)))
+    parts = rows.repartition(*key, b)
     if drop_repeats:
-        # Before the exchange: map-side partial aggregation collapses copies in each task,
-        # so even an event delivered a huge number of times never floods one partition.
-        df = df.dropDuplicates()
-    with_b = df.withColumn(b, F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)))
-    parts = with_b.repartition(*key, b)
-    if where is not None:
-        parts = parts.where(where)
-    for i, v in enumerate(values):
-        parts = parts.withColumn(f"__v{i}", v.expr)
+        parts = parts.dropDuplicates()  # equal rows share a bucket: no further exchange
+    valued = {f"__v{i}": v.expr for i, v in enumerate(values)}
+    # Copies change no first or last value, but they do change sums.
+    summed = parts if drop_repeats and any(v.kind == "sum" for v in values) else rows
+    summed, parts = summed.withColumns(valued), parts.withColumns(valued)
 
     ordering = F.struct(*[F.col(c) for c in [ts] + order])
     aggs = []
@@ -78,7 +76,7 @@ def running_by_key(
             aggs.append(F.min_by(c, F.when(c.isNotNull(), ordering)).alias(f"__s{i}"))
         else:
             aggs.append(F.sum(c).alias(f"__s{i}"))
-    summary = parts.groupBy(*key, b).agg(*aggs)
+    summary = summed.groupBy(*key, b).agg(*aggs)
 
     before = Window.partitionBy(*key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []

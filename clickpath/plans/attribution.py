@@ -87,12 +87,34 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.sum("touches").cast("bigint").alias("touches"))
 
 
-def markov_channel_attribution(spark: SparkSession, data_dir: str, max_paths: int = 0) -> DataFrame:
+def path_steps(sessions: DataFrame) -> DataFrame:
+    """(src, dst, n): how often each state follows another on the users' paths.
+
+    ``sessions`` has session_id, user_id, start_time, channel_id and ``conv``, true
+    for a session that converts.
+    """
+    s = sessions.withColumn("state", F.coalesce(F.col("channel_id"), F.lit("(none)")))
+    s = running_by_key(s, ["user_id"], "start_time", ["session_id"], [Running("prev", F.struct("state", "conv"))],
+                       inclusive=False)
+    goes_on = F.col("prev.state").isNotNull() & F.col("prev.conv").isNull()
+    steps = s.select(F.when(goes_on, F.col("prev.state")).otherwise(F.lit("(start)")).alias("src"),
+                     F.col("state").alias("dst"))
+    # The last session is a per-user max_by (partially aggregated), joined on its id.
+    last = s.groupBy("user_id").agg(F.max_by("session_id", F.struct("start_time", "session_id")).alias("session_id"))
+    last = last.select("session_id", F.lit(True).alias("is_last"))
+    ends = s.join(last, "session_id", "left").where(F.col("conv") | F.col("is_last")).select(
+        F.col("state").alias("src"),
+        F.when(F.col("conv"), F.lit("(conversion)")).otherwise(F.lit("(null)")).alias("dst"))
+    return steps.unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue credited to channels by removal effect in a first-order chain.
 
-    Each user's sessions, ordered by start, form a path of channel states; a
-    path ends in ``conversion`` when the user's sessions carry a confirmed,
-    attributed purchase, else in ``null``. Transition counts are aggregated on
+    Each user's sessions, ordered by start, form paths of channel states: a path
+    ends in ``conversion`` with a session that carries a confirmed, attributed
+    purchase, and the next session starts a new one; a user's last path ends in
+    ``null`` if it has no such session. Transition counts are aggregated on
     the cluster (bounded by the number of states squared). The removal effect
     of channel c is 1 - P(conversion without c) / P(conversion); the effects,
     normalised, split the total confirmed attributed revenue.
@@ -100,22 +122,7 @@ def markov_channel_attribution(spark: SparkSession, data_dir: str, max_paths: in
     s = all_sessions(spark, data_dir).select("session_id", "user_id", "start_time", "channel_id")
     a = attributed(spark, data_dir).where(F.col("is_confirmed")).select("session_id", "billing_cost")
     converted = a.groupBy("session_id").agg(F.lit(True).alias("conv"))
-    s = s.join(converted, "session_id", "left").withColumn(
-        "state", F.coalesce(F.col("channel_id"), F.lit("(none)")))
-    prev = F.struct(F.col("state").alias("state"))
-    s = running_by_key(s, ["user_id"], "start_time", ["session_id"], [Running("prev", prev)],
-                       inclusive=False)
-    steps = s.select(F.coalesce(F.col("prev.state"), F.lit("(start)")).alias("src"),
-                     F.col("state").alias("dst"), "conv", "user_id", "start_time", "session_id")
-    # The path ends after each converting session and after a user's last session;
-    # the last session is a per-user max_by (partially aggregated), joined on its id.
-    last = s.groupBy("user_id").agg(F.max_by("session_id", F.struct("start_time", "session_id")).alias("session_id"))
-    last = last.select("session_id", F.lit(True).alias("is_last"))
-    ends = s.join(last, "session_id", "left").where(F.col("conv") | F.col("is_last")).select(
-        F.col("state").alias("src"),
-        F.when(F.col("conv"), F.lit("(conversion)")).otherwise(F.lit("(null)")).alias("dst"))
-    edges = steps.select("src", "dst").unionByName(ends)
-    counts = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    counts = path_steps(s.join(converted, "session_id", "left"))
     revenue = a.agg(F.coalesce(F.sum("billing_cost"), F.lit(0)).cast("double").alias("r"))
     return removal_effects(spark, counts, revenue)
 

@@ -19,8 +19,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchase_feed")
 
 
-def normalize_purchases(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
-    """Typed purchases from the text feed; in strict mode a malformed time empties the result."""
+def normalize_purchases(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Typed purchases from the text feed; in strict mode a malformed time raises an error."""
     return feed_op.normalize_purchases(_feed(spark, data_dir), strict=strict)
 
 
@@ -104,16 +104,9 @@ merged AS (
          b.batch, l.feed_id AS last_feed_id
   FROM base b FULL OUTER JOIN latest l ON l.purchase_id = b.purchase_id)"""
 
-NORMALIZE_PURCHASES_LENIENT_SQL = f"""WITH {_PARSED.strip()}
-SELECT feed_id, pid AS purchase_id, ptime AS purchase_time, pcost AS billing_cost, pflag AS is_confirmed,
-       received_at FROM parsed"""
-
 NORMALIZE_PURCHASES_SQL = f"""WITH {_PARSED.strip()}
 SELECT feed_id, pid AS purchase_id, ptime AS purchase_time, pcost AS billing_cost, pflag AS is_confirmed,
-       received_at FROM parsed
-WHERE NOT EXISTS (SELECT 1 FROM purchase_feed f WHERE f.purchase_time IS NOT NULL AND NOT coalesce(
-  regexp_matches(trim(f.purchase_time), {_q(TIME_PATTERN)})
-  AND try_strptime(trim(f.purchase_time), '%Y-%m-%d %H:%M:%S') IS NOT NULL, false))"""
+       received_at FROM parsed"""
 
 INGEST_PURCHASE_FEED_SQL = f"WITH {_PARSED.strip()}\nSELECT * FROM recs"
 

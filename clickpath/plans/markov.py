@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 START, CONV, NULL, NONE = "(start)", "(conversion)", "(null)", "(none)"
-MAX_STATES = 64
 
 
 def conversion_probability(states: list[str], p: np.ndarray, removed: str | None = None) -> float:
@@ -35,9 +34,8 @@ def conversion_probability(states: list[str], p: np.ndarray, removed: str | None
 
 
 def removal_effects(spark: SparkSession, counts: DataFrame, revenue: DataFrame) -> DataFrame:
-    rows = counts.limit(MAX_STATES * MAX_STATES + 1).collect()
-    if len(rows) > MAX_STATES * MAX_STATES:
-        raise ValueError("too many chain states for the removal-effect model")
+    """(channel_id, removal_effect, credited) from the chain's transition counts and the revenue to share out."""
+    rows = counts.collect()
     total_revenue = revenue.collect()[0][0] or 0.0
     states = sorted({r["src"] for r in rows} | {r["dst"] for r in rows} | {START, CONV, NULL})
     idx = {s: i for i, s in enumerate(states)}

@@ -66,20 +66,24 @@ STEP_FEATURES = [("open_to_search", "open_t", "search_t"), ("search_to_view", "s
 
 
 def session_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 0) -> DataFrame:
-    """Purchase sessions grouped by the seconds spent between funnel steps (k-means)."""
-    s = session_steps(spark, data_dir).where(
-        F.col("purchase_t").isNotNull() & F.col("search_t").isNotNull() & F.col("view_t").isNotNull()
-        & F.col("close_t").isNotNull())
+    """Purchase sessions grouped by the seconds spent between funnel steps (k-means).
+
+    A step without both its times has null seconds; for the clustering it counts as
+    0 seconds and sets a feature of its own.
+    """
+    s = session_steps(spark, data_dir).where(F.col("purchase_t").isNotNull())
     feats = s.select("session_id", "user_id", "channel_id",
                      *[seconds_between(a, b).cast("double").alias(n) for n, a, b in STEP_FEATURES])
     names = [n for n, _, _ in STEP_FEATURES]
+    filled = feats.select("*", *[F.coalesce(F.col(n), F.lit(0.0)).alias(f"{n}_filled") for n in names],
+                          *[F.col(n).isNull().cast("double").alias(f"{n}_missing") for n in names])
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=names, outputCol="raw"),
+        VectorAssembler(inputCols=[f"{n}_{x}" for n in names for x in ("filled", "missing")], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
     ])
-    model = pipe.fit(feats)
-    out = model.transform(feats)
+    model = pipe.fit(filled)
+    out = model.transform(filled)
     return out.select("session_id", "user_id", "channel_id", F.col("cluster").cast("int"),
                       *[F.col(n).cast("bigint").alias(f"{n}_seconds") for n in names])
 

@@ -46,7 +46,7 @@ pairs AS (
   FROM raw_once),
 decoded AS (
   SELECT *,
-    CASE WHEN regexp_full_match(cv, '[0-9]{{1,9}}') THEN cast(cv AS INTEGER) END AS a_campaign,
+    CASE WHEN regexp_full_match(cv, '[0-9]+') THEN try_cast(cv AS INTEGER) END AS a_campaign,
     {_channel_case('chv')} AS a_channel,
     nullif(lower(trim(pv)), '') AS a_purchase
   FROM (SELECT *, {_value('campaign_id')} AS cv, {_value('channel_id')} AS chv,

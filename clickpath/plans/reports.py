@@ -221,11 +221,15 @@ def late_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_duration_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session length statistics (seconds) per channel, with the lower median."""
     s = all_sessions(spark, data_dir).withColumn("len", seconds_between("start_time", "end_time"))
-    # percentile_disc keeps a value->count map per group: bounded by distinct lengths.
-    return s.groupBy("channel_id").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.avg("len").alias("avg_seconds"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY len)").cast("bigint").alias("median_seconds"),
+    # One row per channel and length: the median is the first length that half the sessions do not exceed.
+    counts = s.groupBy("channel_id", "len").agg(F.count(F.lit(1)).alias("n"))
+    by_length = Window.partitionBy("channel_id").orderBy("len").rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("upto", F.sum("n").over(by_length)).withColumn(
+        "all", F.sum("n").over(Window.partitionBy("channel_id")))
+    return counts.groupBy("channel_id").agg(
+        F.sum("n").alias("sessions"),
+        (F.sum(F.col("len") * F.col("n")) / F.sum("n")).alias("avg_seconds"),
+        F.min(F.when(F.col("upto") * 2 >= F.col("all"), F.col("len"))).cast("bigint").alias("median_seconds"),
         F.min("len").cast("bigint").alias("min_seconds"),
         F.max("len").cast("bigint").alias("max_seconds"),
     )

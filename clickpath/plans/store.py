@@ -24,8 +24,13 @@ def _status(spark: SparkSession, path: str) -> str:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     st = fs.getFileStatus(p)
-    size = fs.getContentSummary(p).getLength() if st.isDirectory() else st.getLen()
-    return f"{st.getPath().toString()}:{size}:{st.getModificationTime()}"
+    if not st.isDirectory():
+        return f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    return "|".join(sorted(found))
 
 
 def fingerprint(spark: SparkSession, inputs: list[str]) -> str:

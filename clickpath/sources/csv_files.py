@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from clickpath.schemas import MONEY, TIME_FORMAT
 from clickpath.sources import versions
 
+# Column names of published purchases.
+PURCHASE_CSV_COLUMNS = {"purchase_id": "purchaseId", "purchase_time": "purchaseTime",
+                        "billing_cost": "billingCost", "is_confirmed": "isConfirmed"}
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -89,16 +93,16 @@ def read_shards(spark: SparkSession, path: str, columns: list[str], shard_col: s
 
 def write_purchase_shards(purchases: DataFrame, root: str, name: str = "user_purchases",
                           clustered: bool = False) -> str:
-    return write_shards(purchases.select("purchase_id", "purchase_time", "billing_cost", "is_confirmed", "batch"),
-                        root, name, clustered=clustered)
+    named = [F.col(c).alias(n) for c, n in PURCHASE_CSV_COLUMNS.items()]
+    return write_shards(purchases.select(*named, "batch"), root, name, clustered=clustered)
 
 
 def read_purchase_shards(spark: SparkSession, path: str) -> DataFrame:
-    raw = read_shards(spark, path, ["purchase_id", "purchase_time", "billing_cost", "is_confirmed"])
+    raw = read_shards(spark, path, list(PURCHASE_CSV_COLUMNS.values()))
     return raw.select(
-        "purchase_id",
-        F.to_timestamp_ntz(F.col("purchase_time"), F.lit(TIME_FORMAT)).alias("purchase_time"),
-        F.col("billing_cost").cast(MONEY).alias("billing_cost"),
-        text_bool(F.col("is_confirmed")).alias("is_confirmed"),
+        F.col("purchaseId").alias("purchase_id"),
+        F.to_timestamp_ntz(F.col("purchaseTime"), F.lit(TIME_FORMAT)).alias("purchase_time"),
+        F.col("billingCost").cast(MONEY).alias("billing_cost"),
+        text_bool(F.col("isConfirmed")).alias("is_confirmed"),
         "batch",
     )

@@ -89,19 +89,13 @@ def _first_attempts(spark: SparkSession, path: str, before: int | None) -> dict[
     return first
 
 
-# Most dates a micro-batch may name for reading only their history.
-MAX_BATCH_DATES = 10_000
-
-
-def batch_dates(batch: DataFrame, column: str, limit: int = MAX_BATCH_DATES) -> list | None:
-    """The distinct values of ``column`` in ``batch``, or None for more than ``limit``.
+def batch_dates(batch: DataFrame, column: str) -> list:
+    """The distinct values of the date ``column`` in ``batch``.
 
     Spark does not prune a join's scan by a side without a filter, so a
-    micro-batch names its dates itself: a handful of calendar days, and at
-    most ``limit + 1`` rows ever reach the driver.
+    micro-batch names its dates itself: a handful of calendar days.
     """
-    values = [r[0] for r in batch.select(column).distinct().limit(limit + 1).collect()]
-    return None if len(values) > limit else sorted(values)
+    return sorted(r[0] for r in batch.select(column).distinct().collect())
 
 
 def write_dated(df: DataFrame, path: str, batch_id: int, date_col: str,

@@ -234,8 +234,11 @@ def activity_sessions(spark: SparkSession, out_root: str, gap: timedelta = SESSI
     no two consecutive events are a gap apart. Fragments are stitched in time
     order: a fragment starts a new session when it begins at least ``gap``
     after the previous fragment's last event. Both passes are skew-safe
-    running scans over the user's fragments.
+    running scans over the user's fragments. A gap below the width of the buckets
+    cannot be told from fragments and is refused.
     """
+    if gap < SESSION_GAP:
+        raise ValueError(f"fragments were stored for gaps of {SESSION_GAP} and more")
     return stitch_fragments(_rollup(spark, out_root, "fragments"), gap)
 
 

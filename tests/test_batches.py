@@ -57,7 +57,6 @@ def test_date_first_table(spark, tmp_path):
     assert sorted(r.id for r in read_dated(spark, table, schema, "d", attempts=[first]).collect()) == list(range(30))
     assert read_dated(spark, table, schema, "d", dates=[date(2030, 1, 1)]) is None
     assert read_dated(spark, str(tmp_path / "missing"), schema, "d") is None
-    assert batch_dates(earlier, "d", limit=3) is None
 
 
 def test_latest_mark(spark, tmp_path):

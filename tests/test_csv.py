@@ -82,6 +82,17 @@ def test_header_only_and_blank(spark):
     assert chunking.assign_chunks(lines).where("file_id = 1").count() == 0
 
 
+def test_empty_fields_keep_their_place(spark):
+    # Made-up CSV lines for the test.
+    rows = [(1, 1, "a,b,c"), (1, 2, ",x,y"), (1, 3, ",,"), (1, 4, '"",x,y'), (1, 5, "x,,")]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no bigint, line string")
+    values = {}
+    for r in csv_text.read_headered_csv(lines).orderBy("line_no", "field_no").collect():
+        values.setdefault(r.line_no, []).append(r.value)
+    assert values == {2: [None, "x", "y"], 3: [None] * 3, 4: [None, "x", "y"], 5: ["x", None, None]}
+    assert csv_text.field_count_check(lines).count() == 0
+
+
 def test_shards_layout(spark, sf01, tmp_path):
     from clickpath.sources import csv_files
     root = str(tmp_path / "out")
@@ -96,7 +107,7 @@ def test_shards_layout(spark, sf01, tmp_path):
         files = glob.glob(os.path.join(version, f"batch={b}", "*.csv.gz"))
         assert len(files) == 1
         raw = gzip.open(files[0], "rb").read()
-        assert raw.startswith(b"purchase_id,purchase_time,billing_cost,is_confirmed\r\n")
+        assert raw.startswith(b"purchaseId,purchaseTime,billingCost,isConfirmed\r\n")
         assert b"\r\n" in raw and b"True" in raw
     # A rerun over fewer batches leaves no stale shard in what readers see; the sibling stays.
     table = os.path.join(root, "user_purchases")

@@ -17,8 +17,6 @@ CASES = {
     "feed_reconciliation": (feed.feed_reconciliation, feed.FEED_RECONCILIATION_SQL),
     "purchase_history": (feed.purchase_history, feed.PURCHASE_HISTORY_SQL),
     "top_campaigns_current_state": (feed.top_campaigns_current_state, feed.TOP_CAMPAIGNS_CURRENT_STATE_SQL),
-    "normalize_lenient": (lambda s, d: feed.normalize_purchases(s, d, strict=False),
-                          feed.NORMALIZE_PURCHASES_LENIENT_SQL),
     "normalize_purchases": (feed.normalize_purchases, feed.NORMALIZE_PURCHASES_SQL),
 }
 
@@ -31,20 +29,21 @@ def test_matches_sql(spark, name, folder):
     assert_same(job(spark, d), d, sql)
 
 
-def test_strict_normalize_loads_nothing_on_bad_time(spark):
+def test_strict_normalize_fails_on_bad_time(spark):
     # Made-up feed rows for the test.
     rows = [(1, "P1", "2020-10-15 12:00:00", "$120.50", "True", None),
             (2, "p2", "2020-12-31 23:59:00", "$10.00", "False", None),
             (3, "p3", "2020-09-23 00:00:00", "$1,000.00", "True", None)]
     schema = "feed_id bigint, purchase_id string, purchase_time string, billing_cost string, " \
              "is_confirmed string, received_at timestamp_ntz"
-    ok = feed_op.normalize_purchases(spark.createDataFrame(rows, schema)).orderBy("feed_id").collect()
+    ok = feed_op.normalize_purchases(spark.createDataFrame(rows, schema), strict=True).orderBy("feed_id").collect()
     assert [r.purchase_id for r in ok] == ["p1", "p2", "p3"]
     assert [str(r.billing_cost) for r in ok] == ["120.50", "10.00", "1000.00"]
     assert [r.is_confirmed for r in ok] == [True, False, True]
     bad = spark.createDataFrame(rows + [(4, "p4", "2020-02-30 10:00:00", "1.00", "true", None)], schema)
-    assert feed_op.normalize_purchases(bad).count() == 0
-    lenient = feed_op.normalize_purchases(bad, strict=False).where("feed_id = 4").first()
+    with pytest.raises(ValueError, match="2020-02-30"):
+        feed_op.normalize_purchases(bad, strict=True)
+    lenient = feed_op.normalize_purchases(bad).where("feed_id = 4").first()
     assert lenient.purchase_time is None and str(lenient.billing_cost) == "1.00"
 
 
@@ -60,6 +59,17 @@ def test_every_feed_row_lands_once_and_rerun_is_stable(spark, sf01, tmp_path):
         assert bad.where(F.col("failed_column").isNull()).count() == 0
 
 
+def test_loads_with_one_outcome_can_be_read(spark, tmp_path):
+    # Made-up feed rows for the test.
+    schema = "feed_id bigint, purchase_id string, purchase_time string, billing_cost string, " \
+             "is_confirmed string, received_at timestamp_ntz"
+    good = (1, "0a1b2c3d-0000-4000-8000-000000000001", "2020-10-15 12:00:00", "$120.50", "True", None)
+    for name, row, valid in (("good", good, 1), ("bad", (2, None, None, None, None, None), 0)):
+        feed_op.ingest_feed(spark.createDataFrame([row], schema), str(tmp_path / name))
+        assert feed_op.read_valid_records(spark, str(tmp_path / name)).count() == valid
+        assert feed_op.read_feed_quarantine(spark, str(tmp_path / name)).count() == 1 - valid
+
+
 def test_upsert_twice_changes_nothing(spark, sf01):
     p = spark.read.parquet(os.path.join(sf01, "user_purchases.parquet"))
     recs = feed_op.valid_feed(spark.read.parquet(os.path.join(sf01, "purchase_feed.parquet")))

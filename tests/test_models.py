@@ -7,7 +7,7 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from clickpath.plans import models
+from clickpath.plans import attribution, models
 
 
 def test_predict_confirmation_auc(spark):
@@ -28,7 +28,8 @@ def test_session_clusters(spark, sf01):
     c = models.session_clusters(spark, sf01)
     rows = c.groupBy("cluster").count().collect()
     assert 2 <= len(rows) <= 4
-    assert c.select("session_id").distinct().count() == c.count()
+    bought = attribution.all_sessions(spark, sf01).where("purchase_events > 0")
+    assert c.select("session_id").distinct().count() == c.count() == bought.count()
 
 
 def test_forecast(spark, sf01):
@@ -40,8 +41,16 @@ def test_forecast(spark, sf01):
     assert min(r.day for r in rows).isoformat() > "2020-12-31"
 
 
+def test_a_path_ends_with_its_conversion(spark):
+    # Made-up sessions: one user converts through A and comes back through B.
+    rows = [("s1", "u", 1, "A", True), ("s2", "u", 2, "B", None), ("s3", "v", 1, "B", None), ("s4", "v", 2, "A", True)]
+    s = spark.createDataFrame(rows, "session_id string, user_id string, day int, channel_id string, conv boolean")
+    s = s.withColumn("start_time", F.expr("timestamp_ntz'2020-10-01 00:00:00' + make_interval(0, 0, 0, day)")).drop("day")
+    steps = {(r.src, r.dst): r.n for r in attribution.path_steps(s).collect()}
+    assert steps == {("(start)", "A"): 1, ("A", "(conversion)"): 2, ("(start)", "B"): 2, ("B", "(null)"): 1, ("B", "A"): 1}
+
+
 def test_markov_credits_confirmed_revenue(spark, sf01):
-    from clickpath.plans import attribution
     m = attribution.markov_channel_attribution(spark, sf01).collect()
     a = attribution.attribute_purchases(spark, sf01).where("is_confirmed")
     total = float(a.agg(F.sum("billing_cost")).first()[0])

@@ -22,7 +22,7 @@ def test_publish_pairs_shards(spark, tmp_path):
         [pf] = glob.glob(os.path.join(pdir, f"batch={b}", "*.csv.gz"))
         [ef] = glob.glob(os.path.join(edir, f"batch={b}", "*.csv.gz"))
         assert gzip.open(ef, "rb").readline() == b"userId,eventId,eventType,eventTime,attributes\r\n"
-        assert gzip.open(pf, "rb").readline().startswith(b"purchase_id,")
+        assert gzip.open(pf, "rb").readline().startswith(b"purchaseId,")
     p = read_purchase_shards(spark, pdir)
     e = read_clickstream_export(spark, edir)
     assert p.count() == 2000 and e.count() == 10000

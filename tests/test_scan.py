@@ -49,3 +49,12 @@ def test_drop_repeats_and_filter(spark, rows):
     w = Window.partitionBy("k").orderBy("t", "id")
     exp = kept.select("id", F.row_number().over(w).alias("n"))
     assert sorted(got.select("id", "n").collect()) == sorted(exp.collect())
+
+
+def test_full_rows_are_shuffled_once(spark, sf01):
+    events = spark.read.parquet(f"{sf01}/app_events.parquet").where("user_id is not null and event_time is not null")
+    out = running_by_key(events, ["user_id"], "event_time", ["event_id"],
+                         [Running("last_type", F.col("event_type"))], drop_repeats=True)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION" in line for line in exchanges) == 1 and len(exchanges) == 3, plan
