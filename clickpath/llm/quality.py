@@ -76,7 +76,7 @@ def _features(data: bytes, measures: dict[str, float]) -> np.ndarray:
             out += np.bincount(shapes, minlength=FEATURES)
     out = np.sqrt(out / max(1.0, out.sum()))
     for name, value in measures.items():
-        out[zlib.crc32(f"{name}:{int(min(value, 1) * 20)}".encode()) % FEATURES] += 0.3
+        out[zlib.crc32(f"{name}:{int(min(value, 1) * 20)}".encode()) % FEATURES] += 1.0
     return out
 
 
@@ -95,7 +95,7 @@ def vote_accuracies(counts: dict[str, int], rounds: int = 200) -> tuple[dict[str
     weight = np.array([counts[p] for p in patterns], dtype=float)
     votes = np.array([["gb-".index(v) for v in p] for p in patterns])
     onehot = np.eye(3)[votes]  # pattern, labeller, vote
-    good = np.array([(p.count("g") + 1) / (p.count("g") + 3 * p.count("b") + 2) for p in patterns])
+    good = np.array([1 / (1 + np.exp(4 * p.count("b") - p.count("g"))) for p in patterns])
     for _ in range(rounds):
         share = np.stack([1 - good, good]) * weight  # class, pattern
         rates = np.einsum("cp,plv->clv", share, onehot) + _BELIEF[:, None]
