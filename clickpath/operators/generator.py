@@ -19,6 +19,7 @@ from clickpath.schemas import CHANNELS, GENERATED_EVENT_COLUMNS, MONEY
 
 POOL_SIZE = 5
 CAMPAIGN_LO, CAMPAIGN_HI = 100, 999
+RUN_ROWS = 1 << 16
 
 
 def generate_purchases(spark: SparkSession, size: int = 10000, batch_size: int = 10000, seed: int = 0,
@@ -28,20 +29,39 @@ def generate_purchases(spark: SparkSession, size: int = 10000, batch_size: int =
     Times are whole seconds in [end - days, end); costs are uniform cents from
     10.00 to 1000.00; about half the purchases are confirmed.
     """
-    start = end - dt.timedelta(days=days)
-    span = days * 86400
     # One range slice per batch when the sizes align: each task then holds exactly one batch,
     # so writers of one file per batch need no shuffle.
     slices = size // batch_size if size % batch_size == 0 and size >= batch_size else None
     rows = spark.range(0, size, 1, slices)
-    secs = draw(seed, "time", 0, span - 1, "id")
+    return _drawn_purchases(rows, ["id"], F.floor(F.col("id") / F.lit(batch_size)).cast("bigint"), seed, end, days)
+
+
+def purchases_like(purchases: DataFrame, seed: int = 0, end: dt.datetime = dt.datetime(2021, 1, 1),
+                   days: int = 100) -> DataFrame:
+    """A seeded purchase table with as many purchases in each batch as ``purchases`` has distinct ids there.
+
+    Nothing else is taken from the table. A batch is generated in runs of
+    ``RUN_ROWS`` rows, so a large one is spread over many tasks.
+    """
+    sizes = purchases.groupBy("batch").agg(F.count_distinct("purchase_id").alias("size"))
+    runs = sizes.where("size > 0").select("batch", "size", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.expr(f"(size - 1) div {RUN_ROWS}"))).alias("run")).repartition("batch", "run")
+    first = F.col("run") * RUN_ROWS
+    rows = runs.select("batch", F.explode(F.sequence(first, F.least(first + RUN_ROWS, "size") - 1)).alias("id"))
+    return _drawn_purchases(rows, ["batch", "id"], F.col("batch"), seed, end, days)
+
+
+def _drawn_purchases(rows: DataFrame, key: list[str], batch: Column, seed: int, end: dt.datetime,
+                     days: int) -> DataFrame:
+    """Id, time, cost and flag of a purchase for each row, drawn by the columns ``key``."""
+    start = F.lit((end - dt.timedelta(days=days)).isoformat(sep=" ")).cast("timestamp_ntz")
+    secs = draw(seed, "time", 0, days * 86400 - 1, *key)
     return rows.select(
-        uid(seed, "purchase_id", "id").alias("purchase_id"),
-        (F.lit(start) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)")))
-        .cast("timestamp_ntz").alias("purchase_time"),
-        (draw(seed, "cost", 1000, 100000, "id").cast("decimal(12,0)") / 100).cast(MONEY).alias("billing_cost"),
-        (draw(seed, "confirmed", 0, 1, "id") == 1).alias("is_confirmed"),
-        F.floor(F.col("id") / F.lit(batch_size)).cast("bigint").alias("batch"),
+        uid(seed, "purchase_id", *key).alias("purchase_id"),
+        (start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))).alias("purchase_time"),
+        (draw(seed, "cost", 1000, 100000, *key).cast("decimal(12,0)") / 100).cast(MONEY).alias("billing_cost"),
+        (draw(seed, "confirmed", 0, 1, *key) == 1).alias("is_confirmed"),
+        batch.alias("batch"),
     )
 
 

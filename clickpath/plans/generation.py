@@ -18,6 +18,11 @@ def _purchases_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_purchases(purchases(spark, data_dir).select("purchase_id", "purchase_time", "batch"))
 
 
+def generate_purchases(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """A stand-in purchase table with as many purchases per batch as the real one."""
+    return generator.purchases_like(purchases(spark, data_dir), seed=seed)
+
+
 def campaign_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five campaign ids sessions of each purchase batch may carry."""
     return generator.campaign_pool(purchases(spark, data_dir), seed=SEED)

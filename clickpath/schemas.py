@@ -55,6 +55,14 @@ CSV_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CAMPAIGN_SPEND = T.StructType([
+    T.StructField("spend_id", T.LongType()),
+    T.StructField("campaign_id", T.LongType()),
+    T.StructField("channel_id", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("spend", MONEY),
+])
+
 ORDERS = T.StructType([
     T.StructField("o_orderkey", T.LongType()),
     T.StructField("o_custkey", T.LongType()),
@@ -69,6 +77,7 @@ TABLES = {
     "app_events": APP_EVENTS,
     "purchase_feed": PURCHASE_FEED,
     "csv_lines": CSV_LINES,
+    "campaign_spend": CAMPAIGN_SPEND,
     "orders": ORDERS,
 }
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-VIEWS = ["user_purchases", "app_events", "purchase_feed", "csv_lines", "orders"]
+VIEWS = ["user_purchases", "app_events", "purchase_feed", "csv_lines", "campaign_spend", "orders"]
 
 
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[dict]]:
