@@ -26,7 +26,7 @@ from itertools import repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm.components import connected_components
@@ -57,13 +57,13 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) for every row, the fingerprint as a signed long."""
+    """(doc_id, content, fingerprint) for every row: a hash of the text, and the fingerprint as a signed long."""
     def rows(cols: dict) -> dict:
         found = np.array([fingerprint(t, shingle) for t in cols["text"]], dtype=np.uint64)
-        return {"doc_id": cols["doc_id"], "fingerprint": found.view(np.int64)}
+        return {"doc_id": cols["doc_id"], "content": cols["content"], "fingerprint": found.view(np.int64)}
 
-    return map_rows(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
-                    rows, "doc_id long, fingerprint long")
+    return map_rows(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("content"),
+                                F.col(text).alias("text")), rows, "doc_id long, content long, fingerprint long")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -103,6 +103,14 @@ def fingerprint_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     return met.select(F.array_min("met").alias("low"), F.explode("met").alias("high")).where("low != high")
 
 
+def fingerprint_groups(prints: DataFrame, radius: int = 2) -> DataFrame:
+    """(fingerprint, component) for every distinct fingerprint; linked ones share the component."""
+    linked = connected_components(fingerprint_links(prints, radius), "low", "high")
+    return prints.select("fingerprint").distinct().join(
+        linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                     radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
@@ -115,10 +123,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``docs`` are ignored.
     """
     prints = written(fingerprints(docs, doc_id, text, shingle), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(prints, radius), "low", "high")
-    named = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(named.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+    named = _with_first(prints, radius, F.col("doc_id")).withColumnRenamed("first", "component_id")
+    return prints.join(named, "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _with_first(prints: DataFrame, radius: int, value: Column) -> DataFrame:
+    """(fingerprint, first): the smallest ``value`` in the fingerprint's group."""
+    named = prints.groupBy("fingerprint").agg(F.min(value).alias("first")).join(
+        fingerprint_groups(prints, radius), "fingerprint")
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    return named.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "first")
+
+
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
+                radius: int = 2) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, that with the smallest id.
+
+    Rows without an id come last. Rows that share an id are documents of their
+    own if their texts differ; of rows equal in both, one stays. All columns stay.
+    """
+    prints = written(fingerprints(docs, doc_id, text, shingle), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "content")
+    rows = prints.groupBy("fingerprint", "doc_id", "content").agg(F.count(F.lit(1)).alias("n"))
+    rows = rows.join(_with_first(prints, radius, row), "fingerprint").select(
+        F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "n", (row == F.col("first")).alias("stays"))
+    # Most rows are alone in their group: only the others have to be looked up.
+    others = written(rows.where("n > 1 or not stays"), "copies")
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_content"))
+    repeated = docs.join(others.where("stays"), same, "left_semi").dropDuplicates([doc_id, text])
+    return docs.join(others, same, "left_anti").unionByName(repeated)
