@@ -28,7 +28,9 @@ def batch_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: purchases, and whether purchase events point into the same batch."""
     ids = _purchase_ids(spark, data_dir)
     ev = _purchase_events(spark, data_dir).select(F.col("batch").alias("ebatch"), F.col("purchase_id").alias("pid"))
-    linked = ev.join(ids.withColumnRenamed("batch", "pbatch"), "pid", "left")
+    # Events without an id match nothing: kept out of the join, they do not all meet in one task.
+    linked = ev.where("pid is not null").join(ids.withColumnRenamed("batch", "pbatch"), "pid", "left").unionByName(
+        ev.where("pid is null"), allowMissingColumns=True)
     ev_stats = linked.groupBy(F.col("ebatch").alias("batch")).agg(
         F.lit(0).cast("bigint").alias("purchases"),
         F.count(F.lit(1)).alias("purchase_events"),
@@ -48,10 +50,10 @@ def orphan_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase events with no purchase id, or naming a purchase not in the table."""
     ids = _purchase_ids(spark, data_dir).select("pid")
     ev = _purchase_events(spark, data_dir)
-    j = ev.join(ids, ev["purchase_id"] == ids["pid"], "left")
-    reason = F.when(F.col("purchase_id").isNull(), F.lit("no_id")).when(F.col("pid").isNull(), F.lit("unknown_id"))
-    return j.select("event_id", reason.alias("reason"), "user_id", "purchase_id", "event_time", "batch") \
-        .where(F.col("reason").isNotNull())
+    unknown = ev.where("purchase_id is not null").join(ids, F.col("purchase_id") == F.col("pid"), "left_anti")
+    reason = F.when(F.col("purchase_id").isNull(), F.lit("no_id")).otherwise(F.lit("unknown_id"))
+    return ev.where("purchase_id is null").unionByName(unknown).select(
+        "event_id", reason.alias("reason"), "user_id", "purchase_id", "event_time", "batch")
 
 
 def purchases_without_session(spark: SparkSession, data_dir: str) -> DataFrame:

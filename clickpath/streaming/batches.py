@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
-# Folder of empty marker files <batch id>-<attempt>, one per finished attempt.
-COMMITTED = "_committed"
+# Folders of empty marker files <batch id>-<attempt>, one per finished and per begun attempt.
+COMMITTED, BEGUN = "_committed", "_begun"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,30 +63,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[st
     attempt = uuid.uuid4().hex
     target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}"
     out.write.mode("errorifexists").partitionBy(*parts).parquet(target)
-    _commit(df.sparkSession, path, batch_id, attempt)
+    _mark(df.sparkSession, path, COMMITTED, batch_id, attempt)
     return target
 
 
-def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
-    """Mark an attempt finished; called only after Spark has committed its files."""
-    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}/{batch_id:020d}-{attempt}")
+def _mark(spark: SparkSession, path: str, state: str, batch_id: int, attempt: str) -> None:
+    """Record that an attempt begins, or that Spark has committed its files."""
+    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{state}/{batch_id:020d}-{attempt}")
     fs.create(p, False).close()
 
 
+def _marked(spark: SparkSession, path: str, state: str, before: int | None) -> list[tuple[int, str]]:
+    """(batch id, attempt) of the attempts in ``state``, in order, from one listing."""
+    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{state}")
+    names = [st.getPath().getName().split("-", 1) for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted((int(b), attempt) for b, attempt in names if before is None or int(b) < before)
+
+
 def _first_attempts(spark: SparkSession, path: str, before: int | None) -> dict[int, str]:
-    """Batch id -> its first finished attempt by name, from one listing of the markers."""
-    _, p, fs = _fs(spark, f"{path.rstrip('/')}/{COMMITTED}")
-    if not fs.exists(p):
-        return {}
-    first: dict[int, str] = {}
-    for st in fs.listStatus(p):
-        bid_text, attempt = st.getPath().getName().split("-", 1)
-        bid = int(bid_text)
-        if before is not None and bid >= before:
-            continue
-        if bid not in first or attempt < first[bid]:
-            first[bid] = attempt
-    return first
+    """Batch id -> its first finished attempt by name."""
+    return {b: attempt for b, attempt in reversed(_marked(spark, path, COMMITTED, before))}
 
 
 def batch_dates(batch: DataFrame, column: str) -> list:
@@ -108,13 +104,14 @@ def write_dated(df: DataFrame, path: str, batch_id: int, date_col: str,
     """
     parts = [date_col, *(partition_cols or [])]
     attempt = f"a{uuid.uuid4().hex}"
+    _mark(df.sparkSession, path, BEGUN, batch_id, attempt)
     h = "__row_hash"
     out = (df.withColumn(h, F.xxhash64(*[F.col(c) for c in df.columns]))
            .repartitionByRange(*parts, h).drop(h)
            .withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
            .withColumn(ATTEMPT_COL, F.lit(attempt)))
     out.write.mode("append").partitionBy(*parts, BATCH_COL, ATTEMPT_COL).parquet(path)
-    _commit(df.sparkSession, path, batch_id, attempt)
+    _mark(df.sparkSession, path, COMMITTED, batch_id, attempt)
     return attempt
 
 
@@ -146,24 +143,17 @@ def latest_mark(spark: SparkSession, folder: str, before: int) -> int | None:
     return None if value == "none" else int(value)
 
 
-def committed_attempts(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
-    """One finished attempt per batch id (the first by name), in batch order."""
-    first = _first_attempts(spark, path, before)
-    return [first[b] for b in sorted(first)]
-
-
 def read_dated(spark: SparkSession, path: str, schema: T.StructType, date_col: str,
-               dates: list | None = None, before: int | None = None,
-               attempts: list[str] | None = None) -> DataFrame | None:
+               dates: list | None = None, before: int | None = None) -> DataFrame | None:
     """Rows of the date-first table at ``path``, or None when there are none yet.
 
     ``schema`` holds the written columns, partition columns included.
     ``dates`` restricts the read (and its folder listing) to those date
-    folders; ``before`` to batches before that id; ``attempts`` to the given
-    attempts instead of the committed ones.
+    folders; ``before`` to batches before that id. Attempts that were cut off
+    or repeated are left out by name: they are few, however many batches there are.
     """
-    chosen = attempts if attempts is not None else committed_attempts(spark, path, before)
-    if not chosen or dates == []:
+    first = _first_attempts(spark, path, before)
+    if not first or dates == []:
         return None
     root = path.rstrip("/")
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType()),
@@ -174,7 +164,11 @@ def read_dated(spark: SparkSession, path: str, schema: T.StructType, date_col: s
     except AnalysisException:
         # None of the dates has a folder yet.
         return None
-    return df.where(F.col(ATTEMPT_COL).isin(chosen)).drop(ATTEMPT_COL)
+    # Listed after the files, so that it names every attempt whose files were found.
+    left_out = [attempt for b, attempt in _marked(spark, path, BEGUN, before) if first.get(b) != attempt]
+    if before is not None:
+        df = df.where(F.col(BATCH_COL) < before)
+    return (df.where(~F.col(ATTEMPT_COL).isin(left_out)) if left_out else df).drop(ATTEMPT_COL)
 
 
 def finished_batches(spark: SparkSession, path: str, before: int | None = None) -> list[str]:

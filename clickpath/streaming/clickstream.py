@@ -168,12 +168,26 @@ def _rollup(spark: SparkSession, out_root: str, grain: str) -> DataFrame:
     return _table(spark, out_root, "rollups").where(F.col("grain") == grain)
 
 
+def stored_gap(spark: SparkSession, out_root: str) -> timedelta | None:
+    """The session gap that the activity fragments below ``out_root`` are stored for."""
+    seconds = latest_mark(spark, Layout(out_root).path("_gap"), 1)
+    return None if seconds is None else timedelta(seconds=seconds)
+
+
 def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint_dir: str,
-                 files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the ingestion stream; progress lives in ``checkpoint_dir`` so a restart resumes."""
-    out = Layout(out_root)
+                 files_per_trigger: int = 1, available_now: bool = True, gap: timedelta = SESSION_GAP) -> StreamingQuery:
+    """Start the ingestion stream; progress lives in ``checkpoint_dir`` so a restart resumes.
+
+    ``gap`` is the least inactivity that can later close a session, in whole
+    seconds; a restart must name the same one.
+    """
+    out, known = Layout(out_root), stored_gap(spark, out_root)
+    if known is None:
+        write_mark(spark, out.path("_gap"), 0, int(gap.total_seconds()))
+    elif known != gap:
+        raise ValueError(f"activity below {out_root} is stored for a gap of {known}, not {gap}")
     writer = event_stream(spark, source_dir, files_per_trigger).writeStream \
-        .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out)) \
+        .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out, gap)) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -227,18 +241,20 @@ def watermarked_counts(spark: SparkSession, out_root: str) -> DataFrame:
         F.sum("dropped").cast("bigint").alias("dropped"))
 
 
-def activity_sessions(spark: SparkSession, out_root: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+def activity_sessions(spark: SparkSession, out_root: str, gap: timedelta | None = None) -> DataFrame:
     """Gap-closed activity sessions from the fragments loaded so far.
 
     A fragment covers one user's events in one gap-wide bucket, so inside it
     no two consecutive events are a gap apart. Fragments are stitched in time
     order: a fragment starts a new session when it begins at least ``gap``
     after the previous fragment's last event. Both passes are skew-safe
-    running scans over the user's fragments. A gap below the width of the buckets
-    cannot be told from fragments and is refused.
+    running scans over the user's fragments. ``gap`` is the one given at ingestion
+    unless named; a smaller one cannot be told from fragments and is refused.
     """
-    if gap < SESSION_GAP:
-        raise ValueError(f"fragments were stored for gaps of {SESSION_GAP} and more")
+    least = stored_gap(spark, out_root) or SESSION_GAP
+    gap = gap or least
+    if gap < least:
+        raise ValueError(f"fragments were stored for gaps of {least} and more")
     return stitch_fragments(_rollup(spark, out_root, "fragments"), gap)
 
 

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import types as T
 
-from clickpath.streaming.batches import (batch_dates, committed_attempts, finished_batches, latest_mark, read_dated,
+from clickpath.streaming.batches import (BEGUN, _mark, batch_dates, finished_batches, latest_mark, read_dated,
                                          read_table, write_batch, write_dated, write_mark)
 
 
@@ -35,14 +35,14 @@ def test_date_first_table(spark, tmp_path):
     table = str(tmp_path / "t")
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("d", T.DateType())])
     earlier = spark.range(30).selectExpr("id", "date_add(DATE'2021-01-01', CAST(id % 10 AS INT)) AS d")
-    first = write_dated(earlier, table, 0, "d")
+    write_dated(earlier, table, 0, "d")
     write_dated(earlier, table, 0, "d")  # the same batch replayed after a restart
     later = spark.range(30, 33).selectExpr("id", "DATE'2021-01-03' AS d")
     write_dated(later, table, 1, "d")
-    # An attempt cut off before its marker: files but no commit.
+    # An attempt cut off before it finished: files but no commit.
+    _mark(spark, table, BEGUN, 2, "a0")
     spark.range(100, 103).selectExpr("id", "DATE'2021-01-03' AS d", "2L AS batch_id", "'a0' AS attempt") \
         .write.mode("append").partitionBy("d", "batch_id", "attempt").parquet(table)
-    assert len(committed_attempts(spark, table)) == 2
     assert sorted(r.id for r in read_dated(spark, table, schema, "d").collect()) == list(range(33))
     assert sorted(r.id for r in read_dated(spark, table, schema, "d", before=1).collect()) == list(range(30))
     # Only the named dates are listed and read.
@@ -54,7 +54,6 @@ def test_date_first_table(spark, tmp_path):
     assert sorted(r.id for r in got.collect()) == [2, 6, 12, 16, 22, 26, 30, 31, 32]
     assert {str(r.d) for r in got.collect()} == {"2021-01-03", "2021-01-07"}
     assert "2021-01-04" not in " ".join(got.inputFiles())
-    assert sorted(r.id for r in read_dated(spark, table, schema, "d", attempts=[first]).collect()) == list(range(30))
     assert read_dated(spark, table, schema, "d", dates=[date(2030, 1, 1)]) is None
     assert read_dated(spark, str(tmp_path / "missing"), schema, "d") is None
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpath.schemas import APP_EVENTS
@@ -51,3 +52,18 @@ def test_replayed_batch_and_repeated_delivery(spark, tmp_path):
                 for r in clickstream.activity_sessions(spark, out.root).collect()}
     assert sessions == {("u1", "2020-12-05 11:00:00"): (2, 1), ("u1", "2020-12-06 09:00:00"): (1, 0),
                         ("u3", "2020-12-05 07:00:00"): (1, 1)}
+
+
+def test_session_gap_is_given_at_ingestion(spark, tmp_path):
+    events = [("u1", f"e{i}", "search_product", _t(f"2020-12-05 11:{m}:00"), None, 0, _t("2020-12-05 12:00:00"))
+              for i, m in enumerate(["00", "05", "25"])]
+    source, out, progress = (str(tmp_path / name) for name in ("source", "out", "progress"))
+    spark.createDataFrame(events, APP_EVENTS).write.parquet(source)
+    short = timedelta(minutes=10)
+    clickstream.start_ingest(spark, source, out, progress, files_per_trigger=100, gap=short).awaitTermination()
+    assert sorted(r.events for r in clickstream.activity_sessions(spark, out).collect()) == [1, 2]
+    assert [r.events for r in clickstream.activity_sessions(spark, out, timedelta(minutes=30)).collect()] == [3]
+    with pytest.raises(ValueError):
+        clickstream.activity_sessions(spark, out, timedelta(minutes=5))
+    with pytest.raises(ValueError):
+        clickstream.start_ingest(spark, source, out, progress)
