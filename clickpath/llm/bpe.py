@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from clickpath.llm.tables import map_rows
 
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 19
 WINDOW = 1024
 TOKENS_AT_ONCE = 1 << 13
 # White space as the tokenizer's patterns see it: Unicode's White_Space property.
