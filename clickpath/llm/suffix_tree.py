@@ -2,21 +2,24 @@
 
 The model (Ron, Singer and Tishby, 1996) predicts each word from the longest
 context, of up to ``DEPTH`` words before it, that the tree keeps. Contexts are
-grown word by word from frequent sequences only, and one is kept if a
-likelihood-ratio test shows that what follows it differs from what follows the
-next shorter context. Its distribution mixes its own counts with the shorter
-context's, which also shares out what the counts leave over. With no context
-kept, words have their share in the training texts; all words never seen there
-are one symbol, with the share that words seen once have.
-
-Documents are packed into blocks of word numbers with a dictionary each. Only
-dictionaries meet the vocabulary in a join, not single tokens. A sequence must
-have ``LEAST_SHARE`` of all training tokens to enter the tree, so each level has
-at most 1 / LEAST_SHARE entries and can be sent to every task.
+grown word by word from sequences seen at least ``LEAST_COUNT`` times, and one is
+kept if a likelihood-ratio test shows that what follows it differs from what
+follows the next shorter context. Its distribution mixes its own counts with the
+shorter context's, which also shares out what the counts leave over. With no
+context kept, words have their share in the training texts; all words never seen
+there are one symbol, with the share that words seen once have.
+
+The tree grows with the corpus, so no process ever holds it. Documents are packed
+into blocks of word numbers. Each block asks for what it needs of a level: the
+counts of its sequences, and later the tests of its contexts. Sequences are dealt
+out by hash: a bucket adds up what all blocks report of a sequence and answers
+each of them. A block asks once for a sequence, however often its texts have it,
+so frequent ones burden no bucket.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 import uuid
 import zlib
@@ -32,38 +35,46 @@ from pyspark.sql import functions as F
 from clickpath.llm.tables import map_rows, written
 
 DEPTH = 3
-LEAST_SHARE = 2e-6
 LEAST_COUNT = 2  # a sequence seen once says nothing about what follows it
 TEST_PENALTY = 3.0
 PRIOR = 1.0
-TOKENS_AT_ONCE = 1 << 20
+BLOCK_TOKENS = 1 << 21
+BUCKET_TOKENS = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_TEXT_END = np.uint64(xxhash.xxh64_intdigest(b" "))  # no word is a space
-_BLOCK = "block long, doc_ids array<long>, lengths array<int>, codes binary, words array<long>, counts array<int>"
+_END = b" "  # ends every text; no word is a space
+_END_HASH = np.uint64(xxhash.xxh64_intdigest(_END))
+_BLOCK = "block long, doc_ids array<long>, lengths array<int>, codes binary, words binary, tokens long"
+_REPORT = "step int, bucket long, block long, keys binary, figures array<binary>"
+_ANSWER = "step int, bucket long, block long, answer binary, tokens long, known long, once long"
 
 
-def _blocks(docs: DataFrame, folds: int, held: int) -> DataFrame:
-    """Documents as word numbers, with each block's dictionary and its counts in training documents."""
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Documents as word numbers, each text with its end, and each block's words as hashes."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     schema = to_arrow_schema(_parse_datatype_string(_BLOCK))
 
+    def packed(ids: list, codes: list[np.ndarray], known: dict[bytes, int]) -> pa.RecordBatch:
+        code = np.concatenate(codes)
+        words = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
+        row = [uuid.uuid4().int >> 65, ids, [len(c) for c in codes], _pack(code), words.tobytes(), len(code)]
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, codes, known, size = [], [], {}, 0
         for batch in batches:
-            known: dict[bytes, int] = {}
-            counts, codes, ids = np.zeros(1 << 16, np.int32), [], batch.column(0).to_pylist()
-            for doc, text in zip(ids, batch.column(1)):
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = (text.as_py() or "").encode().lower().split()
+                words.append(_END)
+                ids.append(doc)
                 codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
-                if len(known) > len(counts):
-                    counts = np.concatenate([counts, np.zeros(2 * len(known) - len(counts), np.int32)])
-                if not is_held(doc, folds, held):
-                    np.add.at(counts, codes[-1], 1)
-            packed = zlib.compress(np.concatenate(codes).tobytes(), 1)
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)).view(np.int64)
-            row = [[uuid.uuid4().int >> 65], [ids], [[len(c) for c in codes]], [packed], [hashes], [counts[:len(known)]]]
-            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
+                size += len(words)
+                if size >= BLOCK_TOKENS:
+                    yield packed(ids, codes, known)
+                    ids, codes, known, size = [], [], {}, 0
+        if ids:
+            yield packed(ids, codes, known)
 
     return docs.mapInArrow(run, _BLOCK)
 
@@ -73,41 +84,14 @@ def is_held(doc_id: int | None, folds: int, held: int) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % folds == held
 
 
-def _sequences(hashes: np.ndarray, lengths: list[int], most: int) -> list[np.ndarray]:
-    """For 1 to ``most`` words, hashes of the sequence that ends at each token; 0 where the text is too short.
-
-    ``hashes`` has the words of several texts in a row, each followed by its end.
-    """
-    place = np.concatenate([np.arange(n) for n in lengths]) if lengths else np.zeros(0, int)
-    levels = [hashes]
-    for size in range(2, most + 1):
-        longer = _extended(np.concatenate([np.zeros(1, np.uint64), levels[-1][:-1]]), hashes)
-        longer[place < size - 1] = 0
-        levels.append(longer)
-    return levels
-
-
-def _texts(lengths: list[int], codes: bytes) -> Iterator[tuple[slice, list[int], np.ndarray]]:
-    """A block's texts, about ``TOKENS_AT_ONCE`` tokens at a time: which, their lengths and word numbers."""
-    code, ends = np.frombuffer(zlib.decompress(codes), np.int32), np.cumsum([0, *lengths])
-    first = 0
-    while first < len(lengths):
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + TOKENS_AT_ONCE)) - 1)
-        yield slice(first, last), lengths[first:last], code[ends[first]:ends[last]]
-        first = last
-
+def _pack(values: np.ndarray) -> bytes:
+    """Values compressed with their first bytes together, then their second, and so on."""
+    return zlib.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
-def _tokens(code: np.ndarray, lengths: list[int], values: np.ndarray, end) -> np.ndarray:
-    """Each token's value, with ``end`` after every text."""
-    return np.insert(values[code], np.cumsum(lengths), end)
 
-
-def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stands in ``sorted_keys``, and whether it is there."""
-    if not len(sorted_keys):
-        return np.zeros(len(keys), int), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return at, sorted_keys[at] == keys
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
 def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -116,71 +100,148 @@ def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return longer ^ (longer >> np.uint64(31))
 
 
-def _longer_sequences(blocks: DataFrame, size: int, frequent: np.ndarray, folds: int, held: int) -> DataFrame:
-    """(parts, n) of training sequences of ``size`` words whose both parts are in ``frequent``.
+class Totals(NamedTuple):
+    """Training tokens, distinct ones, and the share of words that are new."""
 
-    A sequence cannot be more frequent than its parts: itself without the last
-    word, and without the first. ``parts`` holds their positions in ``frequent``,
-    that of the former in the upper 32 bits.
-    """
-    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
-
-    def count(cols: dict) -> dict:
-        found = []
-        for ids, lengths, codes, words in zip(*cols.values()):
-            hashes = np.array(words, np.int64).view(np.uint64)
-            for which, some, code in _texts(lengths, codes):
-                ends = [n + 1 for n in some]
-                at, good = _find(shared.value, _sequences(_tokens(code, some, hashes, _TEXT_END), ends, size - 1)[-1])
-                starts = np.cumsum(ends)[:-1]
-                train = np.repeat([not is_held(i, folds, held) for i in ids[which]], ends)
-                good &= train
-                pair = good[1:] & good[:-1]
-                pair[starts - 1] = False  # the next text begins
-                found.append(np.unique((at[:-1][pair].astype(np.int64) << 32) | at[1:][pair], return_counts=True))
-        keys, n = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-        keys, inverse = np.unique(keys, return_inverse=True)
-        return {"parts": keys, "n": np.bincount(inverse, n, len(keys)).astype(np.int64)}
-
-    found = map_rows(blocks.select("doc_ids", "lengths", "codes", "words"), count, "parts long, n int", batch=1)
-    return found.groupBy("parts").agg(F.sum("n").alias("n"))
+    tokens: int
+    known: int
+    unseen: float
 
 
 class Level(NamedTuple):
-    """Frequent sequences of one length, sorted by hash."""
+    """A block's sequences of one length: sorted hashes, and which of them ends at each token (-1: none).
+
+    ``n`` has their counts in all training texts and a last 0, for -1; ``own``
+    tells which of them this block reports on, as one block does for each sequence.
+    """
 
-    sequence: np.ndarray
-    last: np.ndarray  # hash of the last word
+    keys: np.ndarray
+    at: np.ndarray
     n: np.ndarray
-    share: np.ndarray  # probability of the last word after the others
+    own: np.ndarray
+
+
+def count_step(size: int) -> int:
+    """The step that counts sequences of ``size`` words."""
+    return 2 * size
 
 
-def grow_level(parts: np.ndarray, n: np.ndarray, below: Level) -> tuple[Level, tuple[np.ndarray, ...]]:
-    """Test the contexts of one level, from its frequent sequences and the level below.
+def test_step(size: int) -> int:
+    """The step that tests the contexts before the last of ``size`` words."""
+    return 2 * size + 1
 
-    Returns the level, and what the tree keeps of it: sorted contexts with the
-    log10 factor for words without an entry, and sorted sequences with their
-    log10 probability.
+
+def follow_tree(lengths: np.ndarray, train: np.ndarray, code: np.ndarray, words: np.ndarray, answers: dict[int, np.ndarray],
+                totals: Totals | None, depth: int) -> tuple[dict, np.ndarray, np.ndarray | None]:
+    """Walk a block's tokens down the tree as far as there are answers.
+
+    Returns what to ask next, as step -> (sorted hashes, figures), each token's
+    count in the training texts, and its probability.
     """
-    order = np.argsort(parts)
-    context, shorter, n = parts[order] >> 32, parts[order] & 0xFFFFFFFF, n[order].astype(float)
-    contexts, start, inverse = np.unique(context, return_index=True, return_inverse=True)
-    total, before = below.n[contexts].astype(float), below.share[shorter]
-    sums = lambda x: np.add.reduceat(x, start)
-    left, left_before = np.maximum(total - sums(n), 0), np.maximum(1 - sums(before), 1e-12)
-    gain = sums(n * np.log(n / total[inverse] / before)) + left * np.log(np.maximum(left / total, 1e-300) / left_before)
-    keep = gain > TEST_PENALTY * sums(np.ones(len(n))) + np.log(total + 1)
-    mixed = (n + PRIOR * before) / (total[inverse] + PRIOR)
-    factor = np.log10(np.maximum(1 - sums(mixed), 1e-12) / left_before)
-    sequence, kept = _extended(below.sequence[context], below.last[shorter]), keep[inverse]
-    by_hash, named = np.argsort(sequence), np.argsort(below.sequence[contexts[keep]])
-    level = Level(*(x[by_hash] for x in (sequence, below.last[shorter], n, np.where(kept, mixed, before))))
-    entries = by_hash[kept[by_hash]]
-    return level, (below.sequence[contexts[keep]][named], factor[keep][named], sequence[entries], np.log10(mixed[entries]))
+    first = np.cumsum(lengths) - lengths
+    order, asked, levels = np.argsort(words), {}, []
+    rank = np.empty(len(words), np.int64)
+    rank[order] = np.arange(len(words))
+    keys, at = words[order], rank[code]
+    token = keys[at]
+
+    def before(values: np.ndarray) -> np.ndarray:
+        out = np.concatenate([[-1], values[:-1]])
+        out[first] = -1
+        return out
+
+    for size in range(1, depth + 2):
+        if size > 1:
+            last = levels[-1]
+            frequent, context = last.n >= LEAST_COUNT, before(last.at)
+            # A sequence cannot be more frequent than itself without its last word, or without its first.
+            where = np.flatnonzero(frequent[last.at] & frequent[context])
+            keys, inverse = np.unique(_extended(last.keys[context[where]], token[where]), return_inverse=True)
+            at = np.full(len(code), -1)
+            at[where] = inverse
+        answer = answers.get(count_step(size))
+        if answer is None and len(keys):
+            asked[count_step(size)] = keys, [np.bincount(at[train & (at >= 0)], minlength=len(keys))]
+            break
+        answer = np.zeros(0, np.int64) if answer is None else answer
+        levels.append(Level(keys, at, np.append(answer >> 1, 0), (answer & 1).astype(bool)))
+    if totals is None:
+        return asked, np.zeros(0), None
+
+    seen = levels[0].n[levels[0].at]
+    share = np.where(seen > 0, (1 - totals.unseen) * seen / max(totals.tokens, 1), totals.unseen)
+    for size in range(2, len(levels) + 1):
+        shorter, level = levels[size - 2:size]
+        context, contexts = before(shorter.at), np.flatnonzero(shorter.n >= LEAST_COUNT)
+        if not len(contexts):
+            break
+        if test_step(size) not in answers:
+            place = np.zeros(len(level.keys), np.int64)
+            there = np.flatnonzero(level.at >= 0)
+            place[level.at[there]] = there
+            own = np.flatnonzero(level.own & (level.n[:-1] >= LEAST_COUNT))
+            n, token_at = level.n[own], place[own]
+            group, expected = context[token_at], share[token_at]
+            total = shorter.n[group]
+            sums = lambda x: np.bincount(group, x, len(shorter.keys))[contexts]
+            children = sums(np.ones(len(own)))
+            asked[test_step(size)] = shorter.keys[contexts], [
+                children, sums(n), sums(expected), sums(n * np.log(n / total / expected)),
+                np.where(children > 0, shorter.n[contexts], 0)]
+            break
+        factor = np.zeros(len(shorter.n))
+        factor[contexts] = answers[test_step(size)]
+        factor, n = factor[context], level.n[level.at]
+        mixed = (n + PRIOR * share) / (shorter.n[context] + PRIOR)
+        share = np.where(factor > 0, np.where(n >= LEAST_COUNT, mixed, share * factor), share)
+    return asked, seen, share
+
+
+def test_contexts(children: np.ndarray, n: np.ndarray, expected: np.ndarray, gain: np.ndarray,
+                  total: np.ndarray) -> np.ndarray:
+    """For contexts that the tree keeps, the factor for words without an entry; 0 for the others.
+
+    Each context has a number of frequent ``children``, the sums of their counts
+    ``n``, of their probabilities after the shorter context and of their log-likelihood
+    gains, and its own count ``total``.
+    """
+    total = np.maximum(total, 1)
+    left, left_before = np.maximum(total - n, 0), np.maximum(1 - expected, 1e-12)
+    gain = gain + left * np.log(np.maximum(left / total, 1e-300) / left_before)
+    keep = (children > 0) & (gain > TEST_PENALTY * children + np.log(total + 1))
+    return np.where(keep, np.maximum(1 - (n + PRIOR * expected) / (total + PRIOR), 1e-12) / left_before, 0.0)
+
+
+def _answer_bucket(reports: pa.Table) -> pa.Table:
+    """Add up what blocks report of one bucket's sequences, and answer each block in the order of its report."""
+    reports = reports.sort_by("block")
+    step, packs = reports["step"][0].as_py(), reports["figures"].to_pylist()
+    keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in reports["keys"].to_pylist()]
+    found, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    figures = [np.concatenate([_unpack(p[i], np.float64) for p in packs]) for i in range(len(packs[0]))]
+    totals = np.zeros((3, len(keys)), np.int64)
+    if step % 2:
+        *sums, total = figures
+        most = np.zeros(len(found))
+        np.maximum.at(most, inverse, total)
+        answer = test_contexts(*(np.bincount(inverse, x, len(found)) for x in sums), most)[inverse]
+    else:
+        n = np.bincount(inverse, figures[0], len(found)).astype(np.int64)
+        totals[:, 0] = n.sum(), (n > 0).sum(), ((n == 1) & (found != _END_HASH)).sum()
+        owner = np.empty(len(found), np.int64)
+        owner[inverse[::-1]] = np.arange(len(inverse))[::-1]
+        answer = 2 * n[inverse]
+        answer[owner] += 1
+        if step > count_step(1):
+            answer[n[inverse] < LEAST_COUNT] = 0
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    return pa.Table.from_arrays(
+        [reports["step"], reports["bucket"], reports["block"], pa.array([_pack(a) for a in np.split(answer, ends)], pa.binary()),
+         *map(pa.array, totals)], names=[c.split()[0] for c in _ANSWER.split(", ")])
 
 
 def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", folds: int = 7, held: int = 2,
-                depth: int = DEPTH, least_share: float = LEAST_SHARE) -> DataFrame:
+                depth: int = DEPTH) -> DataFrame:
     """Score every row of ``docs`` by a model of the rows outside the held-out fold.
 
     A text's tokens are its words, A-Z as a-z, and one end. Returns doc_id,
@@ -192,65 +253,65 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     as they occur; other columns are ignored.
     """
     spark = docs.sparkSession
-    blocks = written(_blocks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")),
-                             folds, held), "token_blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
-        "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    vocabulary = written(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    trained = blocks.select(F.explode("doc_ids").alias("id")).where(
-        (F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % folds, F.lit(-1)) != held)).count()
-    known = vocabulary.where("n > 0")
-    distinct, total = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    distinct, total = distinct + (trained > 0), total + trained
-
-    once = known.where("n = 1").count()
-    unseen = (once + 1) / (total + 2)  # the share of words that are new
-    least = max(LEAST_COUNT, least_share * total)
-
-    frequent = known.where(F.col("n") >= least).toPandas()  # at most 1 / least_share rows, like all levels
-    sequences = np.append(frequent["word"].to_numpy(np.int64).view(np.uint64), _TEXT_END)
-    n = np.append(frequent["n"].to_numpy(np.int64), max(trained, 1))
-    order, tree = np.argsort(sequences), []
-    level = Level(sequences[order], sequences[order], n[order], (1 - unseen) * n[order] / max(total, 1))
-    for size in range(2, depth + 2):
-        found = _longer_sequences(blocks, size, level.sequence, folds, held).where(F.col("n") >= least).toPandas()
-        if found.empty:
-            break
-        level, kept = grow_level(found["parts"].to_numpy(), found["n"].to_numpy(), level)
-        tree.append(kept)
-    shared = spark.sparkContext.broadcast(tree)
-
-    answers = words.select("block", "at", "word").join(vocabulary, "word").groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("at", "n"))).alias("found"))
-    joined = blocks.select("block", "doc_ids", "lengths", "codes", "words").join(answers, "block", "left").select(
-        "doc_ids", "lengths", "codes", "words", F.col("found.n").alias("n"))
-    unit = math.log10(total + 1 * (distinct + 1))
+    blocks = written(_blocks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))),
+                     "token_blocks")
+    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
+    shift = np.uint64(64 - max(1, round(math.log2(tokens / BUCKET_TOKENS + 1))))
+
+    def with_answers(answers: DataFrame | None) -> DataFrame:
+        if answers is None:
+            return blocks.withColumn("found", F.lit(None).cast("array<struct<step:int,bucket:long,answer:binary>>"))
+        found = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("step", "bucket", "answer"))).alias("found"))
+        return blocks.join(found, "block", "left")
+
+    def followed(cols: dict, totals: Totals | None) -> Iterator[tuple]:
+        for block, ids, lengths, codes, words, found in zip(*(cols[c] for c in (
+                "block", "doc_ids", "lengths", "codes", "words", "found"))):
+            parts = {}
+            for x in found or []:
+                parts.setdefault(x["step"], []).append(_unpack(x["answer"], np.float64 if x["step"] % 2 else np.int64))
+            answers, lengths = {k: np.concatenate(v) for k, v in parts.items()}, np.array(lengths)
+            train = np.repeat([not is_held(i, folds, held) for i in ids], lengths)
+            yield block, ids, lengths, follow_tree(lengths, train, _unpack(codes, np.int32),
+                                                   np.frombuffer(words, np.uint64), answers, totals, depth)
+
+    def ask(cols: dict, totals: Totals | None) -> dict:
+        rows = []
+        for block, _, _, (asked, _, _) in followed(cols, totals):
+            for step, (keys, figures) in asked.items():
+                bucket = (keys >> shift).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                for start, end in zip(cuts, [*cuts[1:], len(keys)]):
+                    rows.append((step, bucket[start], block, _pack(np.diff(keys[start:end], prepend=np.uint64(0))),
+                                 [_pack(x[start:end].astype(np.float64)) for x in figures]))
+        return dict(zip(("step", "bucket", "block", "keys", "figures"), zip(*rows) if rows else [[]] * 5))
+
+    answers, totals = None, None
+    for _ in range(depth + 2):
+        reports = map_rows(with_answers(answers), lambda cols, totals=totals: ask(cols, totals), _REPORT, batch=1)
+        new = written(reports.groupBy("step", "bucket").applyInArrow(_answer_bucket, _ANSWER), "tree_answers")
+        if totals is None:
+            total, known, once = new.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known", "once")]).first()
+            totals = Totals(total, known, (once + 1) / (total + 2))
+        answers = new if answers is None else answers.union(new)
+        # Spark removes the files of a finished shuffle only once its driver has collected garbage.
+        del reports
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+    unit = math.log10(totals.tokens + totals.known + 1)
 
     def total_up(cols: dict) -> dict:
-        out = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}
-        for _, lengths, codes, words, n in zip(*cols.values()):
-            hashes, n, sums = np.array(words, np.int64).view(np.uint64), np.array(n or [], np.float64), []
-            for _, some, code in _texts(lengths, codes):
-                ends = [k + 1 for k in some]
-                seen = _tokens(code, some, n, trained)
-                score = np.log10(np.where(seen > 0, (1 - unseen) * seen / max(total, 1), unseen))
-                levels = _sequences(_tokens(code, some, hashes, _TEXT_END), ends, len(shared.value) + 1)
-                for size, (contexts, factor, sequences, value) in enumerate(shared.value, start=1):
-                    at, kept = _find(contexts, np.concatenate([np.zeros(1, np.uint64), levels[size - 1][:-1]]))
-                    kept &= levels[size] != 0
-                    score[kept] += factor[at[kept]]
-                    at, known = _find(sequences, levels[size][kept])
-                    score[np.flatnonzero(kept)[known]] = value[at[known]]
-                first = np.cumsum([0, *ends[:-1]])
-                sums.append([np.add.reduceat(x, first) for x in (
-                    np.ones(len(seen), np.int64), (seen > 0).astype(np.int64), np.log10(seen + 1) - unit, score)])
-            for name, parts in zip(out, zip(*sums)):
-                out[name].append(np.concatenate(parts))
-        return {"doc_id": cols["doc_ids"], **out}
-
-    rows = map_rows(joined, total_up, "doc_id array<long>, n_tokens array<long>, n_known array<long>, "
+        out = {k: [] for k in ("doc_id", "n_tokens", "n_known", "base_score", "score")}
+        for _, ids, lengths, (_, seen, share) in followed(cols, totals):
+            sums = lambda x: np.add.reduceat(x, np.cumsum(lengths) - lengths)
+            for name, values in zip(out, (ids, lengths, sums((seen > 0).astype(np.int64)), sums(np.log10(seen + 1) - unit),
+                                          sums(np.log10(share)))):
+                out[name].append(values)
+        return out
+
+    rows = map_rows(with_answers(answers), total_up, "doc_id array<long>, n_tokens array<long>, n_known array<long>, "
                     "base_score array<double>, score array<double>", batch=1)
     rows = rows.select(F.inline(F.arrays_zip("doc_id", "n_tokens", "n_known", "base_score", "score")))
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     return rows.select("doc_id", F.coalesce(fold == held, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
-                       F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+                       F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score")
