@@ -14,7 +14,8 @@ for every micro-batch:
    grouping-sets aggregation into one ``rollups`` table: app opens per hour,
    campaign and channel; opens and purchases per hour; activity fragments per
    user and gap-sized time bucket; hourly counts under a one-hour watermark
-   with the rows it drops;
+   with the rows it drops (the watermark follows arrival times inside the batch
+   too, so a long batch drops what short ones would);
 4. records the latest event time loaded so far (the watermark's progress) in
    a marker named after the batch, so the next batch finds it in one listing.
 
@@ -27,7 +28,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +42,8 @@ from clickpath.streaming.batches import (batch_dates, latest_mark, read_dated, r
 
 SESSION_GAP = timedelta(minutes=30)
 LATENESS = timedelta(hours=1)
+# Inside a micro-batch the watermark moves after each of these spans of arrival time.
+ARRIVAL_SPAN = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
@@ -128,13 +131,25 @@ GRAINS = {
 _ROLLUP_COLUMNS = ["hour", "campaign_id", "channel_id", "user_id", "bucket", "event_type"]
 
 
+def _with_late(new: DataFrame, before: datetime | None, lateness: timedelta) -> DataFrame:
+    """Mark events more than ``lateness`` behind the latest event time that arrived in an earlier span.
+
+    ``before`` is the latest event time of earlier batches. Rows without an arrival time are held against it alone.
+    """
+    rows = new.withColumn("arrival", F.floor(epoch_seconds("received_at") / F.lit(int(ARRIVAL_SPAN.total_seconds()))))
+    earlier = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = rows.where("arrival is not null").groupBy(F.col("arrival").alias("span")).agg(F.max("event_time").alias("top"))
+    spans = spans.select("span", F.max("top").over(earlier).alias("reached"))
+    reached = F.greatest("reached", F.lit(before).cast("timestamp_ntz"))
+    return rows.join(spans, F.col("arrival") == F.col("span"), "left").withColumn(
+        "late", F.coalesce(F.col("event_time") < reached - F.lit(lateness), F.lit(False))).drop("arrival", "span", "reached")
+
+
 def _write_aggregates(spark, new: DataFrame, batch_id: int, out: Layout, gap: timedelta,
                       lateness: timedelta) -> None:
     """All partial aggregates of the batch's new rows in one grouping-sets pass and one write."""
     wm = _watermark_before(spark, out, batch_id)
-    late = F.lit(False) if wm is None else F.col("event_time") < F.lit(wm - lateness)
-    rows = new.withColumn("bucket", F.floor(epoch_seconds("event_time") / F.lit(int(gap.total_seconds())))) \
-        .withColumn("late", late)
+    rows = _with_late(new, wm, lateness).withColumn("bucket", F.floor(epoch_seconds("event_time") / F.lit(int(gap.total_seconds()))))
     sets = [[F.col(c) for c in cols] for cols in GRAINS.values()]
     g = rows.groupingSets(sets, *[F.col(c) for c in _ROLLUP_COLUMNS]).agg(
         F.grouping_id().alias("gid"),

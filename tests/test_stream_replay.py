@@ -67,3 +67,14 @@ def test_session_gap_is_given_at_ingestion(spark, tmp_path):
         clickstream.activity_sessions(spark, out, timedelta(minutes=5))
     with pytest.raises(ValueError):
         clickstream.start_ingest(spark, source, out, progress)
+
+
+def test_late_events_are_found_inside_one_batch(spark, tmp_path):
+    out = clickstream.Layout(str(tmp_path / "one-batch"))
+    clickstream.process_batch(spark, spark.createDataFrame([OPEN_1, BUY_1, OPEN_2, LATE_BUY, (
+        "u4", "e6", "purchase", _t("2020-12-06 08:30:00"), "{'purchase_id': 'p4'}", 1, _t("2020-12-06 09:20:00")), (
+        "u5", "e7", "purchase", _t("2020-12-06 07:30:00"), "{'purchase_id': 'p5'}", 1, _t("2020-12-06 09:20:00"))],
+        APP_EVENTS), 0, out)
+    dropped = clickstream.watermarked_counts(spark, out.root).where("dropped > 0").collect()
+    assert sorted((str(r.hour), r.events, r.dropped) for r in dropped) == [
+        ("2020-12-05 07:00:00", 0, 1), ("2020-12-06 07:00:00", 0, 1)]
