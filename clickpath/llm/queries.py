@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.llm import bpe, kdtree, mixing, neighbours, quality, secret_scan, simhash, suffix_tree, toxicity, url_filter
+from clickpath.llm import (bpe, kdtree, mixing, neighbours, periodic_runs, pieces, quality, secret_scan, simhash, suffix_tree,
+                           toxicity, url_filter, whitening)
 from clickpath.llm.tables import fold, read
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -57,6 +58,35 @@ def encode_corpus(spark: SparkSession, data_dir: str, tokenizer: str | None = No
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def encode_corpus_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Piece count and digests of every document's piece ids and decoded text."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = pieces.encode_pieces(read(spark, data_dir, "documents"), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the sixteen directions of most variance, scaled to variance one."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Number, longest and digest of every document's periodic runs, and a digest of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(
+        a["length"] != b["length"], F.signum(b["length"] - a["length"])).when(
+        a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(F.signum(a["period"] - b["period"])).cast("int")), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]),
+                                                   F.lit("\n")))
+    found = found.select("doc_id", "runs", "collapsed", F.when(F.size("runs") > 0, longest).alias("longest"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), *[F.col(f"longest.{c}").alias(c) for c in ("start", "length", "period")],
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mixed corpus takes."""
     mixed = mixing.mix_sources(read(spark, data_dir, "documents"), texts=False)

@@ -12,6 +12,7 @@ from clickpath.runtime import fresh_dir
 
 # The bytes 0x20 and 0x09 to 0x0D separate words; everything else belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
+SLICE_BYTES = 1 << 24
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,24 +30,36 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(rows: pa.RecordBatch, most_rows: int, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``rows`` in slices of a bounded number of rows and bytes; a longer single row is a slice of its own."""
+    if rows.num_rows > 1 and (rows.num_rows > most_rows or rows.nbytes > most_bytes):
+        half = rows.num_rows // 2
+        yield from slices(rows.slice(0, half), most_rows, most_bytes)
+        yield from slices(rows.slice(half), most_rows, most_bytes)
+    elif rows.num_rows:
+        yield rows
+
+
 def map_rows(df: DataFrame, rows: Callable[[dict[str, list]], dict[str, object]], schema: str,
              batch: int = 1000) -> DataFrame:
-    """Apply ``rows`` to column lists of at most ``batch`` rows at a time.
+    """Apply ``rows`` to column lists of at most ``batch`` rows, and about ``SLICE_BYTES`` bytes, at a time.
 
-    ``rows`` gets each column as a Python list and returns the new columns.
+    ``rows`` gets each column as a Python list and returns the new columns, as
+    sequences or Arrow arrays.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     target = to_arrow_schema(_parse_datatype_string(schema))
 
+    def column(values: object, kind: pa.DataType) -> pa.Array:
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, type=kind)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, batch):
-                part = whole.slice(start, batch)
+            for part in slices(whole, batch):
                 out = rows({n: c.to_pylist() for n, c in zip(part.schema.names, part.columns)})
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out[f.name], type=f.type) for f in target], schema=target)
+                yield pa.RecordBatch.from_arrays([column(out[f.name], f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, schema)
 
