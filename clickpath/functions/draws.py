@@ -37,9 +37,8 @@ def draw(seed: int, tag: str, lo: int, hi: int, *parts) -> Column:
     return (F.lit(lo) + F.pmod(keyed_hash(seed, tag, *parts), F.lit(hi - lo + 1))).cast("int")
 
 
-def uid(seed: int, tag: str, *parts) -> Column:
-    """UUID-4 shaped text (8-4-4-4-12, version digit 4, variant digit 8)."""
-    h = keyed_hex(seed, tag, *parts)
+def uuid_shaped(h: Column) -> Column:
+    """Hex digits as UUID-4 shaped text (8-4-4-4-12, version digit 4, variant digit 8)."""
     return F.concat(
         F.substring(h, 1, 8), F.lit("-"),
         F.substring(h, 9, 4), F.lit("-4"),
@@ -47,3 +46,8 @@ def uid(seed: int, tag: str, *parts) -> Column:
         F.substring(h, 18, 3), F.lit("-"),
         F.substring(h, 21, 12),
     )
+
+
+def uid(seed: int, tag: str, *parts) -> Column:
+    """A UUID-4 shaped id drawn from the key."""
+    return uuid_shaped(keyed_hex(seed, tag, *parts))

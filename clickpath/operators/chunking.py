@@ -70,4 +70,4 @@ def write_chunks(lines: DataFrame, chunks: DataFrame, dst: str, src: str | None
     out = heads.unionByName(body).repartition("file_id", "chunk").sortWithinPartitions("file_id", "chunk", "ord")
     out.select("file_id", "chunk", "text").write.mode("errorifexists") \
         .option("lineSep", "\n").partitionBy("file_id", "chunk").text(out_dir)
-    return out_dir
+    return versions.publish(lines.sparkSession, out_dir)

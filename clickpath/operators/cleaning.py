@@ -144,7 +144,7 @@ def ingest_events(raw: DataFrame, out_dir: str) -> str:
     # (hash partitioning on the date alone would give each day a single task).
     (out.repartitionByRange("outcome", "event_date", "event_id")
         .write.mode("errorifexists").partitionBy("outcome", "event_date").parquet(out_dir))
-    return out_dir
+    return versions.publish(raw.sparkSession, out_dir)
 
 
 # Both outcomes of a load; declared, so that an outcome without rows reads as an empty table.

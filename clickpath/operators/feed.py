@@ -86,7 +86,7 @@ def ingest_feed(raw: DataFrame, out_dir: str) -> str:
         F.when(valid, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
     out.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return out_dir
+    return versions.publish(raw.sparkSession, out_dir)
 
 
 def read_valid_records(spark, out_dir: str) -> DataFrame:

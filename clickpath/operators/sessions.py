@@ -19,12 +19,12 @@ SESSION_FIELDS = ["session_id", "start_time", "campaign_id", "channel_id"]
 
 
 def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-               drop_repeats: bool = True) -> DataFrame:
+               drop_repeats: bool = True, outside: bool = False) -> DataFrame:
     """Clean events with their session's id, start, campaign and channel.
 
     ``events`` are typed events; when they carry a validation ``reason`` only
     rows without one are used. Events before a user's first app_open belong
-    to no session and are dropped. With ``drop_repeats`` repeated deliveries
+    to no session and are dropped, or with ``outside`` kept without one. With ``drop_repeats`` repeated deliveries
     are removed first (combined map-side); pass False for an already
     de-duplicated table such as the clean event table.
     """
@@ -42,7 +42,7 @@ def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     out = running_by_key(ev, ["user_id"], "event_time", ["rank", "event_id"],
                          [Running("session", open_info)], bucket_seconds=bucket_seconds,
                          drop_repeats=drop_repeats, where=valid)
-    out = out.where(F.col("session").isNotNull())
+    out = out if outside else out.where(F.col("session").isNotNull())
     return out.select(
         "event_id", "user_id", "event_type", "event_time", "rank", "purchase_id", "batch",
         "received_at", *[F.col(f"session.{c}").alias(c) for c in SESSION_FIELDS],

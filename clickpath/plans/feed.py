@@ -40,7 +40,7 @@ def upsert_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = versions.new_version(out_dir or fresh_dir(spark, "purchases_merged"))
     merged = feed_op.upsert_purchases(purchases(spark, data_dir), feed_op.valid_feed(_feed(spark, data_dir)))
     merged.write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return spark.read.parquet(versions.publish(spark, out_dir))
 
 
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:

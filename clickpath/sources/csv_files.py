@@ -57,8 +57,8 @@ def write_shards(df: DataFrame, root: str, name: str, shard_col: str = "batch",
     """Publish a new version of table ``root/name``: one headered gzip CSV per ``shard_col`` value.
 
     Boolean columns are rendered as True/False and times with whole seconds;
-    other columns keep their text form. The version replaces what readers of
-    the table see (see ``versions``); nothing is deleted and sibling folders
+    other columns keep their text form. The version replaces what any reader of
+    the folder sees (see ``versions``); nothing is deleted and sibling folders
     are not touched. ``clustered`` states that every shard's rows already sit
     in a single partition, which skips the shuffle that gathers them.
     Returns the version folder.
@@ -76,7 +76,7 @@ def write_shards(df: DataFrame, root: str, name: str, shard_col: str = "batch",
     out = out if clustered else out.repartition(shard_col)
     (out.write.mode("errorifexists").options(**WRITE_OPTIONS)
        .partitionBy(shard_col).csv(path))
-    return path
+    return versions.publish(df.sparkSession, path)
 
 
 def read_shards(spark: SparkSession, path: str, columns: list[str], shard_col: str = "batch") -> DataFrame:

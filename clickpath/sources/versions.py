@@ -2,9 +2,11 @@
 
 A writer never removes an existing folder. Each write goes to a new version
 folder ``<table>/v=<UTC time>-<id>`` and readers use the newest version whose
-write completed (it holds Spark's ``_SUCCESS`` marker). A rerun therefore
-replaces what readers see (a smaller rerun leaves no stale batch or chunk
-visible) while earlier versions stay on disk until an operator removes them.
+write completed (it holds Spark's ``_SUCCESS`` marker). ``publish`` then sets the
+earlier versions aside as ``<table>/_replaced-<...>``, a name that Spark and other
+readers of folders skip. So any plain read of the table's folder sees the newest
+run alone, without stale batches or chunks, while earlier versions stay on disk
+until an operator removes them.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 PREFIX = "v="
+REPLACED = "_replaced-"
 
 
 def new_version(table: str) -> str:
@@ -43,6 +46,22 @@ def completed_versions(spark: SparkSession, table: str) -> list[str]:
     return [f"{table.rstrip('/')}/{n}" for n in sorted(out)]
 
 
+def publish(spark: SparkSession, version: str) -> str:
+    """Set aside the completed versions older than ``version``, which has just been written; returns it.
+
+    A version still being written by another run is left alone, and so is a newer
+    one. Renaming a folder twice, as two runs at once may try, does no harm.
+    """
+    jvm = spark.sparkContext._jvm
+    table = version.rsplit("/", 1)[0]
+    for old in completed_versions(spark, table):
+        if old < version:
+            path, fs = _fs(spark, old)
+            name = old.rsplit("/", 1)[1].removeprefix(PREFIX)
+            fs.rename(path, jvm.org.apache.hadoop.fs.Path(f"{table}/{REPLACED}{name}"))
+    return version
+
+
 def latest_version(spark: SparkSession, table: str) -> str:
     versions = completed_versions(spark, table)
     if not versions:

@@ -56,7 +56,10 @@ def test_written_chunks(spark, tmp_path):
     second = chunking.write_chunks(small, chunking.assign_chunks(small), dst)
     assert versions.latest_version(spark, dst) == second
     assert len(glob.glob(os.path.join(second, "file_id=7", "chunk=*", "part-*"))) == 1
-    assert len(glob.glob(os.path.join(first, "file_id=7", "chunk=*", "part-*"))) == 3
+    # The larger run is set aside: a plain read of the folder sees the newest chunks alone.
+    aside = first.replace("v=", versions.REPLACED)
+    assert len(glob.glob(os.path.join(aside, "file_id=7", "chunk=*", "part-*"))) == 3
+    assert spark.read.text(dst).count() == 101
     third = chunking.write_chunks(lines, chunks, dst)
     seen = []
     for c in range(3):
@@ -82,6 +85,16 @@ def test_header_only_and_blank(spark):
     assert chunking.assign_chunks(lines).where("file_id = 1").count() == 0
 
 
+@pytest.mark.parametrize("inside", ["a\u0085b", "a\u2028b", "a\rb", "a\nb", "a,\r", '""', "\u2029"])
+def test_quotes_go_whatever_a_field_holds(spark, inside):
+    # Made-up CSV lines for the test.
+    rows = [(1, 1, '"k\u2028",v'), (1, 2, f'"{inside}",2'), (1, 3, f'1,"{inside}"\r')]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no bigint, line string")
+    got = [tuple(r) for r in csv_text.read_headered_csv(lines).select("line_no", "column_name", "value").collect()]
+    bare = inside.replace('""', '"')
+    assert sorted(got) == [(2, "k\u2028", bare), (2, "v", "2"), (3, "k\u2028", "1"), (3, "v", bare)]
+
+
 def test_empty_fields_keep_their_place(spark):
     # Made-up CSV lines for the test.
     rows = [(1, 1, "a,b,c"), (1, 2, ",x,y"), (1, 3, ",,"), (1, 4, '"",x,y'), (1, 5, "x,,")]
@@ -115,6 +128,9 @@ def test_shards_layout(spark, sf01, tmp_path):
     assert versions.latest_version(spark, table) == newest
     assert len(glob.glob(os.path.join(newest, "batch=*"))) == 1
     assert csv_files.read_purchase_shards(spark, table).select("batch").distinct().count() == 1
+    plain = spark.read.option("header", True).csv(table)
+    assert plain.select("batch").distinct().count() == 1
+    assert plain.count() == src.where(F.col("batch") == min(batches)).count()
     assert os.path.exists(os.path.join(root, "other_table", "keep.txt"))
 
 
