@@ -31,7 +31,7 @@ DEFAULT_BUCKET_SECONDS = 600
 
 @dataclass(frozen=True)
 class Running:
-    """One running value: ``kind`` is 'last' (last non-null), 'first' (first non-null) or 'sum'."""
+    """One running value: ``kind`` is 'last' (last non-null), 'first' (first non-null), 'min' or 'sum'."""
 
     name: str
     expr: Column
@@ -62,7 +62,7 @@ def running_by_key(
     if drop_repeats:
         parts = parts.dropDuplicates()  # equal rows share a bucket: no further exchange
     valued = {f"__v{i}": v.expr for i, v in enumerate(values)}
-    # Copies change no first or last value, but they do change sums.
+    # Copies change no first, last or least value, but they do change sums.
     summed = parts if drop_repeats and any(v.kind == "sum" for v in values) else rows
     summed, parts = summed.withColumns(valued), parts.withColumns(valued)
 
@@ -74,6 +74,8 @@ def running_by_key(
             aggs.append(F.max_by(c, F.when(c.isNotNull(), ordering)).alias(f"__s{i}"))
         elif v.kind == "first":
             aggs.append(F.min_by(c, F.when(c.isNotNull(), ordering)).alias(f"__s{i}"))
+        elif v.kind == "min":
+            aggs.append(F.min(c).alias(f"__s{i}"))
         else:
             aggs.append(F.sum(c).alias(f"__s{i}"))
     summary = summed.groupBy(*key, b).agg(*aggs)
@@ -86,6 +88,8 @@ def running_by_key(
             carried = F.last(s, ignorenulls=True).over(before)
         elif v.kind == "first":
             carried = F.first(s, ignorenulls=True).over(before)
+        elif v.kind == "min":
+            carried = F.min(s).over(before)
         else:
             carried = F.sum(s).over(before)
         carry_cols.append(carried.alias(f"__c{i}"))
@@ -100,6 +104,8 @@ def running_by_key(
             res = F.coalesce(F.last(c, ignorenulls=True).over(local), carried)
         elif v.kind == "first":
             res = F.coalesce(carried, F.first(c, ignorenulls=True).over(local))
+        elif v.kind == "min":
+            res = F.least(carried, F.min(c).over(local))
         else:
             res = F.coalesce(F.sum(c).over(local), F.lit(0)) + F.coalesce(carried, F.lit(0))
         out = out.withColumn(v.name, res)

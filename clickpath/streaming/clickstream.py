@@ -25,6 +25,7 @@ session whenever they arrive, and nothing is kept in streaming state.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -95,15 +96,19 @@ def events_schema(spark: SparkSession) -> T.StructType:
     return _loaded_rows(spark.createDataFrame([], APP_EVENTS)).schema
 
 
+# A further step of every micro-batch: (spark, raw rows, new clean rows, batch id, layout).
+Step = Callable[[SparkSession, DataFrame, DataFrame, int, Layout], None]
+
+
 def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layout,
-                  gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS) -> None:
+                  gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS, steps: Sequence[Step] = ()) -> None:
     """Load one micro-batch; safe to run again for the same batch id.
 
     Clean and quarantined rows go to one date-first ``events`` table
     partitioned by date (the event date, or the arrival date for rows without
     a usable time) and outcome. Copies share that date, so the anti-join
     against earlier batches lists and reads only the folders of the dates
-    present in this batch.
+    present in this batch. ``steps`` follow with the clean rows that are new.
     """
     rows = _loaded_rows(raw).persist()
     new = rows
@@ -116,6 +121,8 @@ def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layou
         clean = new.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS) \
             .withColumn("hour", hour_start(F.col("event_time")))
         _write_aggregates(spark, clean, batch_id, out, gap, lateness)
+        for step in steps:
+            step(spark, rows, clean.drop("hour"), batch_id, out)
     finally:
         new.unpersist()
         rows.unpersist()
@@ -190,11 +197,13 @@ def stored_gap(spark: SparkSession, out_root: str) -> timedelta | None:
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint_dir: str,
-                 files_per_trigger: int = 1, available_now: bool = True, gap: timedelta = SESSION_GAP) -> StreamingQuery:
+                 files_per_trigger: int = 1, available_now: bool = True, gap: timedelta = SESSION_GAP,
+                 steps: Sequence[Step] = ()) -> StreamingQuery:
     """Start the ingestion stream; progress lives in ``checkpoint_dir`` so a restart resumes.
 
     ``gap`` is the least inactivity that can later close a session, in whole
-    seconds; a restart must name the same one.
+    seconds; a restart must name the same one. ``steps`` are run on every
+    micro-batch after it is loaded (see ``journeys``).
     """
     out, known = Layout(out_root), stored_gap(spark, out_root)
     if known is None:
@@ -202,7 +211,7 @@ def start_ingest(spark: SparkSession, source_dir: str, out_root: str, checkpoint
     elif known != gap:
         raise ValueError(f"activity below {out_root} is stored for a gap of {known}, not {gap}")
     writer = event_stream(spark, source_dir, files_per_trigger).writeStream \
-        .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out, gap)) \
+        .foreachBatch(lambda df, bid: process_batch(spark, df, bid, out, gap, steps=steps)) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -217,6 +226,12 @@ def _events(spark: SparkSession, out_root: str) -> DataFrame:
     return ev
 
 
+def clean_rows_of(spark: SparkSession, out: Layout, dates: list, before: int) -> DataFrame | None:
+    """Clean rows with an event on one of ``dates`` that batches before ``before`` loaded; None without any."""
+    ev = read_dated(spark, out.path("events"), events_schema(spark), "part_date", dates=dates, before=before)
+    return None if ev is None else ev.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS)
+
+
 def clean_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The clean event table (partitioned by event date) loaded so far."""
     ev = _events(spark, out_root)
