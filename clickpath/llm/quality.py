@@ -136,7 +136,7 @@ class QualityModel:
 
 
 def fit(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Vote statistics of all texts, and a scorer fitted on about ``training_rows`` drawn by a hash."""
+    """Vote statistics of all texts, and a scorer fitted on at most ``training_rows`` different texts."""
     full = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(WORD))
 
     def vote(cols: dict) -> dict:
@@ -154,12 +154,11 @@ def fit(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS)
         return {"label": [good[_votes(m)] for m in measures],
                 "features": [_features(d, m).astype(np.float16).tobytes() for d, m in zip(data, measures)]}
 
-    most = 1 << 30
-    drawn = F.pmod(F.xxhash64("text", F.lit("training")), F.lit(most)) <= int(
-        most * min(1.0, training_rows / sum(counts.values())))
-    sample = map_rows(full.where(drawn).limit(2 * training_rows), training, "label double, features binary").toPandas()
-    if sample.empty:
-        return QualityModel(good, accuracies, np.zeros(0))
+    # Copies of a text are drawn once, and the draw is the same in every run.
+    known = full.withColumn("hash", F.xxhash64("text"))
+    drawn = known.select("hash").distinct().orderBy(F.xxhash64("hash"), "hash").limit(training_rows)
+    once = known.join(F.broadcast(drawn), "hash").groupBy("hash").agg(F.first("text").alias("text"))
+    sample = map_rows(once.select("text"), training, "label double, features binary").toPandas()
     # Rows come in no fixed order: sort them, so that reruns fit alike.
     sample = sample.sort_values(["features", "label"])
     features = np.frombuffer(b"".join(sample["features"]), np.float16).reshape(-1, FEATURES).astype(np.float32)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpath.llm.tables import written
+from clickpath.llm.tables import unused, written
 
 SCOPE = 400
 _NAME = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -123,9 +123,10 @@ def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     as it is. Overlapping spans become one mark.
     """
     found = find_secrets(docs, doc_id, text)
-    spans = (found.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"),
-                          F.array_sort(F.concat("strong", "linked")).alias("_spans"))
-             .where(F.size("_spans") > 0).distinct())
+    own, content, held = (unused(docs, name) for name in ("_id", "_content", "_spans"))
+    spans = (found.select(F.col("doc_id").alias(own), F.col("content").alias(content),
+                          F.array_sort(F.concat("strong", "linked")).alias(held))
+             .where(F.size(held) > 0).distinct())
     body = F.col(text)
 
     def step(acc: Column, span: Column) -> Column:
@@ -135,8 +136,8 @@ def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         .otherwise(acc["out"]).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_spans", start, step,
+    clean = F.aggregate(held, start, step,
                         lambda acc: F.concat(acc["out"], F.substring(body, acc["at"] + 1, F.length(body))))
-    joined = docs.join(spans, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(body) == F.col("_content")), "left")
-    return joined.select(*[F.when(F.col("_spans").isNull(), body).otherwise(clean).alias(c) if c == text
+    joined = docs.join(spans, F.col(doc_id).eqNullSafe(F.col(own)) & (F.xxhash64(body) == F.col(content)), "left")
+    return joined.select(*[F.when(F.col(held).isNull(), body).otherwise(clean).alias(c) if c == text
                            else F.col(c) for c in docs.columns])

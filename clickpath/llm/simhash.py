@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpath.llm.components import connected_components
-from clickpath.llm.tables import map_rows, written
+from clickpath.llm.tables import map_rows, unused, written
 
 BITS = 64
 SHINGLES_AT_ONCE = 1 << 16
@@ -147,9 +147,10 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "content")
     rows = prints.groupBy("fingerprint", "doc_id", "content").agg(F.count(F.lit(1)).alias("n"))
     rows = rows.join(_with_first(prints, radius, row), "fingerprint").select(
-        F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "n", (row == F.col("first")).alias("stays"))
+        F.col("doc_id").alias(own := unused(docs, "_id")), F.col("content").alias(content := unused(docs, "_content")), "n",
+        (row == F.col("first")).alias("stays"))
     # Most rows are alone in their group: only the others have to be looked up.
     others = written(rows.where("n > 1 or not stays"), "copies")
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_content"))
+    same = F.col(doc_id).eqNullSafe(F.col(own)) & (F.xxhash64(text) == F.col(content))
     repeated = docs.join(others.where("stays"), same, "left_semi").dropDuplicates([doc_id, text])
     return docs.join(others, same, "left_anti").unionByName(repeated)

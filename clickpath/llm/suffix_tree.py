@@ -19,7 +19,6 @@ so frequent ones burden no bucket.
 
 from __future__ import annotations
 
-import gc
 import math
 import uuid
 import zlib
@@ -44,6 +43,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = b" "  # ends every text; no word is a space
 _END_HASH = np.uint64(xxhash.xxh64_intdigest(_END))
 _BLOCK = "block long, doc_ids array<long>, lengths array<int>, codes binary, words binary, tokens long"
+# Types of what is reported with the keys of a counting step, and of a testing step.
+FIGURES = [np.float64], [np.float64, np.float64, np.float32, np.float32, np.float64]
 _REPORT = "step int, bucket long, block long, keys binary, figures array<binary>"
 _ANSWER = "step int, bucket long, block long, answer binary, tokens long, known long, once long"
 
@@ -56,9 +57,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
     schema = to_arrow_schema(_parse_datatype_string(_BLOCK))
 
     def packed(ids: list, codes: list[np.ndarray], known: dict[bytes, int]) -> pa.RecordBatch:
-        code = np.concatenate(codes)
         words = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
-        row = [uuid.uuid4().int >> 65, ids, [len(c) for c in codes], _pack(code), words.tobytes(), len(code)]
+        order = np.argsort(words)
+        rank = np.empty(len(words), np.int32)
+        rank[order] = np.arange(len(words))
+        code = rank[np.concatenate(codes)]
+        row = [uuid.uuid4().int >> 65, ids, [len(c) for c in codes], _pack(code), _pack_keys(words[order]), len(code)]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +98,24 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, of which only the steps are kept."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def key_mask(tokens: int) -> np.uint64:
+    """The leading bits of a sequence's hash that are kept.
+
+    With 16 bits more than it takes to number all tokens, one sequence in
+    65,536 at most is taken for another, however large the corpus is.
+    """
+    return np.uint64((1 << 64) - (1 << max(0, 48 - tokens.bit_length())))
+
+
 def _extended(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hash of the sequence ``context`` with ``word`` after it."""
     longer = context * _STEP + word
@@ -131,19 +153,17 @@ def test_step(size: int) -> int:
     return 2 * size + 1
 
 
-def follow_tree(lengths: np.ndarray, train: np.ndarray, code: np.ndarray, words: np.ndarray, answers: dict[int, np.ndarray],
-                totals: Totals | None, depth: int) -> tuple[dict, np.ndarray, np.ndarray | None]:
+def follow_tree(lengths: np.ndarray, train: np.ndarray, at: np.ndarray, keys: np.ndarray, answers: dict[int, np.ndarray],
+                totals: Totals | None, depth: int, mask: np.uint64) -> tuple[dict, np.ndarray, np.ndarray | None]:
     """Walk a block's tokens down the tree as far as there are answers.
 
+    ``keys`` are the hashes of the block's words, sorted, and ``at`` tells which of them each token is.
+
     Returns what to ask next, as step -> (sorted hashes, figures), each token's
     count in the training texts, and its probability.
     """
     first = np.cumsum(lengths) - lengths
-    order, asked, levels = np.argsort(words), {}, []
-    rank = np.empty(len(words), np.int64)
-    rank[order] = np.arange(len(words))
-    keys, at = words[order], rank[code]
-    token = keys[at]
+    asked, levels, token = {}, [], keys[at]
 
     def before(values: np.ndarray) -> np.ndarray:
         out = np.concatenate([[-1], values[:-1]])
@@ -156,8 +176,8 @@ def follow_tree(lengths: np.ndarray, train: np.ndarray, code: np.ndarray, words:
             frequent, context = last.n >= LEAST_COUNT, before(last.at)
             # A sequence cannot be more frequent than itself without its last word, or without its first.
             where = np.flatnonzero(frequent[last.at] & frequent[context])
-            keys, inverse = np.unique(_extended(last.keys[context[where]], token[where]), return_inverse=True)
-            at = np.full(len(code), -1)
+            keys, inverse = np.unique(_extended(last.keys[context[where]], token[where]) & mask, return_inverse=True)
+            at = np.full(len(token), -1)
             at[where] = inverse
         answer = answers.get(count_step(size))
         if answer is None and len(keys):
@@ -216,15 +236,15 @@ def _answer_bucket(reports: pa.Table) -> pa.Table:
     """Add up what blocks report of one bucket's sequences, and answer each block in the order of its report."""
     reports = reports.sort_by("block")
     step, packs = reports["step"][0].as_py(), reports["figures"].to_pylist()
-    keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in reports["keys"].to_pylist()]
+    keys = [_unpack_keys(k) for k in reports["keys"].to_pylist()]
     found, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    figures = [np.concatenate([_unpack(p[i], np.float64) for p in packs]) for i in range(len(packs[0]))]
+    figures = [np.concatenate([_unpack(p[i], kind) for p in packs]).astype(np.float64) for i, kind in enumerate(FIGURES[step % 2])]
     totals = np.zeros((3, len(keys)), np.int64)
     if step % 2:
         *sums, total = figures
         most = np.zeros(len(found))
         np.maximum.at(most, inverse, total)
-        answer = test_contexts(*(np.bincount(inverse, x, len(found)) for x in sums), most)[inverse]
+        answer = test_contexts(*(np.bincount(inverse, x, len(found)) for x in sums), most)[inverse].astype(np.float32)
     else:
         n = np.bincount(inverse, figures[0], len(found)).astype(np.int64)
         totals[:, 0] = n.sum(), (n > 0).sum(), ((n == 1) & (found != _END_HASH)).sum()
@@ -256,7 +276,7 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
     blocks = written(_blocks(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))),
                      "token_blocks")
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-    shift = np.uint64(64 - max(1, round(math.log2(tokens / BUCKET_TOKENS + 1))))
+    shift, mask = np.uint64(64 - max(1, round(math.log2(tokens / BUCKET_TOKENS + 1)))), key_mask(tokens)
 
     def with_answers(answers: DataFrame | None) -> DataFrame:
         if answers is None:
@@ -269,11 +289,11 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
                 "block", "doc_ids", "lengths", "codes", "words", "found"))):
             parts = {}
             for x in found or []:
-                parts.setdefault(x["step"], []).append(_unpack(x["answer"], np.float64 if x["step"] % 2 else np.int64))
+                parts.setdefault(x["step"], []).append(_unpack(x["answer"], np.float32 if x["step"] % 2 else np.int64))
             answers, lengths = {k: np.concatenate(v) for k, v in parts.items()}, np.array(lengths)
             train = np.repeat([not is_held(i, folds, held) for i in ids], lengths)
-            yield block, ids, lengths, follow_tree(lengths, train, _unpack(codes, np.int32),
-                                                   np.frombuffer(words, np.uint64), answers, totals, depth)
+            yield block, ids, lengths, follow_tree(lengths, train, _unpack(codes, np.int32), _unpack_keys(words), answers, totals,
+                                                   depth, mask)
 
     def ask(cols: dict, totals: Totals | None) -> dict:
         rows = []
@@ -282,8 +302,8 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
                 bucket = (keys >> shift).astype(np.int64)
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
                 for start, end in zip(cuts, [*cuts[1:], len(keys)]):
-                    rows.append((step, bucket[start], block, _pack(np.diff(keys[start:end], prepend=np.uint64(0))),
-                                 [_pack(x[start:end].astype(np.float64)) for x in figures]))
+                    rows.append((step, bucket[start], block, _pack_keys(keys[start:end]),
+                                 [_pack(x[start:end].astype(kind)) for x, kind in zip(figures, FIGURES[step % 2])]))
         return dict(zip(("step", "bucket", "block", "keys", "figures"), zip(*rows) if rows else [[]] * 5))
 
     answers, totals = None, None
@@ -294,10 +314,6 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
             total, known, once = new.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known", "once")]).first()
             totals = Totals(total, known, (once + 1) / (total + 2))
         answers = new if answers is None else answers.union(new)
-        # Spark removes the files of a finished shuffle only once its driver has collected garbage.
-        del reports
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
     unit = math.log10(totals.tokens + totals.known + 1)
 
     def total_up(cols: dict) -> dict:

@@ -13,21 +13,36 @@ from clickpath.runtime import fresh_dir
 # The bytes 0x20 and 0x09 to 0x0D separate words; everything else belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 24
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder on shared storage and read back.
 
     What follows starts from these files, so a lost executor costs a re-read
-    and not a recomputation, and Spark knows the real size of the table.
+    and not a recomputation, and Spark knows the real size of the table. Nothing
+    needs the shuffled rows after that, so Spark is asked to remove them at once.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, name)
+    before = spark.conf.get(_REMOVE_SHUFFLES)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.select("*").write.parquet(path)  # a query takes over the setting when it is made
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def slices(rows: pa.RecordBatch, most_rows: int, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -44,15 +44,31 @@ def canonical_url(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat(F.lit("https://"), host, path, F.regexp_replace(query, r"[?&]\z", "")))
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """The whole address that ``link`` names on the page at ``url``; null for other schemes than ``name://``."""
+    site = F.regexp_extract(url, r"\A([\s\S]*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(url, r"\A[\s\S]*?://[^/?#]*([^?#]*/)", 1)
+    path = F.when(link.startswith("/"), link).otherwise(F.concat(F.when(folder != "", folder).otherwise("/"), link))
+    steps = F.split(F.regexp_extract(path, r"\A([^?#]*)", 1), "/")
+    last = F.when(F.element_at(steps, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda way, step: F.when(
+        step == "..", F.slice(way, F.lit(1), F.greatest(F.lit(1), F.size(way) - 1))).when(step == ".", way).otherwise(
+        F.concat(way, F.array(step))))
+    whole = F.concat(site, F.array_join(F.concat(walked, last), "/"), F.regexp_extract(path, r"\A[^?#]*([\s\S]*)", 1))
+    return (F.when(link.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when((link == "") | link.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(link.startswith("//"), F.concat(F.regexp_extract(url, r"\A([\s\S]*?:)//", 1), link))
+            .when(link.startswith("?") | link.startswith("#"), F.concat(F.regexp_extract(url, r"\A([^?#]*)", 1), link))
+            .otherwise(whole))
+
+
 def _targets(url: Column, html: Column) -> Column:
     """Addresses that the page's URL, canonical link and refresh tag lead to."""
     link = F.regexp_extract(html, r"""(?i)(<link\b[^>]*\brel=["']?canonical\b[^>]*>)""", 1)
     tag = F.regexp_extract(html, r"""(?i)(<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>)""", 1)
     named = [F.regexp_extract(link, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1),
              F.regexp_extract(tag, r"""(?i)\burl=["']?([^"'\s>]+)""", 1)]
-    site = F.regexp_extract(url, r"\A([\s\S]*?://[^/?#]*)", 1)
-    whole = [F.when(t.contains("://"), t).when(t.startswith("/"), F.concat(site, t)) for t in named]
-    return F.array_distinct(F.array_compact(F.array(canonical_url(url), *[canonical_url(t) for t in whole])))
+    return F.array_distinct(F.array_compact(F.array(canonical_url(url), *[canonical_url(resolved(t, url)) for t in named])))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

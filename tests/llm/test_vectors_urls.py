@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickpath.llm import kdtree, neighbours, url_filter
 from clickpath.llm.components import connected_components
@@ -73,3 +74,22 @@ def test_url_verdicts(spark):
                    (5, "", "", "-", "allow"), (6, "", "", "-", "allow"),
                    (7, "free.net", "/", "-", "allow"), (7, "free.net", "/", "-", "allow")]
     assert url_filter.judge_urls(frame.limit(0), rules).count() == 0
+
+
+def test_links_are_resolved_as_browsers_do(spark):
+    from urllib.parse import urljoin
+    page = "https://a.net/one/two.html?q=1#top"
+    links = ["http://b.net/x", "//b.net/x", "/x", "x.html", "./x", "../x", "../../../x", "x/../y/./z", "?p=2", "..", ".", "x/..", "x?u=a/../b"]
+    frame = spark.createDataFrame([(link,) for link in links + ["", "mailto:someone"]], "link string")
+    got = {r.link: r.whole for r in frame.select("link", url_filter.resolved(frame["link"], F.lit(page)).alias("whole")).collect()}
+    assert got == {link: urljoin(page, link) for link in links} | {"": None, "mailto:someone": None}
+
+
+def test_blocks_spread_over_relative_links(spark):
+    rules = spark.createDataFrame([("bad.net", "/", "block")], "host string, path string, action string")
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [(1, "http://a.net/f/p", link("//bad.net/q")), (2, "http://a.net/f/s", link("p")), (3, "http://a.net/g/t", link("../f/s.html")),
+             (4, "http://a.net/g/u", link("s"))]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(frame, rules).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "allow"}
