@@ -43,7 +43,7 @@ BUCKET_TOKENS = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = b" "  # ends every text; no word is a space
 _END_HASH = np.uint64(xxhash.xxh64_intdigest(_END))
-_BLOCK = "block long, doc_ids array<long>, lengths array<int>, codes binary, words binary, tokens long"
+_BLOCK = "block long, doc_ids array<long>, lengths array<int>, codes binary, places binary, words binary, tokens long"
 # Types of what is reported with the keys of a counting step, and of a testing step.
 FIGURES = [np.float64], [np.float64, np.float64, np.float32, np.float32, np.float64]
 _REPORT = "step int, bucket long, block long, keys binary, figures array<binary>"
@@ -59,11 +59,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
     def packed(ids: list, codes: list[np.ndarray], known: dict[bytes, int]) -> pa.RecordBatch:
         words = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
-        order = np.argsort(words)
-        rank = np.empty(len(words), np.int32)
-        rank[order] = np.arange(len(words))
-        code = rank[np.concatenate(codes)]
-        row = [uuid.uuid4().int >> 65, ids, [len(c) for c in codes], _pack(code), _pack_keys(words[order]), len(code)]
+        code, order = np.concatenate(codes), np.argsort(words)
+        # Frequent words get small numbers, which take the least room; ``places`` leads from them to the sorted hashes.
+        places = np.argsort(-np.bincount(code, minlength=len(words))[order], kind="stable").astype(np.int32)
+        number = np.empty(len(words), np.int32)
+        number[order[places]] = np.arange(len(words))
+        row = [uuid.uuid4().int >> 65, ids, [len(c) for c in codes], _pack(number[code]), _pack(places), _pack_keys(words[order]),
+               len(code)]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,15 +289,15 @@ def score_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fol
         return blocks.join(found, "block", "left")
 
     def followed(cols: dict, totals: Totals | None) -> Iterator[tuple]:
-        for block, ids, lengths, codes, words, found in zip(*(cols[c] for c in (
-                "block", "doc_ids", "lengths", "codes", "words", "found"))):
+        for block, ids, lengths, codes, places, words, found in zip(*(cols[c] for c in (
+                "block", "doc_ids", "lengths", "codes", "places", "words", "found"))):
             parts = {}
             for x in found or []:
                 parts.setdefault(x["step"], []).append(_unpack(x["answer"], np.float32 if x["step"] % 2 else np.int64))
             answers, lengths = {k: np.concatenate(v) for k, v in parts.items()}, np.array(lengths)
             train = np.repeat([not is_held(i, folds, held) for i in ids], lengths)
-            yield block, ids, lengths, follow_tree(lengths, train, _unpack(codes, np.int32), _unpack_keys(words), answers, totals,
-                                                   depth, mask)
+            yield block, ids, lengths, follow_tree(lengths, train, _unpack(places, np.int32)[_unpack(codes, np.int32)],
+                                                   _unpack_keys(words), answers, totals, depth, mask)
 
     def ask(cols: dict, totals: Totals | None) -> dict:
         rows = []
