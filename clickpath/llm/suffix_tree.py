@@ -38,7 +38,7 @@ DEPTH = 3
 LEAST_COUNT = 2  # a sequence seen once says nothing about what follows it
 TEST_PENALTY = 3.0
 PRIOR = 1.0
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 3 << 19
 BUCKET_TOKENS = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = b" "  # ends every text; no word is a space
@@ -170,7 +170,7 @@ def follow_tree(lengths: np.ndarray, train: np.ndarray, at: np.ndarray, keys: np
     asked, levels, token = {}, [], keys[at]
 
     def before(values: np.ndarray) -> np.ndarray:
-        out = np.concatenate([[-1], values[:-1]])
+        out = np.roll(values, 1)
         out[first] = -1
         return out
 
@@ -181,8 +181,9 @@ def follow_tree(lengths: np.ndarray, train: np.ndarray, at: np.ndarray, keys: np
             # A sequence cannot be more frequent than itself without its last word, or without its first.
             where = np.flatnonzero(frequent[last.at] & frequent[context])
             keys, inverse = np.unique(_extended(last.keys[context[where]], token[where]) & mask, return_inverse=True)
-            at = np.full(len(token), -1)
+            at = np.full(len(token), -1, np.int32)
             at[where] = inverse
+            del context, where, inverse  # these are as long as the block
         answer = answers.get(count_step(size))
         if answer is None and len(keys):
             asked[count_step(size)] = keys, [np.bincount(at[train & (at >= 0)], minlength=len(keys))]
