@@ -39,7 +39,8 @@ LEAST_COUNT = 2  # a sequence seen once says nothing about what follows it
 TEST_PENALTY = 3.0
 PRIOR = 1.0
 BLOCK_TOKENS = 3 << 19
-BUCKET_TOKENS = 1 << 17
+BUCKET_TOKENS = 1 << 19
+_SMALLER, _LARGER = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = b" "  # ends every text; no word is a space
 _END_HASH = np.uint64(xxhash.xxh64_intdigest(_END))
@@ -94,11 +95,11 @@ def is_held(doc_id: int | None, folds: int, held: int) -> bool:
 def _pack(values: np.ndarray) -> bytes:
     """Values compressed with their first bytes together, then their second, and so on."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(planes)
+    return _SMALLER.compress(planes)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(_LARGER.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
