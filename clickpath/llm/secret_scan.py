@@ -15,6 +15,8 @@ points, from 0, with exclusive ends.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ WEAK = [("identifier", f"(?i){_ACCOUNT}", "identifier"),
 KINDS = STRONG + WEAK
 # The roles that must be near for a weak span of a role to be reported.
 COMPLETED_BY = {"identifier": ["secret"], "secret": ["identifier"], "endpoint": ["identifier", "secret"]}
+_CHUNK = 1024
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -45,21 +48,39 @@ def _keep(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
-def _located(hits: Column, gaps: Column, kind: int) -> Column:
-    """Spans of the matches ``hits``, which lie between the pieces ``gaps`` of a text."""
-    name = KINDS[kind][0]
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, also where the use lies in a lambda that runs many times."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each value of a non-empty array merged with all before it, for an associative ``merge``.
+
+    Appending to an array copies it. So the values are folded in about sqrt(n)
+    parts of that length, and each part is then merged with what came before it.
+    """
+    def fold(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda done, value: F.concat(done, F.array(
+            F.when(F.size(done) == 0, value).otherwise(merge(F.get(done, F.size(done) - 1), value)))))
+
+    def parts(every: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(every))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(every), length), lambda first: fold(F.slice(every, first, length)))
+
+    def joined(parts: Column) -> Column:
+        return _let(fold(F.transform(parts, lambda part: F.get(part, F.size(part) - 1))), lambda ends: F.flatten(
+            F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(
+                _let(F.get(ends, i - 1), lambda end: F.transform(part, lambda value: merge(end, value)))))))
 
-    def step(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["hit"])
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(_keep(name, pair["hit"]), F.concat(acc["spans"], span))
-                        .otherwise(acc["spans"]).alias("spans"))
+    return _let(_let(values, parts), joined)
 
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(hits)), hits,
-                       lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(pairs, start, step, lambda acc: acc["spans"])
+
+def _located(hits: Column, gaps: Column, kind: int) -> Column:
+    """Spans of the matches ``hits``, which lie between the pieces ``gaps`` of a text."""
+    ends = _running(F.zip_with(F.slice(gaps, 1, F.size(hits)), hits, lambda gap, hit: F.length(gap) + F.length(hit)),
+                    lambda a, b: a + b)
+    return F.array_compact(F.zip_with(ends, hits, lambda end, hit: F.when(_keep(KINDS[kind][0], hit), F.struct(
+        (end - F.length(hit)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"))))).cast(_SPANS)
 
 
 def _linked(found: DataFrame, scope: int) -> DataFrame:
@@ -116,6 +137,33 @@ def spans_text(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _marked(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` for its sorted ``spans``, of which there is at least one.
+
+    The text is cut into chunks once, so that a piece is found without counting
+    characters from the start of the text.
+    """
+    def piece(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = (start / _CHUNK).cast("int"), (end / _CHUNK).cast("int")
+        inside = F.substring(F.get(chunks, first), start % _CHUNK + 1, end - start)
+        across = F.concat(F.substring(F.get(chunks, first), start % _CHUNK + 1, F.lit(_CHUNK)),
+                          F.array_join(F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+                          F.coalesce(F.substring(F.get(chunks, last), F.lit(1), end % _CHUNK), F.lit("")))
+        return F.when(start >= end, "").when(first == last, inside).otherwise(across)
+
+    def pieces(known: Column) -> Column:
+        chunks, reached, end = known["chunks"], known["reached"], known["length"]
+        before = F.transform(spans, lambda span, i: F.when(
+            (i == 0) | (span["start"] >= F.get(reached, i - 1)),
+            F.concat(piece(chunks, F.coalesce(F.get(reached, i - 1), F.lit(0)), span["start"]), F.lit(mark))))
+        return F.concat(F.array_join(before, ""), piece(chunks, F.get(reached, F.size(reached) - 1), end))
+
+    known = F.struct(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0)).alias("chunks"),
+                     _running(F.transform(spans, lambda span: span["end"]), F.greatest).alias("reached"),
+                     F.length(text).alias("length"))
+    return _let(known, pieces)
+
+
 def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every reported span of ``text`` replaced by ``mark``.
 
@@ -128,16 +176,6 @@ def redact_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           F.array_sort(F.concat("strong", "linked")).alias(held))
              .where(F.size(held) > 0).distinct())
     body = F.col(text)
-
-    def step(acc: Column, span: Column) -> Column:
-        before = F.substring(body, acc["at"] + 1, span["start"] - acc["at"])
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= acc["at"], F.concat(acc["out"], before, F.lit(mark)))
-                        .otherwise(acc["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate(held, start, step,
-                        lambda acc: F.concat(acc["out"], F.substring(body, acc["at"] + 1, F.length(body))))
     joined = docs.join(spans, F.col(doc_id).eqNullSafe(F.col(own)) & (F.xxhash64(body) == F.col(content)), "left")
-    return joined.select(*[F.when(F.col(held).isNull(), body).otherwise(clean).alias(c) if c == text
+    return joined.select(*[F.when(F.col(held).isNull(), body).otherwise(_marked(body, F.col(held), mark)).alias(c) if c == text
                            else F.col(c) for c in docs.columns])
