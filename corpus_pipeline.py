@@ -33,8 +33,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The mixed corpus: a row for each piece of a document in a slot, under the document's id."""
-    pieces = mixing.mix_sources(docs).where("slot is not null")
+    """The mixed corpus: a row for each piece of a document in a slot, under the document's id.
+
+    The rows of an output shard are written together, in the order of its slots,
+    so that any shard is a random mix of the sources.
+    """
+    pieces = mixing.by_shard(mixing.mix_sources(docs))
     changed = {"text": F.col("piece"), "n_chars": F.length("piece").cast("long")}
     return pieces.select(*[(changed[c] if c in changed else F.col("doc")[c]).alias(c) for c in docs.columns])
 
