@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from clickpath.llm.tables import written
-from clickpath.llm.vectors import best_of, block, matrix, query_blocks, search_blocks, usable
+from clickpath.llm.vectors import Search, best_of, matrix, one_per_id, search_parts, usable, without_spare_copies
 
 SAMPLE_ROWS = 4000
-PARTS = 16
+LEAST_PARTS = 16
 GRAPH_NEIGHBOURS = 10
 RECALL = 0.95
 PART_ROWS = 8192
@@ -101,23 +101,26 @@ def parts_to_visit(points: np.ndarray, routes: np.ndarray, recall: float, k: int
 
 
 def nearest_vectors(vectors: DataFrame, k: int = 10, every: int = 100, vec_id: str = "vec_id",
-                    embedding: str = "embedding", sample_rows: int = SAMPLE_ROWS, parts: int = PARTS,
+                    embedding: str = "embedding", sample_rows: int = SAMPLE_ROWS, least_parts: int = LEAST_PARTS,
                     recall: float = RECALL) -> DataFrame:
     """(query_id, rank, vec_id, score): near vectors of each query and their Euclidean distance.
 
     Queries are the rows whose id is divisible by ``every``; candidates are all
     rows with another id. The index is fitted on at most ``sample_rows`` rows and
-    holds every row. Ties go to smaller ids. Rows with a null id, or a vector that
+    holds every row; its parts, at least ``least_parts``, grow in number with the
+    table, up to one for every 20 rows of the sample. Ties go to smaller ids. Rows with a null id, or a vector that
     is null, zero, empty or not finite throughout, take no part; vectors must be
-    equally long. Repeated rows count once.
+    equally long. Repeated rows count once; of different vectors under one id, the
+    smallest counts.
     """
-    rows = written(usable(vectors, vec_id, embedding, nonzero=True), "vectors")
+    rows = written(one_per_id(usable(vectors, vec_id, embedding, nonzero=True)), "vectors")
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toPandas()
     schema = "query_id long, vec_id long, score double"
     if sample.empty:
         return best_of(vectors.sparkSession.createDataFrame([], schema), k, F.asc("score"))
     points = matrix(sample["vector"])
-    scale, parts = float(np.sqrt((points ** 2).mean())), max(1, min(parts, len(points) // 20))
+    scale = float(np.sqrt((points ** 2).mean()))
+    parts = max(1, min(max(least_parts, -(-rows.count() // PART_ROWS)), len(points) // 20))
     graph = nearest(points, points, GRAPH_NEIGHBOURS + 1)
     weights = fit_classifier(points / scale, balanced_parts(graph, parts), parts)
     visited = parts_to_visit(points, _routes(points, scale, weights), recall)
@@ -126,28 +129,24 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, every: int = 100, vec_id: s
     def routes(vector: pd.Series) -> pd.Series:
         return pd.Series(list(_routes(matrix(vector), scale, weights).astype(np.int32)))
 
-    known = written(rows.withColumn("part", routes("vector")[0]), "indexed_vectors")
-    largest = known.groupBy("part").count().agg(F.max("count")).first()[0]
-    chunks = -(-largest // PART_ROWS)
-    asked = rows.where(F.col("vec_id") % every == 0).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    blocks = query_blocks(asked)
-    sent = (asked.select("query_id", "query", F.explode(F.slice(routes("query"), 1, visited)).alias("part"))
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-            .withColumn("block", block("query_id", blocks)))
-    held = known.withColumn("chunk", block("vec_id", chunks)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def search(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        asked, known = asked.drop_duplicates("query_id"), known.drop_duplicates("vec_id")
-        ids, points, out = known["vec_id"].to_numpy(), matrix(known["vector"]), []
+    known = written(without_spare_copies(rows, k).withColumn("part", routes("vector")[0]), "indexed_vectors")
+    asked = rows.where(F.col("vec_id") % every == 0).select(
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.lit(float("-inf")).alias("floor"),
+        F.explode(F.slice(routes("vector"), 1, visited)).alias("part"))
+
+    def index(ids: np.ndarray, points: np.ndarray) -> Search:
         length = (points ** 2).sum(axis=1)
-        for query_id, query in zip(asked["query_id"], matrix(asked["query"])):
-            rough = length - 2 * points @ query + query @ query
-            reach = np.partition(rough, k)[k] if len(rough) > k + 1 else np.inf
-            near = np.flatnonzero((rough <= reach + 1e-9 * (reach + length.max())) & (ids != query_id))
-            exact = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
-            best = np.lexsort((ids[near], exact))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": exact[best]}))
-        return pd.concat(out)
-
-    return best_of(search_blocks(sent, held, ["part", "chunk", "block"], search, schema), k, F.asc("score"))
+
+        def search(own: np.ndarray, queries: np.ndarray, floor: np.ndarray) -> pd.DataFrame:
+            out = []
+            for query_id, query in zip(own, queries):
+                rough = length - 2 * points @ query + query @ query
+                reach = np.partition(rough, k)[k] if len(rough) > k + 1 else np.inf
+                near = np.flatnonzero((rough <= reach + 1e-9 * (reach + length.max())) & (ids != query_id))
+                exact = np.sqrt(((points[near] - query) ** 2).sum(axis=1))
+                best = np.lexsort((ids[near], exact))[:k]
+                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": exact[best]}))
+            return pd.concat(out)
+        return search
+
+    return best_of(search_parts(known, asked, index, schema, PART_ROWS), k, F.asc("score"))

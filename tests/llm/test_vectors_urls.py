@@ -17,13 +17,16 @@ def vectors(spark):
     rows = [(i, (centers[i % 20] + draw.normal(0, 0.3, 16)).tolist(), 0) for i in range(2000)]
     rows += [(5000 + i, rows[7][1], 0) for i in range(30)]  # one common vector
     rows += [(6000, None, 0), (6100, [float("nan")] * 16, 0), (6200, [0.0] * 16, 0), (None, rows[1][1], 0),
-             (6300, [None] * 16, 0), rows[3]]
+             (6300, [None] * 16, 0), rows[3], (50, [99.0] * 16, 0)]
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>, score int")
 
 
 def usable(vectors, zero):
-    rows = {r.vec_id: r.embedding for r in vectors.collect() if r.vec_id is not None and r.embedding
-            and None not in r.embedding and np.isfinite(r.embedding).all() and (zero or any(r.embedding))}
+    rows = {}
+    for r in vectors.collect():
+        if (r.vec_id is not None and r.embedding and None not in r.embedding and np.isfinite(r.embedding).all()
+                and (zero or any(r.embedding))):
+            rows[r.vec_id] = min(r.embedding, rows.get(r.vec_id, r.embedding))
     return np.array(list(rows)), np.array(list(rows.values()))
 
 
