@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -85,6 +85,11 @@ def source_plan(sizes: DataFrame, block_words: int = BLOCK_WORDS, most_repeats:
         .cast("long"))
 
 
+def _named(source: str) -> Column:
+    """The source as a text that is never null, so that windows and joins on it can share one exchange."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
+
+
 def _slots(plan: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """(source, block, shard, slot): which block each slot of the output holds."""
     shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_blocks))
@@ -101,12 +106,10 @@ def _slots(plan: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 1,
-                texts: bool = True) -> DataFrame:
+                block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 1) -> DataFrame:
     """The pieces of documents that each slot of the mixed corpus holds.
 
-    Returns the columns of ``docs`` but the text in the struct ``doc`` (without
-    ``texts`` only the id, and null pieces, so that no text is shuffled), ``row`` (identifies the
+    Returns the columns of ``docs`` but the text in the struct ``doc``, ``row`` (identifies the
     document's row), ``size`` (its words), ``source_size``, ``target``, and for each
     piece ``shard``, ``slot``, ``block``, ``words`` and ``piece`` (its text with the
     white space that follows each word). A document that no slot holds, or that
@@ -115,19 +118,19 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     count as documents of their own.
     """
     words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
-    kept, body = ([c for c in docs.columns if c != text], F.col(text)) if texts else ([doc_id], F.lit(None).cast("string"))
-    rows = docs.select(F.struct(*[F.col(c) for c in kept]).alias("doc"), body.alias("text"),
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != text]).alias("doc"), F.col(text).alias("text"),
                        F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"), words.alias("size"),
                        F.xxhash64(text).alias("content")).withColumn("bucket", F.pmod(F.xxhash64("id", "content"), F.lit(_BUCKETS)))
+    rows = rows.withColumn("name", _named("source"))
     counted = written(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")), "source_sizes")
     plan = written(source_plan(counted.groupBy("source").agg(F.sum("size").alias("size")), block_words), "source_plan")
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counted.select(F.col("source").alias("s"), F.col("bucket").alias("b"),
+    starts = counted.select(_named("source").alias("s"), F.col("bucket").alias("b"),
                             F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
-    place = Window.partitionBy("source", "bucket").orderBy("id", "content")
+    place = Window.partitionBy("name", "bucket").orderBy("id", "content")
     placed = (rows.withColumn("place", F.row_number().over(place))
               .withColumn("within", F.sum("size").over(place.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-              .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
+              .join(starts, (F.col("name") == F.col("s")) & (F.col("bucket") == F.col("b")))
               .withColumn("start", F.col("start") + F.col("within")))
     n = block_words
     cut = F.expr(f"""if(size = 0, null, transform(sequence(start div {n}, (start + size - 1) div {n}), b -> struct(
@@ -135,15 +138,15 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
         least((b + 1) * {n}, start + size) - greatest(b * {n}, start) as words)))""")
     pieces = (placed.withColumn("cuts", cut).withColumn("parts", F.regexp_extract_all(
         "text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
-        .select("doc", F.struct("source", "bucket", "place").alias("row"), "source", "size", F.explode_outer(F.expr(
+        .select("doc", F.struct("source", "bucket", "place").alias("row"), "name", "size", F.explode_outer(F.expr(
             "transform(cuts, c -> struct(c.block as block, c.words as words, "
             "array_join(slice(parts, int(c.skip) + 1, int(c.words)), '') as piece))")).alias("cut"))
-        .select("doc", "row", "source", "size", "cut.*"))
-    slots = _slots(plan, shard_blocks, seed).select(F.col("source").alias("t"), F.col("block").alias("at"), "shard", "slot")
+        .select("doc", "row", "name", "size", "cut.*"))
+    slots = _slots(plan, shard_blocks, seed).select(_named("source").alias("t"), F.col("block").alias("at"), "shard", "slot")
     # Slots outgrow what Spark expects of the small plan they come from: never broadcast them.
-    held = pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("t")) & (F.col("block") == F.col("at")), "left")
-    totals = plan.select(F.col("source").alias("u"), "source_size", "target")
-    return held.join(totals, F.col("source").eqNullSafe(F.col("u"))).select(
+    held = pieces.join(slots.hint("merge"), (F.col("name") == F.col("t")) & (F.col("block") == F.col("at")), "left")
+    totals = plan.select(_named("source").alias("u"), "source_size", "target")
+    return held.join(totals, F.col("name") == F.col("u")).select(
         "doc", "row", "size", "source_size", "target", "shard", "slot", "block", "words",
         F.when(F.col("slot").isNotNull(), F.col("piece")).alias("piece"))
 

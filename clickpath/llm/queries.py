@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpath.llm import (bpe, kdtree, mixing, neighbours, periodic_runs, pieces, quality, secret_scan, simhash, suffix_tree,
                            toxicity, url_filter, whitening)
-from clickpath.llm.tables import fold, read
+from clickpath.llm.tables import WORD, fold, read
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -88,11 +88,16 @@ def summarize_runs(docs: DataFrame) -> DataFrame:
 
 
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mixed corpus takes."""
-    mixed = mixing.mix_sources(read(spark, data_dir, "documents"), texts=False)
-    taken = F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0))
-    return mixed.groupBy(F.col("doc.doc_id").alias("doc_id"), "row", "size", "source_size", "target").agg(
-        taken.alias("taken")).select("doc_id", "size", "source_size", "target", "taken")
+    """How many words of every document the texts of the mixed corpus hold, and over how many of its shards they are spread."""
+    return count_taken(mixing.mix_sources(read(spark, data_dir, "documents")))
+
+
+def count_taken(mixed: DataFrame) -> DataFrame:
+    """Words counted in the pieces that the slots hold, for every row of the mixed documents."""
+    held = mixed.select(F.col("doc.doc_id").alias("doc_id"), "row", "size", "source_size", "target", "shard",
+                        F.regexp_count(F.coalesce("piece", F.lit("")), F.lit(WORD)).cast("long").alias("words"))
+    return held.groupBy("doc_id", "row", "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.size(F.collect_set("shard")).cast("long").alias("shards")).drop("row")
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

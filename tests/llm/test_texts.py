@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from clickpath.llm import bpe, mixing, quality, secret_scan, simhash, suffix_tree, toxicity
+from clickpath.llm import bpe, mixing, quality, queries, secret_scan, simhash, suffix_tree, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, component_id int, score int"
 PROSE = ("The river rose after the rain, and people moved their boats to the upper bank. "
@@ -188,6 +188,25 @@ def test_mixing_meets_targets_and_repeats_itself(spark, docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_taken_words_are_counted_in_the_mixed_texts(spark, docs):
+    mixed = mixing.mix_sources(docs, block_words=8, shard_blocks=64)
+    got = [tuple(r) for r in queries.count_taken(mixed).select("doc_id", "size", "taken", "shards").collect()]
+    want = {}
+    for r in mixed.collect():
+        entry = want.setdefault(tuple(r.row), [r.doc.doc_id, r.size, 0, set()])
+        if r.slot is not None:
+            entry[2] += len(re.findall(r"[^\x20\x09-\x0D]+", r.piece))
+            entry[3].add(r.shard)
+    assert sorted(got, key=str) == sorted(((i, n, taken, len(shards)) for i, n, taken, shards in want.values()), key=str)
+    assert queries.count_taken(mixed.withColumn("piece", F.lit(""))).agg(F.sum("taken")).first()[0] == 0
+
+
+def test_mixing_shuffles_texts_once_to_place_them(spark, docs):
+    plan = mixing.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning(name#" in line and "bucket#" in line]
+    assert len(moved) == 1
+
+
 def test_permutation_is_one(spark):
     import numpy as np
     for n in (1, 2, 5, 64, 1000):
