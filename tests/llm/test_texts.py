@@ -281,3 +281,27 @@ def test_toxicity_learns_from_one_text_for_each_id(spark):
     assert {(r.doc_id, r.score) for r in often.collect()} == set(once.items())
     least = toxicity.score_toxicity(table(spark, rows), known, training_bytes=1)  # one text is always used
     assert least.count() == 200 and least.where("score between 0 and 1").count() == 200
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up texts: each toxic one has an invented insult, and another that only few others share.
+    draw = random.Random(8)
+    plain = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(draw.choices(plain, k=30) + ["grumblefoot", f"sneer{i // 4 % 20}ling"] * (i % 4 == 0)), "a") for i in range(1200)]
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1200)], "doc_id long, toxic int")
+    parts = toxicity.labelled_texts(table(spark, rows), known, "doc_id", "text", "lang", "toxic", 300, 1 << 20)
+    assert parts.where("fits or held").count() == 1200 and parts.select("part").distinct().count() == 4
+    got = toxicity.score_toxicity(table(spark, rows), known, part_rows=300).collect()
+    assert sum((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in got) >= 0.95 * len(got)
+
+
+def test_thresholds_have_the_best_f1(spark):
+    draw = random.Random(9)
+    rows = [(lang, int(draw.random() < 0.3), draw.randrange(1000) / 1000) for lang in ("en", "fr", None) for _ in range(300)]
+    rows += [("de", 0, 0.7)]
+    got = {r.lang: r.threshold for r in toxicity.best_thresholds(spark.createDataFrame(rows, "lang string, label int, score double")).collect()}
+    assert set(got) == {"en", "fr"}
+    for lang, found in got.items():
+        mine = [(label, score) for name, label, score in rows if name == lang]
+        f1 = lambda cut: 2 * sum(x for x, s in mine if s >= cut) / (sum(s >= cut for _, s in mine) + sum(x for x, _ in mine))
+        assert math.isclose(f1(found), max(f1(s) for _, s in mine))
