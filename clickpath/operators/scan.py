@@ -11,7 +11,7 @@ fraction of the whole table. Instead each key is cut into time buckets:
    rows before they are shuffled) carries the value across buckets with a window over the key. Its rows per
    key are bounded by the key's time span divided by the bucket width, not by
    the key's row count;
-3. the carried value is joined back on (key, bucket), which the rows are
+3. the carried value, where there is one, is joined back on (key, bucket), which the rows are
    already partitioned by, so the join and the window share one exchange.
 
 The result equals the single-window answer for any bucket width.
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.times import epoch_seconds
 
-DEFAULT_BUCKET_SECONDS = 600
+# An app session mostly lies in one bucket, and so has one summary row.
+DEFAULT_BUCKET_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -48,22 +49,29 @@ def running_by_key(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     drop_repeats: bool = False,
     where: Column | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """Add each running value over rows of the same ``key`` ordered by (ts, *order).
 
     ``inclusive`` includes the current row; otherwise only earlier rows count.
     ``ts`` must be non-null on rows that pass ``where``. ``drop_repeats``
     removes duplicate rows, which meet in their bucket; ``where`` filters rows first.
+    With ``read_once`` as well, the summaries come from the same shuffled rows, so ``df`` is
+    computed once and no task aggregates rows of all keys; ``key`` must then be non-null.
     """
     b = "__bucket"
     rows = df if where is None else df.where(where)
     rows = rows.withColumn(b, F.floor(epoch_seconds(ts) / F.lit(bucket_seconds)))
+    if read_once:
+        # The join asks for these on one side; asked for on both, the two sides share their exchange.
+        for c in key:
+            rows = rows.where(F.col(c).isNotNull())
     parts = rows.repartition(*key, b)
     if drop_repeats:
         parts = parts.dropDuplicates()  # equal rows share a bucket: no further exchange
     valued = {f"__v{i}": v.expr for i, v in enumerate(values)}
     # Copies change no first, last or least value, but they do change sums.
-    summed = parts if drop_repeats and any(v.kind == "sum" for v in values) else rows
+    summed = parts if read_once or drop_repeats and any(v.kind == "sum" for v in values) else rows
     summed, parts = summed.withColumns(valued), parts.withColumns(valued)
 
     ordering = F.struct(*[F.col(c) for c in [ts] + order])
@@ -93,7 +101,7 @@ def running_by_key(
         else:
             carried = F.sum(s).over(before)
         carry_cols.append(carried.alias(f"__c{i}"))
-    carry = summary.select(*key, b, *carry_cols)
+    carry = summary.select(*key, b, *carry_cols).dropna("all", subset=[f"__c{i}" for i in range(len(values))])
 
     local = Window.partitionBy(*key, b).orderBy(*[F.col(c) for c in [ts] + order]).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)

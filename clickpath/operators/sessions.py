@@ -41,7 +41,7 @@ def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     )
     out = running_by_key(ev, ["user_id"], "event_time", ["rank", "event_id"],
                          [Running("session", open_info)], bucket_seconds=bucket_seconds,
-                         drop_repeats=drop_repeats, where=valid)
+                         drop_repeats=drop_repeats, where=valid, read_once=drop_repeats)
     out = out if outside else out.where(F.col("session").isNotNull())
     return out.select(
         "event_id", "user_id", "event_type", "event_time", "rank", "purchase_id", "batch",

@@ -47,13 +47,19 @@ def register(spark: SparkSession, name: str, inputs: list[str], table: DataFrame
     table.createOrReplaceTempView(_view(spark, name, inputs))
 
 
+def written(spark: SparkSession, name: str, inputs: list[str]) -> DataFrame | None:
+    """The table ``name`` derived from ``inputs`` if a job of this session has written it."""
+    view = _view(spark, name, inputs)
+    return spark.table(view) if spark.catalog.tableExists(view) else None
+
+
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
     """The table ``name`` derived from ``inputs``: written by the first caller, then reused."""
-    view = _view(spark, name, inputs)
-    if spark.catalog.tableExists(view):
-        return spark.table(view)
+    known = written(spark, name, inputs)
+    if known is not None:
+        return known
     path = fresh_dir(spark, name)
-    build().write.mode("errorifexists").parquet(path)
+    build().write.mode("errorifexists").option("compression", "zstd").parquet(path)
     df = spark.read.parquet(path)
-    df.createOrReplaceTempView(view)
+    register(spark, name, inputs, df)
     return df

@@ -58,3 +58,12 @@ def test_full_rows_are_shuffled_once(spark, sf01):
     plan = out._jdf.queryExecution().executedPlan().toString()
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("REPARTITION" in line for line in exchanges) == 1 and len(exchanges) == 3, plan
+
+
+def test_rows_read_once_share_their_shuffle(spark, rows):
+    doubled = rows.unionByName(rows.limit(500))
+    args = dict(order=["id"], values=[Running("last_v", F.col("v"))], bucket_seconds=60, drop_repeats=True)
+    once, twice = (running_by_key(doubled, ["k"], "t", read_once=x, **args) for x in (True, False))
+    assert sorted(once.select("id", "last_v").collect()) == sorted(twice.select("id", "last_v").collect())
+    once.collect()
+    assert "ReusedExchange" in once._jdf.queryExecution().executedPlan().toString()
