@@ -11,7 +11,7 @@ from clickpath.functions.times import seconds_between
 from clickpath.operators import cleaning
 from clickpath.operators.sessions import distinct_purchases
 from clickpath.plans.common import (attributed, clean, norm_id, purchases, raw_events,
-                                    session_steps)
+                                    session_steps, valid_events)
 from clickpath.plans.oracle_sql import with_clean, with_sessions
 
 
@@ -59,7 +59,7 @@ def orphan_purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_without_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that no clean purchase event points to."""
     p = distinct_purchases(purchases(spark, data_dir))
-    pointed = _purchase_events(spark, data_dir).where(F.col("purchase_id").isNotNull()).select(
+    pointed = valid_events(spark, data_dir).where("event_type = 'purchase' and purchase_id is not null").select(
         F.col("purchase_id").alias("pid")).distinct()
     return p.join(pointed, norm_id(p["purchase_id"]) == pointed["pid"], "left_anti").select(
         "purchase_id", "purchase_time", "billing_cost", "is_confirmed", "batch")
