@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from clickpath.plans import store
+from clickpath.plans import audits, coalitions, models, reports, store
 
 
 def test_reuse_and_invalidation(spark, tmp_path):
@@ -29,3 +30,11 @@ def test_reuse_and_invalidation(spark, tmp_path):
     c = store.materialized(spark, "doubled", [src], build)
     assert len(calls) == 2
     assert c.count() == 20 and a.count() == 10
+
+
+@pytest.mark.parametrize("job", [reports.rolling_weekly_sessions, coalitions.shapley_channel_attribution,
+                                 models.forecast_daily_revenue, audits.purchases_without_session])
+def test_jobs_on_sessions_and_links_write_no_copy_of_the_clean_events(spark, sf001, job):
+    session = spark.newSession()
+    assert job(session, sf001).count() > 0
+    assert store.written(session, "clean_events", [f"{sf001}/app_events.parquet"]) is None
