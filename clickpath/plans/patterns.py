@@ -3,53 +3,80 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.functions.times import hour_start
 from clickpath.plans.common import all_sessions, clean, sessionized
 from clickpath.plans.oracle_sql import with_clean, with_sessions
-from clickpath.runtime import fresh_dir
 from clickpath.schemas import FUNNEL
 
 LONGEST = len(FUNNEL)
 
 
+def held_orders(batches: Iterable[pa.RecordBatch], longest: int, most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """(pattern, sessions) from (session_id, event_type), where each session's steps follow each other in order.
+
+    A session's state is the set of patterns it holds so far. What a step adds to a
+    state is worked out once, then looked up; so steps are never paired up or
+    gathered, however long a session is. After a session that leaves more than
+    ``most`` patterns in the known states, their counts are given out and the states forgotten.
+    """
+    states, ended, size = {}, Counter(), 0
+    session = state = None
+
+    def known(patterns: frozenset) -> tuple[frozenset, dict]:
+        nonlocal size
+        if patterns not in states:
+            states[patterns] = (patterns, {})
+            size += len(patterns)
+        return states[patterns]
+
+    def counts() -> pa.RecordBatch:
+        total = Counter()
+        for patterns, n in ended.items():
+            total.update({" > ".join(p): n for p in patterns if len(p) > 1})
+        return pa.RecordBatch.from_pydict({"pattern": pa.array(total.keys(), pa.string()), "sessions": pa.array(total.values(), pa.int64())})
+
+    for batch in batches:
+        for this, step in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if state is None or this != session:
+                if state is not None:
+                    ended[state[0]] += 1
+                if size > most:
+                    yield counts()
+                    states, ended, size = {}, Counter(), 0
+                session, state = this, known(frozenset([()]))
+            if step not in state[1]:
+                state[1][step] = known(state[0] | {(*p, step) for p in state[0] if len(p) < longest})
+            state = state[1][step]
+    if state is not None:
+        ended[state[0]] += 1
+    yield counts()
+
+
 def frequent_orders(steps: DataFrame, sessions: int, min_share: float, longest: int = LONGEST) -> DataFrame:
     """(pattern, sessions, share): orders of two to ``longest`` steps that many sessions hold.
 
     ``steps`` has session_id, event_type and ``place``, which orders a session's
-    steps. Patterns grow step by step. For each session and pattern only the
-    earliest place where the pattern can end is kept; whatever can follow the
-    pattern follows that place. So a session has one row per pattern however often
-    it holds it, its events are never paired up or gathered, and patterns that
-    too few sessions hold grow no further.
+    steps. They are shuffled once; of the patterns only counts leave a task.
     """
-    spark = steps.sparkSession
-    ends = steps.groupBy("session_id", F.col("event_type").alias("pattern")).agg(F.min("place").alias("end"))
-    found = []
-    for size in range(2, longest + 1):
-        grown = (ends.join(steps, "session_id").where("place > end")
-                 .groupBy("session_id", F.concat_ws(" > ", "pattern", "event_type").alias("pattern")).agg(F.min("place").alias("end")))
-        path = fresh_dir(spark, f"orders_of_{size}")
-        grown.write.parquet(path)
-        grown = spark.read.schema(grown.schema).parquet(path)
-        counts = grown.groupBy("pattern").agg(F.count(F.lit(1)).alias("sessions")).withColumn(
-            "share", F.col("sessions") / F.lit(sessions)).where(F.col("share") >= min_share)
-        found.append(counts)
-        ends = grown.join(counts.select("pattern"), "pattern", "left_semi")
-    out = found[0]
-    for counts in found[1:]:
-        out = out.unionByName(counts)
-    return out
+    in_order = steps.repartition("session_id").sortWithinPartitions("session_id", "place").select("session_id", "event_type")
+    held = in_order.mapInArrow(lambda batches: held_orders(batches, longest), "pattern string, sessions bigint")
+    return held.groupBy("pattern").agg(F.sum("sessions").alias("sessions")).withColumn(
+        "share", F.col("sessions") / F.lit(sessions)).where(F.col("share") >= min_share)
 
 
 def frequent_event_orders(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The orders of steps that at least ``min_share`` of all app sessions share."""
-    steps = sessionized(spark, data_dir).select("session_id", "event_type", F.struct("event_time", "rank", "event_id").alias("place"))
+    # Steps of equal time and rank are of one type, so that their order makes no difference.
+    steps = sessionized(spark, data_dir).select("session_id", "event_type", F.struct("event_time", "rank").alias("place"))
     return frequent_orders(steps, all_sessions(spark, data_dir).count(), min_share)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import glob
 import os
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +109,14 @@ def test_shareable_copy_keeps_links_and_no_ids(spark, tmp_path):
     other = sharing.publish_shareable_dataset(spark, data_dir, str(tmp_path / "c"))
     ids = lambda t: {r[0] for r in t.select("event_id").where("event_id is not null").collect()}
     assert ids(again) == ids(copy) and not ids(other) & ids(copy)
+
+
+def test_orders_are_counted_over_batches_and_forgotten_states():
+    steps = [("s1", "a"), ("s1", "b"), ("s1", "a"), ("s2", "a"), ("s2", "b"), ("s3", "b"), ("s4", "a"), ("s4", "b")]
+    batches = [pa.RecordBatch.from_pydict({"session_id": [s for s, _ in part], "event_type": [t for _, t in part]})
+               for part in (steps[:2], steps[2:5], steps[5:])]
+    for most in (0, 1_000_000):
+        found = Counter()
+        for out in patterns.held_orders(batches, 3, most):
+            found.update(dict(zip(*out.to_pydict().values())))
+        assert found == {"a > b": 3, "b > a": 1, "a > a": 1, "a > b > a": 1}
