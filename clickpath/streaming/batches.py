@@ -44,17 +44,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None) -> str:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str] | None = None, spread: bool = False) -> str:
     """Write this attempt of batch ``batch_id`` to its own folder of the table at ``path``.
 
     Rows are range-partitioned on the partition columns plus a row hash: tasks
     get balanced contiguous slices, so a date holding most of a batch is
     written by several tasks while the file count stays near the task count.
+    With ``spread`` rows are written where they are: for few partition values, all dealt over the tasks.
     Returns the attempt folder, so later steps of the batch can read exactly
     what was written.
     """
     parts = list(partition_cols or [])
-    if parts:
+    if parts and not spread:
         h = "__row_hash"
         out = df.withColumn(h, F.xxhash64(*[F.col(c) for c in df.columns])) \
             .repartitionByRange(*parts, h).drop(h)
@@ -62,7 +63,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[st
         out = df
     attempt = uuid.uuid4().hex
     target = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}"
-    out.write.mode("errorifexists").partitionBy(*parts).parquet(target)
+    out.write.mode("errorifexists").option("compression", "zstd").partitionBy(*parts).parquet(target)
     _mark(df.sparkSession, path, COMMITTED, batch_id, attempt)
     return target
 
@@ -110,7 +111,7 @@ def write_dated(df: DataFrame, path: str, batch_id: int, date_col: str,
            .repartitionByRange(*parts, h).drop(h)
            .withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
            .withColumn(ATTEMPT_COL, F.lit(attempt)))
-    out.write.mode("append").partitionBy(*parts, BATCH_COL, ATTEMPT_COL).parquet(path)
+    out.write.mode("append").option("compression", "zstd").partitionBy(*parts, BATCH_COL, ATTEMPT_COL).parquet(path)
     _mark(df.sparkSession, path, COMMITTED, batch_id, attempt)
     return attempt
 

@@ -79,15 +79,17 @@ def _watermark_before(spark: SparkSession, out: Layout, batch_id: int) -> dateti
 
 def _loaded_rows(raw: DataFrame) -> DataFrame:
     """Raw rows validated and decoded, repeats inside the batch removed, with outcome and date."""
-    c = cleaning.typed(cleaning.classify(raw.withColumn("raw_event_type", F.col("event_type"))),
-                       keep=("raw_event_type",)).dropDuplicates()
+    c = cleaning.typed(cleaning.classify(raw.withColumn("raw_event_type", F.col("event_type"))), keep=("raw_event_type",))
     ok = F.col("reason").isNull()
+    # Copies share date and id, by which earlier batches are compared as well: one shuffle serves both.
+    c = c.withColumn("part_date", F.coalesce(F.when(ok, F.to_date("event_time")), F.to_date("received_at"))) \
+        .repartition("part_date", "event_id").dropDuplicates()
     return c.select(
         "event_id", "user_id",
         F.when(ok, F.col("event_type")).otherwise(F.col("raw_event_type")).alias("event_type"),
         "event_time", "campaign_id", "channel_id", "purchase_id", "batch", "received_at", "reason",
         F.when(ok, F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"),
-        F.coalesce(F.when(ok, F.to_date("event_time")), F.to_date("received_at")).alias("part_date"),
+        "part_date",
     )
 
 
@@ -173,7 +175,7 @@ def _write_aggregates(spark, new: DataFrame, batch_id: int, out: Layout, gap: ti
     for name, cols in GRAINS.items():
         gid = sum(1 << (n - 1 - i) for i, c in enumerate(_ROLLUP_COLUMNS) if c not in cols)
         grain = F.when(F.col("gid") == gid, F.lit(name)).otherwise(grain)
-    write_batch(g.withColumn("grain", grain).drop("gid"), out.path("rollups"), batch_id, ["grain"])
+    write_batch(g.withColumn("grain", grain).drop("gid"), out.path("rollups"), batch_id, ["grain"], spread=True)
     top = new.agg(F.max("event_time")).first()[0]
     latest = max([t for t in (wm, top) if t is not None], default=None)
     write_mark(spark, out.path("_watermarks"), batch_id, None if latest is None else (latest - EPOCH) // MICROSECOND)

@@ -8,6 +8,8 @@ from datetime import date
 
 from pyspark.sql import types as T
 
+from clickpath.schemas import APP_EVENTS
+from clickpath.streaming import clickstream
 from clickpath.streaming.batches import (BEGUN, _mark, batch_dates, finished_batches, latest_mark, read_dated,
                                          read_table, write_batch, write_dated, write_mark)
 
@@ -86,3 +88,16 @@ def test_hot_date_is_written_by_several_tasks(spark, tmp_path):
     assert len(hot) >= 4
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("d", T.DateType())])
     assert read_dated(spark, table, schema, "d").count() == 200_000
+
+
+def test_arriving_rows_are_shuffled_once_to_drop_repeats(spark):
+    # Without an aggregate before the shuffle, which would hold all rows of a file in memory.
+    plan = clickstream._loaded_rows(spark.createDataFrame([], APP_EVENTS))._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange hashpartitioning"):]
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in below, plan
+
+
+def test_spread_rows_are_written_in_place(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "id % 2 as part")
+    write_batch(rows, str(tmp_path), 0, ["part"], spread=True)
+    assert sorted(tuple(r) for r in read_table(spark, str(tmp_path)).select("id", "part").collect()) == [(i, i % 2) for i in range(100)]
