@@ -96,21 +96,21 @@ def batch_dates(batch: DataFrame, column: str) -> list:
 
 
 def write_dated(df: DataFrame, path: str, batch_id: int, date_col: str,
-                partition_cols: list[str] | None = None) -> str:
+                partition_cols: list[str] | None = None, spread: bool = False) -> str:
     """Append this attempt of batch ``batch_id`` to the date-first table at ``path``.
 
     Rows are range-partitioned on the partition columns plus a row hash, so a
-    date holding most of a batch is written by several tasks. The marker is
+    date holding most of a batch is written by several tasks. With ``spread`` rows are written
+    where they are: for rows already dealt over the tasks by date. The marker is
     written after Spark has committed the files. Returns the attempt id.
     """
     parts = [date_col, *(partition_cols or [])]
     attempt = f"a{uuid.uuid4().hex}"
     _mark(df.sparkSession, path, BEGUN, batch_id, attempt)
-    h = "__row_hash"
-    out = (df.withColumn(h, F.xxhash64(*[F.col(c) for c in df.columns]))
-           .repartitionByRange(*parts, h).drop(h)
-           .withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-           .withColumn(ATTEMPT_COL, F.lit(attempt)))
+    if not spread:
+        h = "__row_hash"
+        df = df.withColumn(h, F.xxhash64(*[F.col(c) for c in df.columns])).repartitionByRange(*parts, h).drop(h)
+    out = df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).withColumn(ATTEMPT_COL, F.lit(attempt))
     out.write.mode("append").option("compression", "zstd").partitionBy(*parts, BATCH_COL, ATTEMPT_COL).parquet(path)
     _mark(df.sparkSession, path, COMMITTED, batch_id, attempt)
     return attempt

@@ -5,8 +5,8 @@ for every micro-batch:
 
 1. validates and decodes the rows, drops repeats inside the batch and, by an
    anti-join on (date, event id), those already loaded by earlier batches;
-   copies share their date, so the earlier rows are listed and read only from
-   the date folders the batch touches;
+   copies share their date and arrival time, so only rows that arrived no later than
+   the latest loaded one are compared, with the date folders that they touch;
 2. appends the new rows to the date-first ``events/`` table: clean rows
    under ``outcome=clean`` by event date, failing rows under
    ``outcome=quarantine`` with their reason;
@@ -27,7 +27,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickpath.functions.times import epoch_seconds, hour_start
 from clickpath.operators import cleaning
 from clickpath.operators.scan import Running, running_by_key
-from clickpath.schemas import APP_EVENTS, CLEAN_EVENT_COLUMNS
+from clickpath.schemas import APP_EVENTS, CLEAN_EVENT_COLUMNS, EVENT_TIME_END, EVENT_TIME_MIN
 from clickpath.streaming.batches import (batch_dates, latest_mark, read_dated, read_table, write_batch, write_dated,
                                          write_mark)
 
@@ -45,6 +46,8 @@ SESSION_GAP = timedelta(minutes=30)
 LATENESS = timedelta(hours=1)
 # Inside a micro-batch the watermark moves after each of these spans of arrival time.
 ARRIVAL_SPAN = timedelta(minutes=10)
+# A date with more rows than this in a micro-batch is dealt over several tasks.
+SLICE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -77,13 +80,33 @@ def _watermark_before(spark: SparkSession, out: Layout, batch_id: int) -> dateti
     return None if micros is None else EPOCH + micros * MICROSECOND
 
 
-def _loaded_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows validated and decoded, repeats inside the batch removed, with outcome and date."""
+def _arrivals(spark: SparkSession, raw: DataFrame) -> tuple[dict[date, int], datetime | None]:
+    """Into how many slices to deal the rows of each date that has several, and the latest arrival time."""
+    t = F.col("event_time")
+    usable = (t >= F.lit(EVENT_TIME_MIN)) & (t < F.lit(EVENT_TIME_END))
+    days = raw.groupBy(F.to_date(F.when(usable, t).otherwise(F.col("received_at"))).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("received_at").alias("latest")).collect()
+    size = max(SLICE_ROWS, sum(d.n for d in days) / int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return ({d.day: ceil(d.n / size) for d in days if d.day is not None and d.n > size},
+            max((d.latest for d in days if d.latest is not None), default=None))
+
+
+def _loaded_rows(raw: DataFrame, slices: dict[date, int] | None = None) -> DataFrame:
+    """Raw rows validated and decoded, repeats inside the batch removed, with outcome and date.
+
+    Rows are dealt out by date, and those of a date in ``slices`` by user and hour as well.
+    """
     c = cleaning.typed(cleaning.classify(raw.withColumn("raw_event_type", F.col("event_type"))), keep=("raw_event_type",))
     ok = F.col("reason").isNull()
-    # Copies share date and id, by which earlier batches are compared as well: one shuffle serves both.
-    c = c.withColumn("part_date", F.coalesce(F.when(ok, F.to_date("event_time")), F.to_date("received_at"))) \
-        .repartition("part_date", "event_id").dropDuplicates()
+    # Copies share date, user and hour. One shuffle by these serves to drop them, to write each date to few
+    # files and to add up a user's activity before it is shuffled.
+    c = c.withColumn("part_date", F.coalesce(F.when(ok, F.to_date("event_time")), F.to_date("received_at")))
+    count = F.lit(1)
+    if slices:
+        known = F.create_map(*[F.lit(x) for pair in slices.items() for x in pair])
+        count = F.coalesce(F.try_element_at(known, F.col("part_date")), count)
+    c = c.withColumn("slice", F.pmod(F.xxhash64("user_id", hour_start(F.col("event_time"))), count)) \
+        .repartition("part_date", "slice").dropDuplicates()
     return c.select(
         "event_id", "user_id",
         F.when(ok, F.col("event_type")).otherwise(F.col("raw_event_type")).alias("event_type"),
@@ -108,18 +131,26 @@ def process_batch(spark: SparkSession, raw: DataFrame, batch_id: int, out: Layou
 
     Clean and quarantined rows go to one date-first ``events`` table
     partitioned by date (the event date, or the arrival date for rows without
-    a usable time) and outcome. Copies share that date, so the anti-join
-    against earlier batches lists and reads only the folders of the dates
-    present in this batch. ``steps`` follow with the clean rows that are new.
+    a usable time) and outcome. Copies share that date and their arrival time, so
+    the anti-join against earlier batches takes only rows that arrived no later than
+    the latest row of those, and reads only the folders of their dates.
+    ``steps`` follow with the clean rows that are new.
     """
-    rows = _loaded_rows(raw).persist()
+    slices, latest = _arrivals(spark, raw)
+    rows = _loaded_rows(raw, slices).persist()
     new = rows
     try:
-        dates = batch_dates(rows, "part_date")
+        loaded = latest_mark(spark, out.path("_arrivals"), batch_id)
+        arrived = None if latest is None else (latest - EPOCH) // MICROSECOND
+        maybe = F.lit(True) if loaded is None else F.coalesce(
+            F.col("received_at") <= F.lit(str(EPOCH + loaded * MICROSECOND)).cast("timestamp_ntz"), F.lit(True))
+        dates = batch_dates(rows.where(maybe), "part_date")
         prev = read_dated(spark, out.path("events"), rows.schema, "part_date", dates=dates, before=batch_id)
         if prev is not None:
-            new = rows.join(prev.select("part_date", "event_id"), ["part_date", "event_id"], "left_anti").persist()
-        write_dated(new, out.path("events"), batch_id, "part_date", ["outcome"])
+            checked = rows.where(maybe).join(prev.select("part_date", "event_id"), ["part_date", "event_id"], "left_anti")
+            new = rows.where(~maybe).unionByName(checked).persist()
+        write_dated(new, out.path("events"), batch_id, "part_date", ["outcome"], spread=prev is None)
+        write_mark(spark, out.path("_arrivals"), batch_id, max([t for t in (loaded, arrived) if t is not None], default=None))
         clean = new.where(F.col("outcome") == "clean").select(*CLEAN_EVENT_COLUMNS) \
             .withColumn("hour", hour_start(F.col("event_time")))
         _write_aggregates(spark, clean, batch_id, out, gap, lateness)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import glob
 import os
-from datetime import date
+from datetime import date, datetime
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath.schemas import APP_EVENTS
@@ -101,3 +102,28 @@ def test_spread_rows_are_written_in_place(spark, tmp_path):
     rows = spark.range(100).selectExpr("id", "id % 2 as part")
     write_batch(rows, str(tmp_path), 0, ["part"], spread=True)
     assert sorted(tuple(r) for r in read_table(spark, str(tmp_path)).select("id", "part").collect()) == [(i, i % 2) for i in range(100)]
+
+
+def test_a_large_date_is_dealt_out_by_user_and_hour(spark):
+    # Made-up events: 40 users with five events each in one hour.
+    rows = spark.range(200).selectExpr(
+        "concat('u', id % 40) as user_id", "concat('e', id) as event_id", "'app_open' as event_type",
+        "timestamp_ntz'2020-12-05 11:00:00' + make_dt_interval(0, 0, 0, id div 40) as event_time",
+        "cast(null as string) as attributes", "0L as batch", "timestamp_ntz'2020-12-05 12:00:00' as received_at")
+    dealt = clickstream._loaded_rows(rows, {date(2020, 12, 5): 6}).withColumn("task", F.spark_partition_id()).persist()
+    assert dealt.count() == 200 and dealt.select("task").distinct().count() > 1
+    assert dealt.groupBy("user_id").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").count() == 0
+
+
+def test_later_arrivals_are_not_compared_with_earlier_batches(spark, tmp_path, monkeypatch):
+    def event(name, minute):  # made up for this test
+        at = datetime(2020, 12, 5, 11, minute)
+        return "u", name, "app_open", at, None, 0, at
+
+    out, asked = clickstream.Layout(str(tmp_path)), []
+    read = clickstream.read_dated
+    monkeypatch.setattr(clickstream, "read_dated", lambda *a, **k: asked.append(k.get("dates")) or read(*a, **k))
+    for number, rows in enumerate([[event("a", 1), event("b", 2)], [event("c", 3)], [event("b", 2), event("d", 4)]]):
+        clickstream.process_batch(spark, spark.createDataFrame(rows, APP_EVENTS), number, out)
+    assert asked[1:] == [[], [date(2020, 12, 5)]]
+    assert sorted(r.event_id for r in clickstream.clean_table(spark, out.root).collect()) == ["a", "b", "c", "d"]
