@@ -66,7 +66,9 @@ def running_by_key(
         # The join asks for these on one side; asked for on both, the two sides share their exchange.
         for c in key:
             rows = rows.where(F.col(c).isNotNull())
-    parts = rows.repartition(*key, b)
+    # With their number named, adaptive execution doesn't merge partitions: rows are hashed and sorted
+    # more than once in a task, and those of merged partitions would spill.
+    parts = rows.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key, b)
     if drop_repeats:
         parts = parts.dropDuplicates()  # equal rows share a bucket: no further exchange
     valued = {f"__v{i}": v.expr for i, v in enumerate(values)}

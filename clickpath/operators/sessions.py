@@ -26,7 +26,7 @@ def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     rows without one are used. Events before a user's first app_open belong
     to no session and are dropped, or with ``outside`` kept without one. With ``drop_repeats`` repeated deliveries
     are removed first (combined map-side); pass False for an already
-    de-duplicated table such as the clean event table.
+    de-duplicated table such as the clean event table. ``batch`` and ``received_at`` may be missing.
     """
     ev = events.withColumn("rank", funnel_rank(F.col("event_type")))
     valid = F.col("reason").isNull() if "reason" in events.columns else None
@@ -44,8 +44,8 @@ def sessionize(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                          drop_repeats=drop_repeats, where=valid, read_once=drop_repeats)
     out = out if outside else out.where(F.col("session").isNotNull())
     return out.select(
-        "event_id", "user_id", "event_type", "event_time", "rank", "purchase_id", "batch",
-        "received_at", *[F.col(f"session.{c}").alias(c) for c in SESSION_FIELDS],
+        "event_id", "user_id", "event_type", "event_time", "rank", "purchase_id",
+        *[c for c in ("batch", "received_at") if c in events.columns], *[F.col(f"session.{c}").alias(c) for c in SESSION_FIELDS],
     )
 
 
@@ -71,11 +71,10 @@ def distinct_purchases(purchases: DataFrame) -> DataFrame:
 def purchase_links(sessionized: DataFrame) -> DataFrame:
     """purchase_id -> the linked session (earliest start, then smallest id)."""
     p = sessionized.where((F.col("event_type") == "purchase") & F.col("purchase_id").isNotNull())
-    best = F.min_by(
-        F.struct("session_id", "user_id", "start_time", "campaign_id", "channel_id"),
-        F.struct("start_time", "session_id"),
-    )
-    return p.groupBy("purchase_id").agg(best.alias("s")).select("purchase_id", "s.*")
+    # Start and id come first and decide; as one value they are shuffled once.
+    best = F.min(F.struct("start_time", "session_id", "user_id", "campaign_id", "channel_id"))
+    return p.groupBy("purchase_id").agg(best.alias("s")).select(
+        "purchase_id", *[F.col(f"s.{c}") for c in ("session_id", "user_id", "start_time", "campaign_id", "channel_id")])
 
 
 def attribute_purchases(sessionized: DataFrame, purchases: DataFrame, keep_session_user: bool = False) -> DataFrame:

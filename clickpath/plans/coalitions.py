@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.operators.scan import Running, running_by_key
-from clickpath.plans.common import all_sessions, attributed
+from clickpath.operators.sessions import attribute_purchases
+from clickpath.plans.common import opens_and_purchases, purchases
 from clickpath.plans.oracle_sql import with_sessions
 from clickpath.schemas import CHANNELS
 
@@ -73,9 +74,11 @@ def shapley_credit(paths: DataFrame, channels: list[str]) -> DataFrame:
 
 def shapley_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue credited to each channel by what it adds to every set of other channels."""
-    converted = attributed(spark, data_dir).where("is_confirmed").groupBy("session_id").agg(
+    events = opens_and_purchases(spark, data_dir)
+    converted = attribute_purchases(events, purchases(spark, data_dir)).where("is_confirmed").groupBy("session_id").agg(
         F.coalesce(F.sum("billing_cost"), F.lit(0)).alias("revenue"))
-    sessions = all_sessions(spark, data_dir).select("session_id", "user_id", "start_time", "channel_id")
+    # Every session has one open, its first event.
+    sessions = events.where("event_type = 'app_open'").select("session_id", "user_id", "start_time", "channel_id")
     return shapley_credit(path_channels(sessions.join(converted, "session_id", "left"), CHANNELS), CHANNELS)
 
 

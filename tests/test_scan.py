@@ -67,3 +67,10 @@ def test_rows_read_once_share_their_shuffle(spark, rows):
     assert sorted(once.select("id", "last_v").collect()) == sorted(twice.select("id", "last_v").collect())
     once.collect()
     assert "ReusedExchange" in once._jdf.queryExecution().executedPlan().toString()
+
+
+def test_partitions_are_not_merged(spark, rows):
+    # Merged ones would be held in memory several times by one task.
+    out = running_by_key(rows, ["k"], "t", ["id"], [Running("last_v", F.col("v"))], drop_repeats=True, read_once=True)
+    used = out.select(F.spark_partition_id().alias("part")).distinct().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -38,3 +38,11 @@ def test_jobs_on_sessions_and_links_write_no_copy_of_the_clean_events(spark, sf0
     session = spark.newSession()
     assert job(session, sf001).count() > 0
     assert store.written(session, "clean_events", [f"{sf001}/app_events.parquet"]) is None
+
+
+def test_channel_credit_moves_only_opens_and_purchases(spark, sf001):
+    session, inputs = spark.newSession(), [f"{sf001}/app_events.parquet"]
+    assert coalitions.shapley_channel_attribution(session, sf001).count() > 0
+    assert store.written(session, "sessionized_events", inputs) is None
+    moved = store.written(session, "opens_and_purchases", inputs)
+    assert {r[0] for r in moved.select("event_type").distinct().collect()} == {"app_open", "purchase"}
