@@ -181,7 +181,8 @@ def _with_late(new: DataFrame, before: datetime | None, lateness: timedelta) ->
     spans = rows.where("arrival is not null").groupBy(F.col("arrival").alias("span")).agg(F.max("event_time").alias("top"))
     spans = spans.select("span", F.max("top").over(earlier).alias("reached"))
     reached = F.greatest("reached", F.lit(before).cast("timestamp_ntz"))
-    return rows.join(spans, F.col("arrival") == F.col("span"), "left").withColumn(
+    # A row for each ten minutes: sent to the events, which stay dealt out by user and hour and need not be sorted.
+    return rows.join(F.broadcast(spans), F.col("arrival") == F.col("span"), "left").withColumn(
         "late", F.coalesce(F.col("event_time") < reached - F.lit(lateness), F.lit(False))).drop("arrival", "span", "reached")
 
 

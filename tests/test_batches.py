@@ -127,3 +127,15 @@ def test_later_arrivals_are_not_compared_with_earlier_batches(spark, tmp_path, m
         clickstream.process_batch(spark, spark.createDataFrame(rows, APP_EVENTS), number, out)
     assert asked[1:] == [[], [date(2020, 12, 5)]]
     assert sorted(r.event_id for r in clickstream.clean_table(spark, out.root).collect()) == ["a", "b", "c", "d"]
+
+
+def test_late_rows_are_marked_where_they_are(spark):
+    # Held against the watermark without moving the events, whatever size Spark expects them to have.
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(key, "-1")
+    try:
+        events = spark.createDataFrame([], "event_time timestamp_ntz, received_at timestamp_ntz")
+        plan = clickstream._with_late(events, None, clickstream.LATENESS)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(key)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
